@@ -59,20 +59,26 @@ def standardize(
 
 
 def add_isolation_score(
-    features: DataFrame, series: Series = DAILY, forest: ForestSettings = DEFAULT_FOREST
+    features: DataFrame,
+    contamination: float = CONTAMINATION,
+    series: Series = DAILY,
+    forest: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
-    """Add ``score`` from an isolation forest fitted to the series' own standardized features.
+    """Add the ``score`` of a forest fitted to the series' own standardized features.
 
-    Every forest starts from the same seed and sees its rows in time order, so scores depend on
-    neither the partitioning nor the other series, and a recomputed task repeats them.
+    The series' ``cutoff`` is added too, while its scores are at hand. Every forest starts from the
+    same seed and sees its rows in time order, so scores depend on neither the partitioning nor the
+    other series, and a recomputed task repeats them.
     """
+    quantile = cutoff_quantile(contamination)
 
     def fit_and_score(points: np.ndarray) -> np.ndarray:
-        return grow_forest(points, forest).score(points)
+        scores = grow_forest(points, forest).score(points)
+        return np.column_stack([scores, np.full(len(scores), np.quantile(scores, quantile))])
 
     inputs = detector_inputs(features)
     scaled, names = standardize(features, inputs, series), scaled_names(inputs)
-    return map_series(scaled, series, names, fit_and_score, ["score"]).drop(*names)
+    return map_series(scaled, series, names, fit_and_score, ["score", "cutoff"]).drop(*names)
 
 
 def flag_above(scored: DataFrame, cutoff: Column, score: str = "score") -> DataFrame:
@@ -107,7 +113,6 @@ def detect_anomalies(
     ``anomaly_score`` is the isolation score less the series' cutoff, so it is positive exactly on
     flagged rows. After ``engineer_features`` this needs no further shuffle.
     """
-    scored = add_isolation_score(features, series, forest)
-    flagged = flag_top_share(scored, "score", contamination, series)
-    kept = [f"`{name}`" for name in features.columns]
-    return classify(flagged.selectExpr(*kept, "score - cutoff AS anomaly_score", "is_anomaly"))
+    scored = add_isolation_score(features, contamination, series, forest)
+    flagged = scored.selectExpr("*", "score - cutoff AS anomaly_score", "score > cutoff is_anomaly")
+    return classify(flagged.drop("score", "cutoff"))

@@ -54,10 +54,10 @@ def add_momentum(
     return ranked.withColumn("momentum", score).drop("_volatility", *ranks)
 
 
-def add_features(bars: DataFrame, series: Series = DAILY, look_ahead: bool = True) -> DataFrame:
+def add_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """Add all eleven features to every bar, null where one cannot be computed."""
     windowed = add_window_features(add_macd(bars, series=series), *WINDOW_FEATURES, series=series)
-    scored = add_momentum(windowed, series, look_ahead=look_ahead)
+    scored = add_momentum(windowed, series)
     return scored.selectExpr(*(f"`{name}`" for name in dict.fromkeys([*bars.columns, *FEATURES])))
 
 
@@ -75,11 +75,9 @@ def drop_warmup(frame: DataFrame) -> DataFrame:
     return frame.where(is_complete())
 
 
-def engineer_features(
-    bars: DataFrame, series: Series = DAILY, look_ahead: bool = True
-) -> DataFrame:
-    """The feature table of clean bars. Other columns pass through; it takes one shuffle."""
-    return drop_warmup(add_features(bars, series, look_ahead))
+def engineer_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+    """The feature table of clean bars. Any other columns pass through."""
+    return drop_warmup(add_features(bars, series))
 
 
 def warmup_audit(bars: DataFrame) -> DataFrame:

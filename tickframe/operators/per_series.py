@@ -4,15 +4,15 @@ A step receives a series as a matrix of doubles in time order, one column per in
 for null.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from tickframe.schema import DOUBLE, record
 from tickframe.series import Series
@@ -24,6 +24,28 @@ def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack(arrays).astype(np.float64, copy=False)
 
 
+def _series_starts(rows: pa.Table, keys: Sequence[str]) -> list[int]:
+    """The positions at which a series begins in rows that are sorted by their keys."""
+    ends = [pc.run_end_encode(rows[key].combine_chunks()).run_ends.to_pylist() for key in keys]
+    return sorted({0}.union(*ends))[:-1]
+
+
+def _whole_series(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Recut sorted batches so that none ends within a series; gives each with its boundaries."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*unfinished, batch])
+        starts = _series_starts(rows, keys)
+        if len(starts) > 1:
+            yield rows.slice(0, starts[-1]), starts
+        unfinished = rows.slice(starts[-1]).to_batches()
+    if unfinished:
+        rows = pa.Table.from_batches(unfinished)
+        yield rows, [0, rows.num_rows]
+
+
 def map_series(
     frame: DataFrame,
     series: Series,
@@ -33,31 +55,23 @@ def map_series(
 ) -> DataFrame:
     """Add the double columns ``outputs``, which ``step`` computes for every row of a series.
 
-    A grouped map would send every column through Python and make Spark forget the partitioning.
-    Nesting each series in one row instead sends only ``inputs``, many series to a batch, and
-    lets the windows and aggregates that follow run without another shuffle.
+    A grouped map would pay for one Arrow stream per series. Here many short series share a batch,
+    and rows that already arrive partitioned and sorted are neither shuffled nor sorted again.
     """
-    names = list(outputs)
-
-    @F.arrow_udf(ArrayType(record(**dict.fromkeys(names, DOUBLE))))
-    def per_series(*nested: pa.Array) -> pa.Array:
-        values = as_matrix([column.flatten() for column in nested])
-        bounds = np.cumsum([0, *nested[0].value_lengths().to_pylist()], dtype=np.int32)
-        results = np.empty((len(values), len(names)))
-        for start, end in pairwise(bounds):
-            results[start:end] = step(values[start:end]).reshape(end - start, -1)
-        fields = [pa.array(column, from_pandas=True) for column in results.T]
-        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, names))
-
-    carried = [name for name in frame.columns if name not in (*series.keys, series.time)]
-    rows = F.sort_array(F.collect_list(F.struct(series.time, *carried)))
-    nested = frame.repartition(*series.keys).groupBy(*series.keys).agg(rows.alias("_rows"))
-    results = per_series(*(f"_rows.{name}" for name in inputs)).alias("_results")
-    flat = nested.select(*series.keys, F.inline(F.arrays_zip("_rows", results)))
-    kept = [name for name in frame.columns if name not in names]
-    return flat.selectExpr(
-        *(name if name in series.keys else f"_rows.`{name}`" for name in kept), "_results.*"
-    )
+    keys, inputs, outputs = list(series.keys), list(inputs), list(outputs)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in _whole_series(batches, keys):
+            values = as_matrix(rows.select(inputs).columns)
+            results = np.empty((len(values), len(outputs)))
+            for start, end in pairwise(bounds):
+                results[start:end] = step(values[start:end]).reshape(end - start, -1)
+            for name, column in zip(outputs, results.T):
+                rows = rows.append_column(name, pa.array(column, from_pandas=True))
+            yield from rows.to_batches()
+
+    ordered = frame.repartition(*keys).sortWithinPartitions(*keys, series.time)
+    return ordered.mapInArrow(apply, record(frame.schema, **dict.fromkeys(outputs, DOUBLE)))
 
 
 def reduce_series(

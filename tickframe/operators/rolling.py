@@ -8,12 +8,29 @@ subtracted from a running total, so an outlier leaves no trace once it is out of
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tickframe.series import DAILY, Series
 
 BLOCK_ROWS = 10
+BLOCK_STATISTICS = ("sum", "var_pop")
+
+
+class _Block(NamedTuple):
+    """``rows`` values of ``column``, the newest of them ``age`` rows before the current one."""
+
+    column: str
+    rows: int
+    age: int
+
+    def name(self, statistic: str) -> str:
+        return f"_{self.column}_{statistic}_{self.rows}_{self.age}"
+
+    @property
+    def current(self) -> "_Block":
+        return self._replace(age=0)
 
 
 @dataclass(frozen=True)
@@ -38,49 +55,41 @@ class Trailing:
         return f"_{self.column}_std_{self.rows}"
 
     @property
-    def block_rows(self) -> int:
-        return BLOCK_ROWS if self.rows % BLOCK_ROWS == 0 else self.rows
+    def blocks(self) -> list[_Block]:
+        ages = range(0, self.rows, BLOCK_ROWS)
+        return [_Block(self.column, min(BLOCK_ROWS, self.rows - age), age) for age in ages]
+
 
-    def blocks(self, statistic: str) -> list[str]:
-        """Column names of a statistic for each block of the window, newest first."""
-        count = self.rows // self.block_rows
-        return [f"_{self.column}_{statistic}_{self.block_rows}_{age}" for age in range(count)]
+def _aggregated(block: _Block, statistic: str, series: Series) -> str:
+    # A null becomes NaN, which spoils every statistic that it enters and so needs no counting.
+    value = f"coalesce(double({block.column}), double('NaN'))"
+    frame = series.over(f"ROWS {block.rows - 1} PRECEDING")
+    return f"{statistic}({value}) {frame} AS {block.current.name(statistic)}"
 
 
-def _newest_block(window: Trailing, series: Series) -> list[str]:
-    value, rows = f"double({window.column})", window.block_rows
-    frame = series.over(f"ROWS {rows - 1} PRECEDING")
-    total = f"""
-        CASE WHEN count({value}) {frame} < {rows} THEN NULL
-             WHEN min({value}) {frame} = max({value}) {frame} THEN {rows} * {value}
-             ELSE sum({value}) {frame}
-        END"""
-    return [
-        f"{total} AS {window.blocks('sum')[0]}",
-        f"var_pop({value}) {frame} AS {window.blocks('var')[0]}",
-    ]
+def _lagged(block: _Block, statistic: str, series: Series) -> str:
+    earlier = f"lag({block.current.name(statistic)}, {block.age}) {series.over()}"
+    return f"{earlier} AS {block.name(statistic)}"
 
 
-def _older_blocks(window: Trailing, series: Series) -> list[str]:
-    return [
-        f"lag({newest}, {age * window.block_rows}) {series.over()} AS {name}"
-        for newest, *older in (window.blocks("sum"), window.blocks("var"))
-        for age, name in enumerate(older, start=1)
-    ]
+def _offset(block: _Block) -> str:
+    # The current value is added up as the block's were, so a flat block gives exactly 0.
+    flat_sum = " + ".join([f"double({block.column})"] * block.rows)
+    return f"{block.name('sum')} - ({flat_sum}) AS {block.name('offset')}"
 
 
 def _merged(window: Trailing) -> list[str]:
-    # Sums are taken relative to the current value, so a flat window gives exactly that value.
-    value, size, rows = f"double({window.column})", window.block_rows, window.rows
-    offsets = [f"({total} - {size} * {value})" for total in window.blocks("sum")]
-    offset = f"({' + '.join(offsets)})"
-    within = f"{size} * ({' + '.join(window.blocks('var'))})"
-    squares = " + ".join(f"pow({part}, 2)" for part in offsets)
-    between = f"({squares}) / {size} - pow({offset}, 2) / {rows}"
-    return [
-        f"{value} + {offset} / {rows} AS {window.mean}",
-        f"sqrt(try_divide({within} + abs({between}), {rows - 1})) AS {window.std}",
-    ]
+    rows = window.rows
+    offset = " + ".join(block.name("offset") for block in window.blocks)
+    squares = " + ".join(
+        f"{block.rows} * {block.name('var_pop')} + pow({block.name('offset')}, 2) / {block.rows}"
+        for block in window.blocks
+    )
+    statistics = {
+        window.mean: f"{window.column} + ({offset}) / {rows}",
+        window.std: f"sqrt(try_divide(abs({squares} - pow({offset}, 2) / {rows}), {rows - 1}))",
+    }
+    return [f"if(_row < {rows}, NULL, nanvl({sql}, NULL)) {name}" for name, sql in statistics.items()]
 
 
 def with_trailing(
@@ -91,9 +100,14 @@ def with_trailing(
     Any number of windows takes the same two passes, and statistics that nothing reads are pruned.
     """
     windows = list(dict.fromkeys(windows))
-    blocks = frame
-    for layer in (_newest_block, _older_blocks):
-        columns = dict.fromkeys(sql for window in windows for sql in layer(window, series))
-        blocks = blocks.selectExpr("*", *columns)
+    blocks = list(dict.fromkeys(block for window in windows for block in window.blocks))
+    wanted = [(block, statistic) for block in blocks for statistic in BLOCK_STATISTICS]
+    aggregated = dict.fromkeys(_aggregated(block, statistic, series) for block, statistic in wanted)
+    lagged = [_lagged(block, statistic, series) for block, statistic in wanted if block.age]
     merged = [sql for window in windows for sql in _merged(window)]
-    return blocks.selectExpr(*(f"`{name}`" for name in frame.columns), *merged)
+    return (
+        frame.selectExpr("*", f"row_number() {series.over()} AS _row", *aggregated)
+        .selectExpr("*", *lagged)
+        .selectExpr("*", *map(_offset, blocks))
+        .selectExpr(*(f"`{name}`" for name in frame.columns), *merged)
+    )

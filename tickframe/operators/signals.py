@@ -6,29 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators import trends
-from tickframe.operators.features import engineer_features
+from tickframe.operators.features import (
+    WINDOW_FEATURES,
+    add_momentum,
+    add_window_features,
+    is_complete,
+)
 from tickframe.operators.indicators import add_indicators, moving_average
-from tickframe.series import DAILY
+from tickframe.operators.smoothing import add_macd
+from tickframe.schema import BAR_VALUES
+from tickframe.series import DAILY, Series
+
+# What the six bullish tests read, directly or through momentum.
+SIGNAL_MEASURES = (
+    "close",
+    "ret_5d",
+    "ret_20d",
+    "vol_10d",
+    "rsi",
+    "macd_diff",
+    "sma50",
+    "annual_slope_pct",
+)
 
 # Trading days after a signal at which its outcome is measured.
 HORIZONS = (1, 5, 20)
 
 
 def signal_history(bars: DataFrame) -> DataFrame:
-    """Every feature row with the trend, regime and signal that a run on that day would have given.
+    """For every feature row, the trend, regime and signal that a run on that day would have given.
 
     Ranks and the trend line grow with the series instead of being recomputed per day, so
     replaying all days costs about as much as one run.
     """
-    features = engineer_features(bars, look_ahead=False)
-    numbered = features.withColumn("_position", F.row_number().over(DAILY.ordered))
-    fitted = numbered.withColumn("_slope", F.regr_slope("close", "_position").over(DAILY.so_far))
-    daily = (
-        add_indicators(fitted, {"sma50": moving_average(trends.AVERAGE_ROWS)})
-        .withColumn("slope", F.expr(trends.without_noise("coalesce(_slope, 0)")))
+    windowed = add_window_features(add_macd(bars), *WINDOW_FEATURES)
+    # Ranks count the incomplete rows too. The line and the average do not, so for them those rows
+    # are set apart as a series of their own.
+    apart = Series(keys=("ticker", "_complete"))
+    fitted = (
+        windowed.withColumn("_complete", is_complete())
+        .withColumn("_position", F.row_number().over(apart.ordered))
+        .withColumn("slope", F.regr_slope("close", "_position").over(apart.so_far))
+        .withColumn("slope", F.expr(trends.without_noise("coalesce(slope, 0)")))
         .withColumn("annual_slope_pct", trends.annual_slope_pct())
     )
-    return trends.composite_signal(daily).drop("_position", "_slope")
+    averaged = add_indicators(fitted, {"sma50": moving_average(trends.AVERAGE_ROWS)}, apart)
+    passed_on = [name for name in bars.columns if name not in BAR_VALUES.names]
+    measures = averaged.select(*passed_on, *SIGNAL_MEASURES, "_complete")
+    ranked = add_momentum(measures, look_ahead=False).where("_complete").drop("_complete")
+    return trends.composite_signal(ranked)
 
 
 def signal_regime_crosstab(history: DataFrame) -> DataFrame:
