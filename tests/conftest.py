@@ -3,6 +3,8 @@ import os
 import pytest
 
 from tests.odd_tables import write_odd_tables
+from tests.support import rows_of
+from tickframe.plans import anomalies
 from tickframe.session import build_session
 
 
@@ -38,3 +40,23 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def processed(spark, data_dir):
+    """The rows of the processed table, which every summary and report must agree with."""
+    return rows_of(anomalies.detect_anomalies(spark, data_dir))
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes session settings for the length of one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

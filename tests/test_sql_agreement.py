@@ -80,7 +80,6 @@ ORDERED = {
 
 # Queries with further columns that depend on the forest.
 PARTLY_STATED = {
-    runs.full_history_run: trends_sql.TRENDS_WITH_COVERAGE,
     runs.live_market_run: runs_sql.LIVE_FIRST_TRENDS,
     runs.scheduled_run: runs_sql.REQUEST_SIGNALS,
 }
