@@ -106,7 +106,7 @@ def _raw_files() -> list[dict]:
     )
     contents = {
         "LONG_raw.csv": as_raw_csv(history(2), full_header),
-        "0007_raw.csv": "﻿" + as_raw_csv(history(3)).replace("\n", "\r\n"),
+        "0007_raw.csv": "\ufeff" + as_raw_csv(history(3)).replace("\n", "\r\n"),
         "^IDX_raw.csv": as_raw_csv(history(4)[::-1], "Volume,Close,Currency,Low,High,Open,Date"),
         "EUR=X_raw.csv": messy,
         "A B%20+[1]_raw.csv": as_raw_csv(history(5)),
@@ -156,7 +156,7 @@ def _provider_replies() -> list[dict]:
 
 
 def _watchlist() -> list[dict]:
-    symbols = ["long", "\tHot\r\n", "hot", "\xa00007 ", "^idx", "eur=x ", "page", "empty"]
+    symbols = ["long", "\tHot\r\n", "hot", "\xa00007\u2003", "^idx", "eur=x ", "page", "empty"]
     symbols += ["a/b", "abc", "null", "bare", "x" * 400, "é漢", None, "", " \xa0"]
     return [{"entry_id": entry_id, "symbol": symbol} for entry_id, symbol in enumerate(symbols)]
 

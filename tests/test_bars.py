@@ -20,7 +20,8 @@ def test_the_latest_delivery_wins_whole(spark):
 @pytest.mark.parametrize("tickers", ["a, b,,A", ["\xa0b", "a", "a", "unknown", None]])
 def test_tickers_can_be_given_as_text_or_a_list(spark, tickers):
     rows = [bar for ticker in ("A", "B", "C", "a") for bar in bar_rows(ticker, [1.0])]
-    assert column(bars.select_tickers(frame(spark, rows), tickers), "ticker", "ticker") == ["A", "B"]
+    assert series_of(bars.select_tickers(frame(spark, rows), tickers)).keys() == {"A", "B"}
+    assert bars.select_tickers(frame(spark, rows), tickers).count() == 2
 
 
 def test_no_tickers_select_nothing(spark):

@@ -36,9 +36,9 @@ def test_table_wide_values_need_no_join(spark, odd_dir, query):
 
 
 def test_deliveries_are_combined_before_they_are_shuffled_by_ticker_and_date(spark, odd_dir):
-    below_first_shuffle = physical_plan(trends.analyze_trends(spark, odd_dir)).split("Exchange ")[-1]
-    assert re.match(r"hashpartitioning\(ticker#\d+, date#\d+", below_first_shuffle)
-    assert "partial_max_by" in below_first_shuffle
+    first_shuffle = physical_plan(trends.analyze_trends(spark, odd_dir)).split("Exchange ")[-1]
+    assert re.match(r"hashpartitioning\(ticker#\d+, date#\d+", first_shuffle)
+    assert "partial_max_by" in first_shuffle
 
 
 def test_window_indicators_stay_in_the_jvm_and_read_only_what_they_need(spark, odd_dir, setting):

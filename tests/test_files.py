@@ -22,7 +22,7 @@ def as_files(spark, contents: dict):
 
 
 def test_files_keep_their_names_and_bytes(spark, tmp_path):
-    contents = {"^A=b c%41:[1].csv": "﻿é\r\n", "_hidden": "x", ".dot.gz": "y", "empty": ""}
+    contents = {"^A=b c%41:[1].csv": "\ufeffé\r\n", "_hidden": "x", ".dot.gz": "y", "empty": ""}
     folder = tmp_path / "new folder"
     files.write_files(as_files(spark, contents), str(folder))
     assert {path.name: path.read_bytes().decode() for path in folder.iterdir()} == contents

@@ -58,16 +58,19 @@ def test_failed_tickers_alone_are_retried_after_growing_pauses(spark, tmp_path):
     assert [call.read_text() for call in tmp_path.iterdir()] == ["2y 1d"] * 8
 
 
-def test_an_unknown_period_is_refused_before_any_call(spark, tmp_path):
-    with pytest.raises(ValueError, match="Unknown period"):
-        fetch_histories(ticker_universe(spark, "a"), LiveProvider(unreliable_download(tmp_path)), "")
+@pytest.mark.parametrize("argument", ["period", "interval"])
+def test_an_unknown_argument_is_refused_before_any_call(spark, tmp_path, argument):
+    provider = LiveProvider(unreliable_download(tmp_path))
+    with pytest.raises(ValueError, match=f"Unknown {argument}"):
+        fetch_histories(ticker_universe(spark, "a"), provider, **{argument: "5m"})
     assert not list(tmp_path.iterdir())
 
 
 def test_the_vendor_adapter_asks_for_adjusted_prices(monkeypatch):
     vendor = SimpleNamespace(Ticker=lambda ticker: SimpleNamespace(history=dict))
     monkeypatch.setitem(sys.modules, "yfinance", vendor)
-    assert yahoo.download("A", "1y", "1d") == {"period": "1y", "interval": "1d", "auto_adjust": True}
+    asked = yahoo.download("A", "1y", "1d")
+    assert asked == {"period": "1y", "interval": "1d", "auto_adjust": True}
     monkeypatch.setitem(sys.modules, "yfinance", None)
     with pytest.raises(RuntimeError, match="Install yfinance"):
         yahoo.download("A", "1y", "1d")

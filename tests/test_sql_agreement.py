@@ -31,6 +31,7 @@ UNORDERED = {
     bars.select_tickers: bars_sql.WATCHED_BARS,
     bars.series_coverage: bars_sql.SERIES_COVERAGE,
     bars.source_fallback: bars_sql.FILES_ELSE_DELIVERIES,
+    bars.union_tickers: bars_sql.DELIVERED_AND_TRADED_BARS,
     bars.upsert_bars: bars_sql.MERGED_BARS,
     indicators.bollinger_width: indicators_sql.BOLLINGER_WIDTH,
     indicators.drop_warmup_audit: indicators_sql.WARMUP_AUDIT,

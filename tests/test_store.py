@@ -63,6 +63,13 @@ def test_an_update_that_dies_before_its_commit_changes_nothing(table, monkeypatc
     assert content(table) == [(0, 5), *before[1:]]
 
 
+def test_a_stray_row_cannot_replace_another_partition(spark, table):
+    before = content(table)
+    with pytest.raises(Exception, match="outside the partitions"):
+        table.overwrite([0], frame(spark, [{"key": 1, "value": 2}], PAIR))
+    assert content(table) == before
+
+
 def test_a_table_keeps_the_partitioning_that_it_was_created_with(spark, table):
     reopened = StoredTable(spark, table.path, PAIR, "key % 2")
     put(reopened, {5: 9})
@@ -88,7 +95,8 @@ def test_a_cache_replaces_whole_histories_and_keeps_the_others(spark, tmp_path,
     assert cache.read().isEmpty()
     cache.refresh(frame(spark, bar_rows("^A", [1.0, 2.0, 3.0]) + bar_rows("007", [4.0])))
     cache.refresh(frame(spark, bar_rows("^A", [5.0]) + bar_rows("C=X", [None])))
-    closes = {name: [bar["close"] for bar in bars] for name, bars in series_of(cache.read()).items()}
+    histories = series_of(cache.read())
+    closes = {name: [bar["close"] for bar in bars] for name, bars in histories.items()}
     assert closes == {"^A": [5.0], "007": [4.0], "C=X": [None]}
     assert column(cache.read(ticker_universe(spark, "007,other")), "close") == [4.0]
 

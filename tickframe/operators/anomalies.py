@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import labels
+from tickframe.functions.columns import columns_of, named
 from tickframe.operators.forest import ForestSettings, grow_forest
 from tickframe.operators.per_series import map_series
 from tickframe.schema import DETECTOR_FEATURES
@@ -50,12 +51,15 @@ def standardize(
         *(f"avg({name}) {whole} AS _mean_{name}" for name in columns),
         *(f"stddev_pop({name}) {whole} AS _std_{name}" for name in columns),
     )
-    scaled = [
-        f"""CASE WHEN _std_{name} >= {FLAT_DEVIATION} AND _std_{name} < double('inf')
-                 THEN ({name} - _mean_{name}) / _std_{name} ELSE 0 END AS {scaled_name}"""
+    scaled = {
+        scaled_name: f"""
+            CASE WHEN _std_{name} >= {FLAT_DEVIATION} AND _std_{name} < double('inf')
+                 THEN coalesce({name} - _mean_{name}, 0) / _std_{name}
+                 ELSE 0
+            END"""
         for name, scaled_name in zip(columns, scaled_names(columns))
-    ]
-    return measured.selectExpr(*(f"`{name}`" for name in features.columns), *scaled)
+    }
+    return measured.select(*columns_of(features), *named(scaled))
 
 
 def add_isolation_score(
@@ -114,5 +118,5 @@ def detect_anomalies(
     flagged rows. After ``engineer_features`` this needs no further shuffle.
     """
     scored = add_isolation_score(features, contamination, series, forest)
-    flagged = scored.selectExpr("*", "score - cutoff AS anomaly_score", "score > cutoff is_anomaly")
-    return classify(flagged.drop("score", "cutoff"))
+    verdict = ["score - cutoff AS anomaly_score", "score > cutoff AS is_anomaly"]
+    return classify(scored.selectExpr(*columns_of(features), *verdict))

@@ -1,8 +1,9 @@
 """The feature table: eleven indicators per bar, without warm-up and incomplete rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.columns import columns_of
 from tickframe.functions.numbers import rounded
 from tickframe.operators import indicators
 from tickframe.operators.ranks import add_percentile_ranks, add_ranks_to_date
@@ -54,25 +55,26 @@ def add_momentum(
     return ranked.withColumn("momentum", score).drop("_volatility", *ranks)
 
 
-def add_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
-    """Add all eleven features to every bar, null where one cannot be computed."""
-    windowed = add_window_features(add_macd(bars, series=series), *WINDOW_FEATURES, series=series)
-    scored = add_momentum(windowed, series)
-    return scored.selectExpr(*(f"`{name}`" for name in dict.fromkeys([*bars.columns, *FEATURES])))
+def mark_complete(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+    """Add all window features and whether the row is ``complete``.
 
+    That takes the prices, the volume and every feature, but no corporate action. MACD and momentum
+    exist wherever the window features do.
+    """
+    windowed = indicators.add_indicators(bars, WINDOW_FEATURES, series, defined="complete")
+    has_values = " AND ".join(f"{name} IS NOT NULL" for name in OHLCV)
+    return windowed.withColumn("complete", F.expr(f"complete AND {has_values}"))
 
-def is_complete() -> Column:
-    """Whether a row has its prices, its volume and every feature. Corporate actions are optional.
 
-    MACD and momentum exist wherever the window features do. Leaving them out of the test lets
-    Spark skip the three sorts behind momentum in queries that never read it.
-    """
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*OHLCV, *WINDOW_FEATURES)))
+def add_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+    """Add all eleven features to every bar, null where one has no value, and ``complete``."""
+    scored = add_momentum(mark_complete(add_macd(bars, series=series), series), series)
+    return scored.select(*columns_of(bars), *FEATURES, "complete")
 
 
-def drop_warmup(frame: DataFrame) -> DataFrame:
-    """Keep the complete rows: on clean data, all but each series' first 49."""
-    return frame.where(is_complete())
+def drop_warmup(marked: DataFrame) -> DataFrame:
+    """Keep the ``complete`` rows: on clean data, all but each series' first 49."""
+    return marked.where("complete").drop("complete")
 
 
 def engineer_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
@@ -82,9 +84,7 @@ def engineer_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
 
 def warmup_audit(bars: DataFrame) -> DataFrame:
     """Per ticker: how many bars are lost to warm-up, lost to missing values, and kept."""
-    marked = add_window_features(bars, *WINDOW_FEATURES).select(
-        "ticker", F.when(is_complete(), F.col("date")).alias("kept")
-    )
+    marked = mark_complete(bars).selectExpr("ticker", "if(complete, date, NULL) AS kept")
     counts = marked.groupBy("ticker").agg(
         F.count("*").alias("bar_count"),
         F.least(F.count("*"), F.lit(WARMUP_ROWS)).alias("warmup_rows"),

@@ -79,7 +79,8 @@ def expected_path(rows: np.ndarray | int) -> np.ndarray:
 
 def grow_forest(points: np.ndarray, settings: ForestSettings) -> Forest:
     """Fit a forest to a matrix of finite values. The same matrix always gives the same forest."""
-    points = np.ascontiguousarray(points)
+    # An unpickled array has a private copy of its dtype, which makes ufunc.at ten times slower.
+    points = np.ascontiguousarray(points, dtype=np.float64).view(np.float64)
     random = np.random.default_rng(settings.seed)
     trees, size = settings.trees, min(settings.max_samples, len(points))
     depth = _depth_limit(size)

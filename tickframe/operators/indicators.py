@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tickframe.functions.columns import columns_of, named
 from tickframe.functions.numbers import finite_sql
 from tickframe.operators.rolling import Trailing, with_trailing
 from tickframe.series import DAILY, Series
@@ -23,20 +24,31 @@ EPSILON = "1e-9"
 
 @dataclass(frozen=True)
 class Indicator:
-    """A SQL formula over bar columns, trailing ``windows`` and the closes ``lags`` rows back."""
+    """A SQL formula over bar columns, trailing ``windows`` and the closes ``lags`` rows back.
+
+    It has a value wherever its windows are full and ``condition`` holds.
+    """
 
     formula: str
     windows: tuple[Trailing, ...] = ()
     lags: tuple[int, ...] = ()
+    condition: str = "true"
 
 
 def _earlier_close(rows: int) -> str:
     return f"_close_{rows}_back"
 
 
+def _relative_to_mean(amount: str, window: Trailing) -> Indicator:
+    divisor = f"{window.mean} + {EPSILON}"
+    return Indicator(f"try_divide({amount}, {divisor})", (window,), condition=f"{divisor} <> 0")
+
+
 def price_return(rows: int = 1) -> Indicator:
     """The change of the close over ``rows`` bars, as a fraction; null from a zero close."""
-    return Indicator(f"try_divide(close, {_earlier_close(rows)}) - 1", lags=(rows,))
+    earlier = _earlier_close(rows)
+    condition = f"close IS NOT NULL AND {earlier} <> 0"
+    return Indicator(f"try_divide(close, {earlier}) - 1", lags=(rows,), condition=condition)
 
 
 def volatility(rows: int = 10) -> Indicator:
@@ -61,8 +73,7 @@ def relative_strength(rows: int = 14) -> Indicator:
 def bollinger_width(rows: int = 20, deviations: float = 2) -> Indicator:
     """The distance from the mean close to one Bollinger band, as a fraction of that mean."""
     closes = Trailing("close", rows)
-    width = f"try_divide({deviations} * {closes.std}, {closes.mean} + {EPSILON})"
-    return Indicator(width, (closes,))
+    return _relative_to_mean(f"{deviations} * {closes.std}", closes)
 
 
 def moving_average(rows: int = 50) -> Indicator:
@@ -74,13 +85,21 @@ def moving_average(rows: int = 50) -> Indicator:
 def price_vs_average(rows: int = 50) -> Indicator:
     """The close's distance from its moving average, as a fraction of that average."""
     closes = Trailing("close", rows)
-    return Indicator(f"try_divide(close - {closes.mean}, {closes.mean} + {EPSILON})", (closes,))
+    return _relative_to_mean(f"close - {closes.mean}", closes)
 
 
 def add_indicators(
-    bars: DataFrame, indicators: Mapping[str, Indicator], series: Series = DAILY
+    bars: DataFrame,
+    indicators: Mapping[str, Indicator],
+    series: Series = DAILY,
+    defined: str | None = None,
 ) -> DataFrame:
-    """Add one column per named indicator. A result that overflows is null."""
+    """Add one column per named indicator. A result that overflows is null.
+
+    ``defined`` names a further column that is true where all the indicators have their inputs.
+    Filter on that rather than on the results: Spark copies a column's formula into a filter, and
+    would have to compute even the indicators that nothing else reads.
+    """
     lags = sorted({1}.union(*(indicator.lags for indicator in indicators.values())))
     change = f"(close - {_earlier_close(1)})"
     moves = bars.selectExpr(
@@ -92,7 +111,9 @@ def add_indicators(
         f"if({change} >= 0, 0, -{change}) AS _loss",
     )
     windows = [window for indicator in indicators.values() for window in indicator.windows]
-    return with_trailing(moves, windows, series).selectExpr(
-        *(f"`{name}`" for name in bars.columns if name not in indicators),
-        *(f"{finite_sql(indicator.formula)} AS `{name}`" for name, indicator in indicators.items()),
-    )
+    added = {name: finite_sql(indicator.formula) for name, indicator in indicators.items()}
+    if defined:
+        conditions = [window.full for window in windows]
+        conditions += [indicator.condition for indicator in indicators.values()]
+        added[defined] = f"({' AND '.join(conditions)}) IS TRUE"
+    return with_trailing(moves, windows, series).select(*columns_of(bars, added), *named(added))

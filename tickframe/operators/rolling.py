@@ -12,10 +12,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tickframe.functions.columns import columns_of
 from tickframe.series import DAILY, Series
 
 BLOCK_ROWS = 10
-BLOCK_STATISTICS = ("sum", "var_pop")
+NAN = "double('NaN')"
 
 
 class _Block(NamedTuple):
@@ -44,14 +45,19 @@ class Trailing:
         if self.rows < 1:
             raise ValueError(f"A window needs at least one row, not {self.rows}")
 
+    @property
+    def full(self) -> str:
+        """Name of the column that says whether the window has all its rows and no null."""
+        return f"_{self.column}_full_{self.rows}"
+
     @property
     def mean(self) -> str:
-        """Name of the column that ``with_trailing`` gives the window's mean."""
+        """Name of the column with the window's mean."""
         return f"_{self.column}_mean_{self.rows}"
 
     @property
     def std(self) -> str:
-        """Name of the column that ``with_trailing`` gives the sample standard deviation."""
+        """Name of the column with the window's sample standard deviation."""
         return f"_{self.column}_std_{self.rows}"
 
     @property
@@ -60,54 +66,61 @@ class Trailing:
         return [_Block(self.column, min(BLOCK_ROWS, self.rows - age), age) for age in ages]
 
 
-def _aggregated(block: _Block, statistic: str, series: Series) -> str:
-    # A null becomes NaN, which spoils every statistic that it enters and so needs no counting.
-    value = f"coalesce(double({block.column}), double('NaN'))"
-    frame = series.over(f"ROWS {block.rows - 1} PRECEDING")
-    return f"{statistic}({value}) {frame} AS {block.current.name(statistic)}"
+def _or_nan(value: str) -> str:
+    # Within this module a missing value is NaN. It spoils every statistic that it enters without
+    # any counting, and arithmetic that cannot be null compiles to a fraction of the code.
+    return f"coalesce(double({value}), {NAN})"
 
 
-def _lagged(block: _Block, statistic: str, series: Series) -> str:
-    earlier = f"lag({block.current.name(statistic)}, {block.age}) {series.over()}"
-    return f"{earlier} AS {block.name(statistic)}"
+def _aggregated(block: _Block, series: Series) -> list[str]:
+    value, frame = _or_nan(block.column), series.over(f"ROWS {block.rows - 1} PRECEDING")
+    is_partial = f"row_number() {series.over()} < {block.rows}"
+    statistics = {
+        "sum": _or_nan(f"if({is_partial}, NULL, sum({value}) {frame})"),
+        "variance": _or_nan(f"var_pop({value}) {frame}"),
+        # The current value added up in the same way: a flat block's sum equals this exactly.
+        "flat_sum": " + ".join([value] * block.rows),
+    }
+    return [f"{sql} AS {block.name(statistic)}" for statistic, sql in statistics.items()]
 
 
-def _offset(block: _Block) -> str:
-    # The current value is added up as the block's were, so a flat block gives exactly 0.
-    flat_sum = " + ".join([f"double({block.column})"] * block.rows)
-    return f"{block.name('sum')} - ({flat_sum}) AS {block.name('offset')}"
+def _lagged(block: _Block, series: Series) -> list[str]:
+    return [
+        f"lag({block.current.name(name)}, {block.age}, {NAN}) {series.over()} AS {block.name(name)}"
+        for name in ("sum", "variance")
+    ]
 
 
 def _merged(window: Trailing) -> list[str]:
-    rows = window.rows
-    offset = " + ".join(block.name("offset") for block in window.blocks)
-    squares = " + ".join(
-        f"{block.rows} * {block.name('var_pop')} + pow({block.name('offset')}, 2) / {block.rows}"
+    offsets = {
+        block: f"({block.name('sum')} - {block.current.name('flat_sum')})"
         for block in window.blocks
-    )
-    statistics = {
-        window.mean: f"{window.column} + ({offset}) / {rows}",
-        window.std: f"sqrt(try_divide(abs({squares} - pow({offset}, 2) / {rows}), {rows - 1}))",
     }
-    return [f"if(_row < {rows}, NULL, nanvl({sql}, NULL)) {name}" for name, sql in statistics.items()]
+    offset = " + ".join(offsets.values())
+    squares = " + ".join(
+        f"{block.rows} * {block.name('variance')} + pow({part}, 2) * {1 / block.rows}D"
+        for block, part in offsets.items()
+    )
+    spread = f"abs({squares} - pow({offset}, 2) * {1 / window.rows}D)"
+    return [
+        f"nanvl({window.column} + ({offset}) / {window.rows}, NULL) AS {window.mean}",
+        f"nanvl(sqrt(try_divide({spread}, {window.rows - 1})), NULL) AS {window.std}",
+        f"NOT isnan({' + '.join(block.name('sum') for block in offsets)}) AS {window.full}",
+    ]
 
 
 def with_trailing(
     frame: DataFrame, windows: Iterable[Trailing], series: Series = DAILY
 ) -> DataFrame:
-    """Add the ``mean`` and ``std`` column of every window, null unless it is full of values.
+    """Add the ``full``, ``mean`` and ``std`` column of every window; null unless it is full.
 
     Any number of windows takes the same two passes, and statistics that nothing reads are pruned.
     """
     windows = list(dict.fromkeys(windows))
     blocks = list(dict.fromkeys(block for window in windows for block in window.blocks))
-    wanted = [(block, statistic) for block in blocks for statistic in BLOCK_STATISTICS]
-    aggregated = dict.fromkeys(_aggregated(block, statistic, series) for block, statistic in wanted)
-    lagged = [_lagged(block, statistic, series) for block, statistic in wanted if block.age]
+    current = dict.fromkeys(block.current for block in blocks)
+    aggregated = [sql for block in current for sql in _aggregated(block, series)]
+    lagged = [sql for block in blocks if block.age for sql in _lagged(block, series)]
     merged = [sql for window in windows for sql in _merged(window)]
-    return (
-        frame.selectExpr("*", f"row_number() {series.over()} AS _row", *aggregated)
-        .selectExpr("*", *lagged)
-        .selectExpr("*", *map(_offset, blocks))
-        .selectExpr(*(f"`{name}`" for name in frame.columns), *merged)
-    )
+    with_blocks = frame.selectExpr("*", *aggregated).selectExpr("*", *lagged)
+    return with_blocks.selectExpr(*columns_of(frame), *merged)

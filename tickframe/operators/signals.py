@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators import trends
-from tickframe.operators.features import (
-    WINDOW_FEATURES,
-    add_momentum,
-    add_window_features,
-    is_complete,
-)
+from tickframe.operators.features import add_momentum, drop_warmup, mark_complete
 from tickframe.operators.indicators import add_indicators, moving_average
 from tickframe.operators.smoothing import add_macd
 from tickframe.schema import BAR_VALUES
@@ -39,12 +34,11 @@ def signal_history(bars: DataFrame) -> DataFrame:
     Ranks and the trend line grow with the series instead of being recomputed per day, so
     replaying all days costs about as much as one run.
     """
-    windowed = add_window_features(add_macd(bars), *WINDOW_FEATURES)
     # Ranks count the incomplete rows too. The line and the average do not, so for them those rows
     # are set apart as a series of their own.
-    apart = Series(keys=("ticker", "_complete"))
+    apart = Series(keys=("ticker", "complete"))
     fitted = (
-        windowed.withColumn("_complete", is_complete())
+        mark_complete(add_macd(bars))
         .withColumn("_position", F.row_number().over(apart.ordered))
         .withColumn("slope", F.regr_slope("close", "_position").over(apart.so_far))
         .withColumn("slope", F.expr(trends.without_noise("coalesce(slope, 0)")))
@@ -52,9 +46,8 @@ def signal_history(bars: DataFrame) -> DataFrame:
     )
     averaged = add_indicators(fitted, {"sma50": moving_average(trends.AVERAGE_ROWS)}, apart)
     passed_on = [name for name in bars.columns if name not in BAR_VALUES.names]
-    measures = averaged.select(*passed_on, *SIGNAL_MEASURES, "_complete")
-    ranked = add_momentum(measures, look_ahead=False).where("_complete").drop("_complete")
-    return trends.composite_signal(ranked)
+    measures = averaged.select(*passed_on, *SIGNAL_MEASURES, "complete")
+    return trends.composite_signal(drop_warmup(add_momentum(measures, look_ahead=False)))
 
 
 def signal_regime_crosstab(history: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.columns import columns_of
 from tickframe.operators.per_series import as_matrix, map_series
 from tickframe.schema import DOUBLE, record
 from tickframe.series import DAILY, Series
@@ -81,8 +82,7 @@ def add_long_ema(
         f"ema_{span} + coalesce(_error_{span} * pow({_decay(span)}D, _step), 0) AS ema_{span}"
         for span in spans
     ]
-    kept = [f"`{name}`" for name in rows.columns]
-    return stretches.join(errors, [key, "_chunk"], "left").selectExpr(*kept, *corrected)
+    return stretches.join(errors, [key, "_chunk"], "left").selectExpr(*columns_of(rows), *corrected)
 
 
 def _decay(span: int) -> float:

@@ -1,10 +1,10 @@
 """Per-ticker summaries of the processed table: trend, anomaly statistics and coverage."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.columns import named
 from tickframe.functions.labels import ANOMALY_TYPES
-from tickframe.functions.numbers import rounded
 from tickframe.operators.trends import analyze_trends
 from tickframe.schema import TREND
 from tickframe.series import DAILY, Series
@@ -23,36 +23,30 @@ DIGEST_OF_SUMMARY = (
     "anomalies.total AS anomaly_count",
 )
 
-
-def _anomaly_totals() -> dict[str, Column]:
-    return {
-        "anomaly_total": F.count_if("is_anomaly"),
-        "pct_of_days": rounded("100 * count_if(is_anomaly) / count(*)", 1),
-    }
+ANOMALY_TOTALS = {
+    "anomaly_total": "count_if(is_anomaly)",
+    "pct_of_days": "round(100 * count_if(is_anomaly) / count(*), 1)",
+}
 
 
-def _type_counts() -> Column:
-    """Aggregate for a map from each type that occurs to its count, most frequent first."""
+def _type_counts() -> str:
+    """SQL aggregate for a map from each type that occurs to its count, most frequent first."""
     counts = ", ".join(
         f"struct(-count_if(anomaly_type = '{name}') AS negated, '{name}' AS name)"
         for name in ANOMALY_TYPES
     )
     occurring = f"filter(sort_array(array({counts})), kind -> kind.negated < 0)"
-    return F.expr(f"map_from_entries(transform({occurring}, kind -> (kind.name, -kind.negated)))")
+    return f"map_from_entries(transform({occurring}, kind -> (kind.name, -kind.negated)))"
 
 
 def anomaly_stats(processed: DataFrame) -> DataFrame:
     """Per ticker: its rows, how many are flagged and what percentage that is."""
-    totals = [column.alias(name) for name, column in _anomaly_totals().items()]
-    return processed.groupBy("ticker").agg(F.count("*").alias("row_count"), *totals)
+    return processed.groupBy("ticker").agg(F.count("*").alias("row_count"), *named(ANOMALY_TOTALS))
 
 
 def anomaly_type_counts(processed: DataFrame) -> DataFrame:
     """Per ticker and type that occurs: its count, display label and position by frequency."""
-    totals = _anomaly_totals()
-    counted = processed.groupBy("ticker").agg(
-        _type_counts().alias("by_type"), *(column.alias(name) for name, column in totals.items())
-    )
+    counted = processed.groupBy("ticker").agg(*named({"by_type": _type_counts(), **ANOMALY_TOTALS}))
     listed = counted.selectExpr("*", "posexplode(by_type) AS (index, anomaly_type, occurrences)")
     return listed.selectExpr(
         "ticker",
@@ -60,7 +54,7 @@ def anomaly_type_counts(processed: DataFrame) -> DataFrame:
         "upper(replace(anomaly_type, '_', ' ')) AS label",
         "occurrences",
         "index + 1 AS position",
-        *totals,
+        *ANOMALY_TOTALS,
     )
 
 
@@ -78,9 +72,9 @@ def ticker_summary(processed: DataFrame, series: Series = DAILY) -> DataFrame:
     """
     newest_first = f"sort_array(collect_list({series.time}) FILTER (WHERE is_anomaly), false)"
     statistics = {
-        **_anomaly_totals(),
+        **ANOMALY_TOTALS,
         "by_type": _type_counts(),
-        "recent_anomaly_dates": F.expr(f"reverse(slice({newest_first}, 1, {RECENT_ANOMALIES}))"),
+        "recent_anomaly_dates": f"reverse(slice({newest_first}, 1, {RECENT_ANOMALIES}))",
     }
     return analyze_trends(processed, series, extra=statistics).selectExpr(
         *series.keys,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tickframe.functions import labels
+from tickframe.functions.columns import named
 from tickframe.functions.numbers import finite_sql, rounded
 from tickframe.operators.per_series import reduce_series
 from tickframe.schema import COVERAGE, DOUBLE, LONG, record
@@ -24,7 +25,7 @@ AVERAGE_ROWS = 50
 # A slope or fit below this is rounding noise and must not pass for a trend.
 NEGLIGIBLE = 1e-12
 
-LATEST_VALUES = ("close", "ret_20d", "rsi", "macd_diff", "momentum")
+LATEST_FEATURES = ("ret_20d", "rsi", "macd_diff", "momentum")
 
 
 def without_noise(value: str) -> str:
@@ -37,53 +38,56 @@ def annual_slope_pct(rows_per_year: int = TRADING_DAYS_PER_YEAR) -> Column:
     return F.expr(finite_sql(f"try_divide(slope * {rows_per_year}, close) * 100"))
 
 
+def linear_trend(
+    features: DataFrame,
+    series: Series = DAILY,
+    rows_per_year: int = TRADING_DAYS_PER_YEAR,
+    extra: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """One row per series: its coverage, last ``close`` and the least-squares line of its closes.
+
+    The line is fitted to the row number and given as ``slope``, ``r2`` and ``annual_slope_pct``.
+    ``extra`` names SQL aggregates for the same pass, in which ``_age`` is 0 on the last row.
+    """
+    fit = "try_divide(pow(covar_pop(close, _age), 2), var_pop(close) * var_pop(_age))"
+    aggregates = {
+        "row_count": "count(*)",
+        "start_date": f"min({series.time})",
+        "end_date": f"max({series.time})",
+        "close": "min_by(close, _age)",
+        "slope": without_noise("coalesce(-regr_slope(close, _age), 0)"),
+        "r2": f"if(count(*) > 1, {without_noise(f'coalesce({fit}, 1)')}, NULL)",
+        **(extra or {}),
+    }
+    aged = features.withColumn("_age", F.row_number().over(series.newest_first) - 1)
+    fitted = aged.groupBy(*series.keys).agg(*named(aggregates))
+    return fitted.withColumn("annual_slope_pct", annual_slope_pct(rows_per_year))
+
+
 def latest_snapshot(
     features: DataFrame,
     series: Series = DAILY,
     rows_per_year: int = TRADING_DAYS_PER_YEAR,
-    extra: Mapping[str, Column] | None = None,
+    extra: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per series with everything that its signal rests on, unrounded.
 
-    That is its coverage, the least-squares line of close on row number, the last row's values,
-    the mean of the last 50 closes and the trading range. ``extra`` adds aggregates to the same
-    pass. The windows that only matter on the last row are filtered aggregates.
+    That is its ``linear_trend``, the last row's values, the mean of the last 50 closes and the
+    trading range. Those windows only matter on the last row, so they are filtered aggregates.
     """
-    numbered = features.withColumns(
-        {
-            "_position": F.row_number().over(series.ordered),
-            "_rows": F.count("*").over(series.whole),
-        }
-    )
 
     def of_last(function: str, rows: int) -> str:
-        return f"{function}(close) FILTER (WHERE _position > _rows - {rows})"
+        return f"{function}(close) FILTER (WHERE _age < {rows})"
 
     # Keeping the mean within the extremes makes it exact when all the closes are equal.
     low, mean, high = (of_last(function, AVERAGE_ROWS) for function in ("min", "avg", "max"))
-    fit = "try_divide(pow(covar_pop(close, _position), 2), var_pop(close) * var_pop(_position))"
-    aggregates = {
-        "row_count": "count(*)",
-        "start_date": f"min({series.time})",
-        "end_date": f"max({series.time})",
-        "slope": without_noise("coalesce(regr_slope(close, _position), 0)"),
-        "r2": f"if(count(*) > 1, {without_noise(f'coalesce({fit}, 1)')}, NULL)",
-        **{name: f"max_by({name}, _position)" for name in LATEST_VALUES},
+    latest = {
+        **{name: f"min_by({name}, _age)" for name in LATEST_FEATURES},
         "sma50": f"if(count(*) >= {AVERAGE_ROWS}, least(greatest({mean}, {low}), {high}), NULL)",
         "support": f"if(count(*) >= {MIN_RANGE_ROWS}, {of_last('min', RANGE_ROWS)}, NULL)",
         "resistance": f"if(count(*) >= {MIN_RANGE_ROWS}, {of_last('max', RANGE_ROWS)}, NULL)",
     }
-    snapshot = numbered.groupBy(*series.keys).agg(
-        *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()),
-        *(column.alias(name) for name, column in (extra or {}).items()),
-    )
-    return snapshot.withColumn("annual_slope_pct", annual_slope_pct(rows_per_year))
-
-
-def linear_trend(features: DataFrame, series: Series = DAILY) -> DataFrame:
-    """The least-squares line through each series' closes: slope per row, fit and yearly slope."""
-    snapshot = latest_snapshot(features, series)
-    return snapshot.select(*series.keys, "row_count", "slope", "r2", "annual_slope_pct")
+    return linear_trend(features, series, rows_per_year, {**latest, **(extra or {})})
 
 
 def signal_factors(snapshot: DataFrame, series: Series = DAILY) -> DataFrame:
@@ -107,7 +111,7 @@ def analyze_trends(
     features: DataFrame,
     series: Series = DAILY,
     rows_per_year: int = TRADING_DAYS_PER_YEAR,
-    extra: Mapping[str, Column] | None = None,
+    extra: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per series: its eleven trend values, rounded for display, and its coverage."""
     judged = composite_signal(latest_snapshot(features, series, rows_per_year, extra))

@@ -40,7 +40,7 @@ def contamination_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explanation that each day would get if any detector flagged it."""
     kind = type_if_flagged().alias("type_if_flagged")
-    return inputs.features(spark, data_dir).select("ticker", "date", *EXPLAINING, kind)
+    return inputs.window_features(spark, data_dir).select("ticker", "date", *EXPLAINING, kind)
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,8 @@ def pooled_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual trading hours, starting from single trades."""
-    hours = inputs.hourly_features(spark, data_dir).select("ticker", "bar_start", *DETECTOR_FEATURES)
+    features = inputs.hourly_features(spark, data_dir)
+    hours = features.select("ticker", "bar_start", *DETECTOR_FEATURES)
     return anomalies.detect_anomalies(hours, series=INTRADAY).select(
         "ticker", "bar_start", *EXPLAINING, "anomaly_score", "is_anomaly", "anomaly_type"
     )

@@ -42,6 +42,15 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.source_fallback(files, inputs.bars(spark, data_dir), ("file", "delivered"))
 
 
+def union_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered daily bars and those made from trades in one table, though their columns differ."""
+    delivered = inputs.bars(spark, data_dir).withColumn("origin", F.lit("delivered"))
+    traded = resample.trade_bars(inputs.trades(spark, data_dir), "1d").selectExpr(
+        "ticker", "date(bar_start) AS date", *OHLCV, "'trades' AS origin", "trade_count"
+    )
+    return bars.union_tickers(delivered, traded)
+
+
 def upsert_bars(
     spark: SparkSession, data_dir: str, batch_from: datetime.date = datetime.date(2025, 10, 1)
 ) -> DataFrame:

@@ -38,6 +38,12 @@ MERGED_BARS = f"""{BAR_STEPS},
 
 TRADE_BARS = f"{TRADE_STEPS} SELECT * FROM trade_bars"
 
+DELIVERED_AND_TRADED_BARS = f"""
+    SELECT *, 'delivered' AS origin, NULL AS trade_count FROM ({CLEAN_BARS})
+    UNION ALL
+    SELECT ticker, bar_start::DATE, {OHLCV}, NULL, NULL, NULL, 'trades', trade_count
+    FROM ({TRADE_BARS}) WHERE bar_interval = '1d'"""
+
 CALENDAR_BARS = f"""{BAR_STEPS}
     SELECT ticker, bar_interval, date_trunc(unit, date)::DATE AS bar_start,
         first(open ORDER BY date) FILTER (open IS NOT NULL) AS open,

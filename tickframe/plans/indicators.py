@@ -59,7 +59,8 @@ def macd(spark: SparkSession, data_dir: str) -> DataFrame:
 def percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each day's close and volume rank in the ticker's whole history."""
     ranks = {"close_rank": "close", "volume_rank": "volume"}
-    return add_percentile_ranks(inputs.bars(spark, data_dir), ranks).select("ticker", "date", *ranks)
+    ranked = add_percentile_ranks(inputs.bars(spark, data_dir), ranks)
+    return ranked.select("ticker", "date", *ranks)
 
 
 def momentum(spark: SparkSession, data_dir: str) -> DataFrame:

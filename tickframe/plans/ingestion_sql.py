@@ -17,7 +17,7 @@ def _number(header: str, kind: str = "DOUBLE") -> str:
 FILE_TABLES = rf"""
     split_files AS (
         SELECT file_name, content,
-            CASE WHEN ends_with(file_name, '_raw.csv') THEN nullif(file_name[:-9], '') END AS ticker,
+            if(ends_with(file_name, '_raw.csv'), nullif(file_name[:-9], ''), NULL) AS ticker,
             string_split_regex(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS lines,
             string_split(lines[1], ',') AS header,
             list_has_all(header, ['Date', 'Open', 'High', 'Low', 'Close', 'Volume']) AS readable

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.anomalies import detect_anomalies
 from tickframe.operators.bars import normalize_bars, ticker_universe
-from tickframe.operators.features import engineer_features
+from tickframe.operators.features import drop_warmup, engineer_features, mark_complete
 from tickframe.operators.resample import trade_bars
 from tickframe.operators.trades import clean_trades
 from tickframe.schema import DETECTOR_FEATURES, OHLCV
@@ -24,6 +24,11 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return engineer_features(bars(spark, data_dir, *OHLCV))
 
 
+def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table's rows without MACD and momentum, which spares a shuffle and all Python."""
+    return drop_warmup(mark_complete(bars(spark, data_dir)))
+
+
 def detector_features(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     """The columns of the feature table that the detector needs, and those named."""
     return features(spark, data_dir).select("ticker", "date", *DETECTOR_FEATURES, *also)
@@ -46,7 +51,8 @@ def trades(spark: SparkSession, data_dir: str, *without: str) -> DataFrame:
 
 def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of hourly bars made from the trades."""
-    return engineer_features(trade_bars(trades(spark, data_dir), "1h").drop("trade_count"), INTRADAY)
+    hours = trade_bars(trades(spark, data_dir), "1h").drop("trade_count")
+    return engineer_features(hours, INTRADAY)
 
 
 def watched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,14 +32,15 @@ REQUEST_STEPS = f"""
         FROM chosen)"""
 
 RESOLVED_REQUESTS = f"""{REQUEST_STEPS}
-    SELECT request_id, status, ticker_source, coalesce(array_to_string(symbols, ','), '') AS tickers,
-        len(symbols) AS ticker_count, period
+    SELECT request_id, status, ticker_source,
+        coalesce(array_to_string(symbols, ','), '') AS tickers, len(symbols) AS ticker_count, period
     FROM requests"""
 
 REQUEST_SIGNALS = f"""{REQUEST_STEPS},
     served AS (
         SELECT * EXCLUDE (period)
-        FROM (SELECT request_id, period, unnest(symbols) AS ticker FROM requests WHERE status = 'ok')
+        FROM (SELECT request_id, period, unnest(symbols) AS ticker
+              FROM requests WHERE status = 'ok')
         JOIN ({PERIOD_TRENDS}) USING (ticker, period))
     SELECT request_id, ticker, if(ticker IS NULL, 500, 200) AS status_code, period,
         signal, regime, annual_slope_pct,

@@ -21,30 +21,31 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight line through each ticker's closes, with its slope per year."""
-    return trends.linear_trend(inputs.features(spark, data_dir))
+    fitted = trends.linear_trend(inputs.window_features(spark, data_dir))
+    return fitted.select("ticker", "row_count", "slope", "r2", "annual_slope_pct")
 
 
 def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's trend line refitted until bad prints and spikes no longer bend it."""
-    return trends.robust_trend(inputs.features(spark, data_dir))
+    return trends.robust_trend(inputs.window_features(spark, data_dir))
 
 
 def rolling_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 52-week support and resistance."""
-    closes = inputs.features(spark, data_dir).select("ticker", "date", "close")
+    closes = inputs.window_features(spark, data_dir).select("ticker", "date", "close")
     return trends.add_rolling_range(closes)
 
 
 def market_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's regime and since when it has lasted."""
-    returns = inputs.features(spark, data_dir).select("ticker", "date", "ret_20d")
+    returns = inputs.window_features(spark, data_dir).select("ticker", "date", "ret_20d")
     return trends.add_regime_spells(returns)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's latest price and indicators, the inputs of its signal."""
-    snapshot = _snapshot(spark, data_dir)
-    return snapshot.selectExpr("ticker", "end_date AS date", *trends.LATEST_VALUES, "sma50")
+    snapshot = _snapshot(spark, data_dir).withColumnRenamed("end_date", "date")
+    return snapshot.select("ticker", "date", "close", *trends.LATEST_FEATURES, "sma50")
 
 
 def signal_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from tickframe.plans.inputs_sql import (
     trend_steps,
 )
 
-LINEAR_TRENDS = f"{TREND_STEPS} SELECT ticker, row_count, slope, r2, annual_slope_pct FROM snapshots"
+LINEAR_TRENDS = f"""{TREND_STEPS}
+    SELECT ticker, row_count, slope, r2, annual_slope_pct FROM snapshots"""
 
 LATEST_SNAPSHOTS = f"""{TREND_STEPS}
     SELECT ticker, date, close, ret_20d, rsi, macd_diff, momentum, sma50 FROM snapshots"""
@@ -31,7 +32,8 @@ SIGNAL_FACTORS = f"""{TREND_STEPS}
     FROM snapshots, LATERAL (VALUES
         ('rsi_below_70', rsi < 70), ('macd_positive', macd_diff > 0),
         ('momentum_high', momentum > 0.55), ('trend_positive', annual_slope_pct > 0),
-        ('bull_regime', ret_20d > 0.05), ('above_sma50', close > sma50)) AS tests(factor, outcome)"""
+        ('bull_regime', ret_20d > 0.05), ('above_sma50', close > sma50)
+    ) AS tests(factor, outcome)"""
 
 ROLLING_RANGE = f"""{FEATURE_STEPS}
     SELECT ticker, date, close,
@@ -57,7 +59,8 @@ PERIOD_TRENDS = f"""{BAR_STEPS},
 
 WEEKLY_TRENDS = f"""
     WITH RECURSIVE weekly_bars AS (
-        SELECT ticker, bar_start AS date, {OHLCV} FROM ({CALENDAR_BARS}) WHERE bar_interval = '1wk'),
+        SELECT ticker, bar_start AS date, {OHLCV}
+        FROM ({CALENDAR_BARS}) WHERE bar_interval = '1wk'),
     {trend_steps("weekly_bars", rows_per_year=52)}
     SELECT ticker, row_count, end_date AS last_week, {TREND} FROM trends"""
 

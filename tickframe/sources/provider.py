@@ -12,14 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from tickframe.functions.dates import DEFAULT_PERIOD, period_months, trading_date_sql
+from tickframe.functions.dates import (
+    CALENDAR_INTERVALS,
+    DEFAULT_PERIOD,
+    period_months,
+    trading_date_sql,
+)
 from tickframe.operators.bars import dated, latest_per_day, union_tickers
 from tickframe.schema import BAR_VALUES, LONG, REPLY_BAR, STRING, record
-from tickframe.session import shuffle_width
 from tickframe.workspace import materialize
 
 MAX_ATTEMPTS = 3
+
+# Fetched bars are keyed by date, so none may be shorter than a day.
 DEFAULT_INTERVAL = "1d"
+INTERVALS = (DEFAULT_INTERVAL, *CALENDAR_INTERVALS)
 
 ANSWER = record(ticker=STRING, reply_id=LONG, error=STRING, bars=ArrayType(REPLY_BAR))
 
@@ -51,8 +58,9 @@ class RecordedProvider:
 
     def ask(self, tickers: DataFrame, attempts: int, period: str, interval: str) -> DataFrame:
         attempt = F.row_number().over(Window.partitionBy("ticker").orderBy("reply_id"))
-        asked = self.replies.join(tickers, "ticker", "left_semi").select(*ANSWER.names)
-        return asked.withColumn("attempt", attempt).where(f"attempt <= {attempts}")
+        numbered = self.replies.select(*ANSWER.names, attempt.alias("attempt"))
+        # The limit applies before the shuffle, so even endless replies make no hot partition.
+        return numbered.where(f"attempt <= {attempts}").join(tickers, "ticker")
 
 
 @dataclass(frozen=True)
@@ -83,19 +91,21 @@ class LiveProvider:
     def _call(self, tickers: DataFrame, period: str, interval: str) -> DataFrame:
         download = self.download
 
+        def answer(ticker: str) -> pa.RecordBatch:
+            try:
+                return _answer_row(ticker, bars=_entries(download(ticker, period, interval)))
+            except Exception as error:
+                return _answer_row(ticker, error=f"{type(error).__name__}: {error}")
+
         def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for ticker in batch["ticker"].to_pylist():
-                    try:
-                        yield _answer(ticker, bars=_entries(download(ticker, period, interval)))
-                    except Exception as error:
-                        yield _answer(ticker, error=f"{type(error).__name__}: {error}")
+                yield from map(answer, batch["ticker"].to_pylist())
 
-        tasks = self.connections or shuffle_width(tickers.sparkSession)
+        tasks = self.connections or tickers.sparkSession.sparkContext.defaultParallelism
         return tickers.select("ticker").repartition(tasks, "ticker").mapInArrow(call, ANSWER)
 
 
-def _answer(ticker: str, **fields: object) -> pa.RecordBatch:
+def _answer_row(ticker: str, **fields: object) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([{"ticker": ticker, **fields}], to_arrow_schema(ANSWER))
 
 
@@ -106,7 +116,7 @@ def _entries(history: pd.DataFrame) -> list[dict]:
     labels = flat["date"] if "date" in flat else flat.index
     values = flat.reindex(columns=BAR_VALUES.names).apply(pd.to_numeric, errors="coerce")
     volume = values["volume"].where(values["volume"] % 1 == 0).astype("Int64")
-    return values.assign(bar_time=[str(label) for label in labels], volume=volume).to_dict("records")
+    return values.assign(bar_time=list(map(str, labels)), volume=volume).to_dict("records")
 
 
 def fetch_histories(
@@ -122,6 +132,8 @@ def fetch_histories(
     of the usable answer or the last ``error``. One ticker's failure stops no other.
     """
     period_months(period)
+    if interval not in INTERVALS:
+        raise ValueError(f"Unknown interval {interval!r}; choose from {', '.join(INTERVALS)}")
     answers = provider.ask(tickers, attempts, period, interval).withColumn("usable", is_usable())
     decisive_first = Window.partitionBy("ticker").orderBy(
         F.desc("usable"), F.expr("if(usable, attempt, -attempt)")

@@ -38,7 +38,9 @@ class TradeBars(StreamJob):
 
         touched = incoming.select("ticker", "bar_start").distinct()
         logged = self.spark.read.schema(TRADE).parquet(*(f"{self.log}/day={day}" for day in days))
-        affected = self._with_bar_start(logged).join(touched, touched.columns, "left_semi")
+        # Spark splits a skewed join only if both sides come straight from a shuffle.
+        reshuffled = touched.hint("rebalance")
+        affected = self._with_bar_start(logged).join(reshuffled, touched.columns, "left_semi")
         rebuilt = trade_bars(clean_trades(affected.select(*TRADE.names)), self.interval)
         self.bars.replace(touched, rebuilt, days)
 
