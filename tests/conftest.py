@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -48,6 +49,27 @@ def processed(spark, data_dir):
     return rows_of(anomalies.detect_anomalies(spark, data_dir))
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark, data_dir):
+    """Starts the queries of a module's selected tests side by side; each leaves most cores idle."""
+    queries = [
+        test.callspec.params["query"]
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            query: pool.submit(lambda query: rows_of(query(spark, data_dir)), query)
+            for query in dict.fromkeys(queries)
+        }
+
+
+@pytest.fixture
+def result(running_queries, query):
+    """The rows of the test's ``query`` parameter."""
+    return running_queries[query].result()
+
+
 @pytest.fixture
 def setting(spark):
     """Changes session settings for the length of one test."""

@@ -112,6 +112,7 @@ def _raw_files() -> list[dict]:
         "A B%20+[1]_raw.csv": as_raw_csv(history(5)),
         "X_raw.csv_raw.csv": as_raw_csv(history(6, 3)),
         "abc_raw.csv": as_raw_csv(history(7)),
+        ".IX:1_raw.csv": as_raw_csv(history(13)),
         "NULL_raw.csv": None,
         "EMPTY_raw.csv": "",
         "BARE_raw.csv": "Date,Open,High,Low,Close,Volume",

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +18,11 @@ from tickframe.sources.tables import TABLES
 type Rows = DataFrame | list[dict]
 
 
+def of_query(*queries):
+    """Runs a test once per ready-made query, whose rows it gets as the fixture ``result``."""
+    return pytest.mark.parametrize("query", queries)
+
+
 def trading_days(count: int, last: str = "2025-10-31") -> list[datetime.date]:
     return np.busday_offset(last, np.arange(1 - count, 1)).tolist()
 

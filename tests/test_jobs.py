@@ -115,7 +115,7 @@ def test_a_live_run_refreshes_the_cache_and_publishes_without_local_output(spark
 
 
 def test_a_live_run_fails_if_nothing_loads(spark, tmp_path):
-    with pytest.raises(NoMarketDataError):
+    with pytest.raises(NoMarketDataError, match="LOST: no dated bars"):
         runs.run_live(spark, ["lost"], provider_of(spark), FolderCache(spark, str(tmp_path)))
 
 
@@ -127,10 +127,16 @@ def test_a_file_run_leaves_the_raw_files_and_reports_missing_tickers(spark, tmp_
     assert loaded == [("007", "file", 3), ("C=X", "live", 6)]
     assert [path.read_text() for path in tmp_path.glob("*.csv")] == [content]
     assert [path.name for path in (tmp_path / "json").iterdir()] == ["summary"]
-    assert rows_of(spark.read.json(str(tmp_path / "missing_tickers"))) == [{"ticker": "LOST"}]
+    missing = rows_of(spark.read.json(str(tmp_path / "missing_tickers")))
+    assert missing == [{"ticker": "LOST", "error": "no dated bars"}]
     assert "LOST" in caplog.text
 
 
+def test_a_file_run_without_files_or_provider_reports_every_ticker(spark, tmp_path, caplog):
+    assert runs.run_files(spark, "a,b", str(tmp_path)).isEmpty()
+    assert "2 tickers loaded from no source" in caplog.text
+
+
 def test_publishing_goes_on_past_a_failure(spark, export, tmp_path, caplog):
     datasets = {"raw": frame(spark, BARS), "summary": exports.read_summary_json(spark, str(export))}
     (tmp_path / "raw").write_text("a file where a folder is needed")

@@ -1,8 +1,6 @@
 """Every query whose result SQL can state gives what DuckDB gives, on sample and on odd tables."""
 
-import pytest
-
-from tests.support import assert_same_rows, only, run_sql
+from tests.support import assert_same_rows, of_query, only, run_sql
 from tickframe.plans import (
     anomalies,
     anomalies_sql,
@@ -86,21 +84,21 @@ PARTLY_STATED = {
 }
 
 
-@pytest.mark.parametrize("query", UNORDERED)
-def test_same_rows(spark, data_dir, query):
+@of_query(*UNORDERED)
+def test_same_rows(data_dir, query, result):
     expected = run_sql(UNORDERED[query], data_dir)
     assert expected
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("query", ORDERED)
-def test_same_rows_in_the_same_order(spark, data_dir, query):
+@of_query(*ORDERED)
+def test_same_rows_in_the_same_order(data_dir, query, result):
     expected = run_sql(ORDERED[query], data_dir)
     assert expected
-    assert_same_rows(query(spark, data_dir), expected, ordered=True)
+    assert_same_rows(result, expected, ordered=True)
 
 
-@pytest.mark.parametrize("query", PARTLY_STATED)
-def test_same_stated_columns(spark, data_dir, query):
+@of_query(*PARTLY_STATED)
+def test_same_stated_columns(data_dir, query, result):
     expected = run_sql(PARTLY_STATED[query], data_dir)
-    assert_same_rows(only(query(spark, data_dir), *expected[0]), expected)
+    assert_same_rows(only(result, *expected[0]), expected)

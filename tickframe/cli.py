@@ -31,6 +31,7 @@ STREAMS = {
     "crossovers": (arrivals.arriving_bars, bars.crossover_refresh),
     "trade-bars": (arrivals.arriving_trades, TradeBars),
     "raw-files": (arrivals.arriving_raw_files, RawFileSignals),
+    "raw-bundles": (arrivals.arriving_raw_bundles, RawFileSignals),
 }
 
 

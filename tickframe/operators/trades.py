@@ -11,12 +11,12 @@ from tickframe.operators.skew import join_spreading_hot_keys
 from tickframe.operators.smoothing import DEFAULT_SPANS, add_long_ema
 from tickframe.workspace import materialize
 
-# Quantile sketches misplace a value by about one part in this many.
-SKETCH_ACCURACY = 10_000
+# Quantile sketches misplace a value by at most one part in this many. A group's final merge reads
+# one sketch per task, so they are kept no finer than needed.
+SKETCH_ACCURACY = 2_000
 
 # Ranks are read off a grid of 2 ** 7 - 1 quantiles, which leaves an error below 0.004.
 RANK_GRID_BITS = 7
-RANK_SKETCH_ACCURACY = 2_000
 
 
 def usable_trades(trades: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def approx_price_rank(trades: DataFrame) -> DataFrame:
     grids = materialize(
         trades.groupBy("ticker").agg(
             F.count("*").alias("_trades"),
-            F.expr(f"percentile_approx(price, array({fractions}), {RANK_SKETCH_ACCURACY}) _grid"),
+            F.expr(f"percentile_approx(price, array({fractions}), {SKETCH_ACCURACY}) AS _grid"),
         ),
         "price-grids",
     )

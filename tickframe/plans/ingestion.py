@@ -49,6 +49,6 @@ def refresh_raw_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache after a fetch, with ``refreshed`` true for the tickers that it replaced."""
     watched, provider = inputs.watched(spark, data_dir), inputs.provider(spark, data_dir)
     cache = cache_of_raw_files(spark, data_dir)
-    fresh = ingest.refresh_cache(watched, provider, cache)
+    fresh = ingest.refresh_cache(watched, provider, cache).bars
     replaced = fresh.select("ticker", F.lit(True).alias("refreshed")).distinct()
     return cache.read().join(replaced, "ticker", "left").fillna(False, ["refreshed"])

@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,13 +25,21 @@ def build_session(
 ) -> SparkSession:
     """A session tuned for these jobs. Results are the same on any other session."""
     builder = SparkSession.builder.appName("tickframe").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session starts a shuffle with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tickframe.schema import DELIVERY, TRADE
+from tickframe.schema import DELIVERY, RAW_FILE, TRADE
 from tickframe.sources.raw_csv import RAW_SUFFIX
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -31,6 +31,13 @@ def arriving_trades(
     return _reader(spark, TRADE, files_per_batch).parquet(folder)
 
 
+def arriving_raw_bundles(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Raw CSV files that come packed as the rows of Parquet files, as suits very many of them."""
+    return _reader(spark, RAW_FILE, files_per_batch).parquet(folder)
+
+
 def arriving_raw_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
