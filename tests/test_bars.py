@@ -3,7 +3,7 @@ import math
 
 import pytest
 
-from tests.support import as_deliveries, bar_rows, column, frame, only, series_of
+from tests.support import as_deliveries, assert_same_rows, bar_rows, column, frame, only, series_of
 from tickframe.operators import bars
 from tickframe.operators.resample import resample_daily_bars, resample_trades
 from tickframe.schema import DELIVERY, TRADE
@@ -35,6 +35,17 @@ def test_a_period_starts_after_the_last_day_of_a_shorter_month(spark):
     assert kept["A"][0]["date"] == datetime.date(2025, 3, 3)
 
 
+@pytest.mark.parametrize("suffix", ["", " 23:59:59-05:00"])
+def test_cutting_deliveries_by_their_label_gives_the_same_period(spark, suffix):
+    rows = as_deliveries(bar_rows("A", [1.0] * 40, last="2025-10-16"))
+    labelled = [row | {"bar_time": f"{row['date']}{suffix}"} for row in rows]
+    deliveries = frame(spark, [*labelled, rows[0] | {"bar_time": "2025-13-01"}], DELIVERY)
+    assert_same_rows(
+        bars.normalize_bars(bars.recent_deliveries(deliveries, "1mo")),
+        bars.lookback_period(bars.normalize_bars(deliveries), "1mo"),
+    )
+
+
 def test_a_period_can_end_on_a_given_day(spark):
     history = frame(spark, bar_rows("A", [1.0] * 100))
     days = column(bars.lookback_period(history, "1mo", datetime.date(2025, 10, 15)), "date")

@@ -1,12 +1,17 @@
 """Properties of the physical plans that matter at scale, and recovery from failed tasks."""
 
+import datetime
 import re
 
 import pytest
 from pyspark import TaskContext
 
 from tests.support import assert_same_rows, physical_plan
-from tickframe.plans import anomalies, bars, indicators, reports, runs, trends
+from tickframe.operators.bars import select_tickers, split_by_period
+from tickframe.plans import anomalies, bars, indicators, inputs, reports, runs, trends
+
+# HotSpot only ever interprets a method of more bytes than this.
+LARGEST_COMPILED_METHOD = 8000
 
 MOST_SHUFFLES = {
     bars.normalize_bars: 1,
@@ -49,6 +54,24 @@ def test_window_indicators_stay_in_the_jvm_and_read_only_what_they_need(spark, o
     assert not re.search("Arrow|Python|var_pop", plan)
 
 
+def test_a_list_of_tickers_reaches_the_scan(spark, odd_dir):
+    assert "In(ticker, [" in physical_plan(select_tickers(inputs.bars(spark, odd_dir), "a, b"))
+
+
+def test_few_wanted_tickers_are_picked_before_any_shuffle(spark, odd_dir):
+    wanted = spark.range(2).selectExpr("string(id) AS ticker", "'1y' AS period")
+    cut = split_by_period(inputs.bars(spark, odd_dir), wanted, datetime.date(2025, 1, 1))
+    assert "LeftSemi" in physical_plan(cut).split("partial_max_by")[-1]
+
+
+def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, odd_dir, setting, capsys):
+    setting("spark.sql.adaptive.enabled", "false")
+    for query in (anomalies.detect_anomalies, anomalies.classify_anomaly, reports.top_anomalies):
+        query(spark, odd_dir).explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
+
+
 def test_momentum_is_not_ranked_where_nothing_reads_it(spark, odd_dir):
     assert "rank(" not in physical_plan(reports.top_anomalies(spark, odd_dir))
 

@@ -60,7 +60,11 @@ def ticker_universe(spark: SparkSession, tickers: Tickers) -> DataFrame:
 
 def select_tickers(bars: DataFrame, tickers: Tickers) -> DataFrame:
     """Keep the series of the given symbols, whatever their case, padding or repeats."""
-    return bars.join(ticker_universe(bars.sparkSession, tickers), "ticker", "left_semi")
+    universe = ticker_universe(bars.sparkSession, tickers)
+    if isinstance(tickers, DataFrame):
+        return bars.join(universe, "ticker", "left_semi")
+    # The caller's own list is small, and as a filter it reaches the scan.
+    return bars.where(F.col("ticker").isin([row.ticker for row in universe.collect()]))
 
 
 def _period_end(bars: DataFrame, as_of: datetime.date | None) -> Column:
@@ -78,6 +82,16 @@ def lookback_period(
     return bars.where(_within(F.lit(period_months(period)), _period_end(bars, as_of)))
 
 
+def recent_deliveries(deliveries: DataFrame, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """The deliveries behind the bars that ``lookback_period`` keeps.
+
+    Labels sort like their dates, so this tests the stored text and the scan can skip older data.
+    """
+    first_day = F.date_add(F.add_months(F.max("date"), -period_months(period)), 1)
+    first_label = dated(deliveries).select(first_day.cast("string")).scalar()
+    return deliveries.where(F.col("bar_time") >= first_label)
+
+
 def split_by_period(
     bars: DataFrame, wanted: DataFrame | None = None, as_of: datetime.date | None = None
 ) -> DataFrame:
@@ -89,7 +103,9 @@ def split_by_period(
     if wanted is None:
         labelled = bars.withColumn("period", F.explode(F.lit(list(PERIOD_MONTHS))))
     else:
-        labelled = bars.join(wanted.select("ticker", "period"), "ticker")
+        # Spark moves a semi-join with few tickers down to the scan, which it cannot do for a join.
+        relevant = bars.join(wanted.select("ticker"), "ticker", "left_semi")
+        labelled = relevant.join(wanted.select("ticker", "period"), "ticker")
     lengths = F.create_map(*(F.lit(item) for pair in PERIOD_MONTHS.items() for item in pair))
     return labelled.where(_within(lengths[F.col("period")], end))
 

@@ -28,7 +28,8 @@ def select_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_period(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The bars of the period that ends on the table's last date."""
-    return bars.lookback_period(inputs.bars(spark, data_dir, *OHLCV), period)
+    recent = bars.recent_deliveries(read_table(spark, data_dir, "daily_bars"), period)
+    return bars.normalize_bars(recent).select("ticker", "date", *OHLCV)
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
