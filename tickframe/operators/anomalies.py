@@ -1,6 +1,7 @@
 """Finding and explaining unusual bars: scale, score, flag and classify."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions import labels
 from tickframe.functions.columns import columns_of, named
-from tickframe.operators.forest import ForestSettings, grow_forest
+from tickframe.operators.forest import Forest, ForestSettings, grow_forest
 from tickframe.operators.per_series import map_series
 from tickframe.schema import DETECTOR_FEATURES
 from tickframe.series import DAILY, Series
@@ -62,27 +63,52 @@ def standardize(
     return measured.select(*columns_of(features), *named(scaled))
 
 
+class Detector(NamedTuple):
+    """What is learnt from one series: its scaling as in ``standardize``, a forest and a cutoff."""
+
+    means: np.ndarray
+    deviations: np.ndarray
+    cutoff: float
+    forest: Forest
+
+    def score(self, points: np.ndarray) -> np.ndarray:
+        return self.forest.score(_scale(points, self.means, self.deviations))
+
+
+def _scale(points: np.ndarray, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+    varies = np.isfinite(deviations) & (deviations >= FLAT_DEVIATION)
+    return np.divide(points - means, deviations, out=np.zeros(points.shape), where=varies)
+
+
+def train_detector(
+    points: np.ndarray, quantile: float, settings: ForestSettings
+) -> tuple[Detector, np.ndarray]:
+    """The detector of one series' feature matrix, and the scores of those rows."""
+    # Measuring from the first row gives a constant feature a deviation of exactly 0.
+    means, deviations = points.mean(axis=0), (points - points[0]).std(axis=0)
+    forest, scores = grow_forest(_scale(points, means, deviations), settings)
+    return Detector(means, deviations, float(np.quantile(scores, quantile)), forest), scores
+
+
 def add_isolation_score(
     features: DataFrame,
     contamination: float = CONTAMINATION,
     series: Series = DAILY,
     forest: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
-    """Add the ``score`` of a forest fitted to the series' own standardized features.
+    """Add the ``score`` and ``cutoff`` of a detector trained on the series' own rows.
 
-    The series' ``cutoff`` is added too, while its scores are at hand. Every forest starts from the
-    same seed and sees its rows in time order, so scores depend on neither the partitioning nor the
-    other series, and a recomputed task repeats them.
+    Every forest starts from the same seed and sees its rows in time order, so scores depend on
+    neither the partitioning nor the other series, and a recomputed task repeats them.
     """
     quantile = cutoff_quantile(contamination)
 
     def fit_and_score(points: np.ndarray) -> np.ndarray:
-        scores = grow_forest(points, forest).score(points)
-        return np.column_stack([scores, np.full(len(scores), np.quantile(scores, quantile))])
+        detector, scores = train_detector(points, quantile, forest)
+        return np.column_stack([scores, np.full(len(scores), detector.cutoff)])
 
     inputs = detector_inputs(features)
-    scaled, names = standardize(features, inputs, series), scaled_names(inputs)
-    return map_series(scaled, series, names, fit_and_score, ["score", "cutoff"]).drop(*names)
+    return map_series(features, series, inputs, fit_and_score, ["score", "cutoff"])
 
 
 def flag_above(scored: DataFrame, cutoff: Column, score: str = "score") -> DataFrame:

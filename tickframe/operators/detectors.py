@@ -1,7 +1,6 @@
 """Detectors that score other rows than their own: stored, walk-forward and pooled."""
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +11,13 @@ from pyspark.sql.types import ArrayType, BinaryType
 from tickframe.operators.anomalies import (
     CONTAMINATION,
     DEFAULT_FOREST,
-    FLAT_DEVIATION,
+    Detector,
     classify,
     cutoff_quantile,
     flag_above,
     scaled_names,
     standardize,
+    train_detector,
 )
 from tickframe.operators.forest import Forest, ForestSettings, grow_forest
 from tickframe.operators.per_series import as_matrix, map_series, reduce_series
@@ -35,29 +35,6 @@ MODEL = record(
 )
 
 
-class _Detector(NamedTuple):
-    means: np.ndarray
-    deviations: np.ndarray
-    cutoff: float
-    forest: Forest
-
-    def score(self, points: np.ndarray) -> np.ndarray:
-        return self.forest.score(_scale(points, self.means, self.deviations))
-
-
-def _scale(points: np.ndarray, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
-    varies = np.isfinite(deviations) & (deviations >= FLAT_DEVIATION)
-    return np.divide(points - means, deviations, out=np.zeros(points.shape), where=varies)
-
-
-def _train(points: np.ndarray, quantile: float, settings: ForestSettings) -> _Detector:
-    # Measuring from the first row gives a constant feature a deviation of exactly 0.
-    means, deviations = points.mean(axis=0), (points - points[0]).std(axis=0)
-    scaled = _scale(points, means, deviations)
-    forest = grow_forest(scaled, settings)
-    return _Detector(means, deviations, float(np.quantile(forest.score(scaled), quantile)), forest)
-
-
 def fit_detectors(
     features: DataFrame,
     contamination: float = CONTAMINATION,
@@ -67,7 +44,7 @@ def fit_detectors(
     quantile = cutoff_quantile(contamination)
 
     def fit(points: np.ndarray) -> dict[str, object]:
-        detector = _train(points, quantile, forest)
+        detector, _ = train_detector(points, quantile, forest)
         stored = detector._asdict() | {"forest": detector.forest.to_bytes()}
         return {"training_rows": len(points), **stored}
 
@@ -85,7 +62,7 @@ def score_with_detectors(features: DataFrame, models: DataFrame) -> DataFrame:
         scores = cutoffs = np.empty(0)
         if rows.num_rows and model.num_rows:
             (stored,) = model.to_pylist()
-            detector = _Detector(
+            detector = Detector(
                 np.array(stored["means"]),
                 np.array(stored["deviations"]),
                 stored["cutoff"],
@@ -118,7 +95,7 @@ def walk_forward_anomalies(
         starts = np.flatnonzero(np.diff(years)) + 1
         result = np.full((len(values), 3), np.nan)
         for start, end in zip(starts, [*starts[1:], len(values)]):
-            detector = _train(points[:start], quantile, forest)
+            detector, _ = train_detector(points[:start], quantile, forest)
             result[start:end, :2] = start, detector.cutoff
             result[start:end, 2] = detector.score(points[start:end])
         return result
@@ -148,10 +125,9 @@ def pooled_anomalies(
     names = scaled_names(DETECTOR_FEATURES)
     pool = materialize(standardize(features), "pool")
     sample = _training_sample(pool, names, forest)
+    fitted = grow_forest(sample, forest)[0] if len(sample) else ()
     # The settings alone fix the size of the forest: about a megabyte by default.
-    model = features.sparkSession.sparkContext.broadcast(
-        tuple(grow_forest(sample, forest)) if len(sample) else None
-    )
+    model = features.sparkSession.sparkContext.broadcast(tuple(fitted))
 
     @F.arrow_udf(DOUBLE)
     def pooled_score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

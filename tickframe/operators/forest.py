@@ -36,23 +36,28 @@ class Forest(NamedTuple):
 
     def score(self, points: np.ndarray) -> np.ndarray:
         """Isolation scores in (0, 1]; above 0.5 is easier to isolate than a typical row."""
-        if self.sample_size == 1:
-            return np.full(len(points), 0.5)
-        mean_path = np.empty(len(points))
+        scores = np.empty(len(points))
         for start in range(0, len(points), SCORING_BLOCK):
             block = slice(start, start + SCORING_BLOCK)
-            mean_path[block] = self._paths(points[block]).mean(axis=1)
+            scores[block] = self.score_leaves(self._leaves(points[block]))
+        return scores
+
+    def score_leaves(self, leaves: np.ndarray) -> np.ndarray:
+        """The scores of rows from their place on the last level, one column per tree."""
+        if self.sample_size == 1:
+            return np.full(len(leaves), 0.5)
+        mean_path = _gather(self.path_length, leaves).mean(axis=1)
         return np.exp2(-mean_path / expected_path(self.sample_size))
 
-    def _paths(self, points: np.ndarray) -> np.ndarray:
+    def _leaves(self, points: np.ndarray) -> np.ndarray:
         depth = _depth_limit(self.sample_size)
         trees = len(self.path_length) >> depth
-        row_start = np.arange(0, points.size, points.shape[1])[:, np.newaxis]
-        node = np.tile(np.arange(trees, 2 * trees), (len(points), 1))
+        row_start = np.arange(0, points.size, points.shape[1]).repeat(trees)
+        node = np.tile(np.arange(trees, 2 * trees), len(points))
         for _ in range(depth):
-            value = _gather(points, row_start + _gather(self.feature, node))
+            value = _chosen_values(points, row_start, self.feature, node)
             _descend(node, value > _gather(self.threshold, node))
-        return _gather(self.path_length, node - len(self.path_length))
+        return node.reshape(-1, trees) - len(self.path_length)
 
     def to_bytes(self) -> bytes:
         """The forest as a zstd-compressed NumPy archive."""
@@ -77,8 +82,8 @@ def expected_path(rows: np.ndarray | int) -> np.ndarray:
     return np.where(many > 2, estimate, np.equal(rows, 2))
 
 
-def grow_forest(points: np.ndarray, settings: ForestSettings) -> Forest:
-    """Fit a forest to a matrix of finite values. The same matrix always gives the same forest."""
+def grow_forest(points: np.ndarray, settings: ForestSettings) -> tuple[Forest, np.ndarray]:
+    """Fit a forest to a matrix of finite values and score its rows, the same way every time."""
     # An unpickled array has a private copy of its dtype, which makes ufunc.at ten times slower.
     points = np.ascontiguousarray(points, dtype=np.float64).view(np.float64)
     random = np.random.default_rng(settings.seed)
@@ -113,7 +118,10 @@ def grow_forest(points: np.ndarray, settings: ForestSettings) -> Forest:
 
     leaf_rows = np.bincount(node, minlength=trees << depth)
     path_length = splits_above + _gather(expected_path(np.arange(size + 1)), leaf_rows)
-    return Forest(feature, threshold, path_length, size)
+    forest = Forest(feature, threshold, path_length, size)
+    if size < len(points):
+        return forest, forest.score(points)
+    return forest, forest.score_leaves(node.reshape(size, trees))
 
 
 def _depth_limit(sample_size: int) -> int:
@@ -125,6 +133,15 @@ def _gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return values.take(positions, mode="wrap")
 
 
+def _chosen_values(
+    points: np.ndarray, row_start: np.ndarray, feature: np.ndarray, node: np.ndarray
+) -> np.ndarray:
+    """Each row's value of the feature that its node splits."""
+    positions = _gather(feature, node)
+    positions += row_start
+    return _gather(points, positions)
+
+
 def _descend(node: np.ndarray, goes_right: np.ndarray) -> None:
     node += node
     node += goes_right
@@ -143,7 +160,7 @@ def _ranges(
     points: np.ndarray, row_start: np.ndarray, node: np.ndarray, chosen: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each row's value of its node's chosen feature, and each node's lowest and highest."""
-    value = _gather(points, row_start + _gather(chosen, node))
+    value = _chosen_values(points, row_start, chosen, node)
     low, high = np.full(len(chosen), np.inf), np.full(len(chosen), -np.inf)
     np.minimum.at(low, node, value)
     np.maximum.at(high, node, value)
