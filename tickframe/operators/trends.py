@@ -114,8 +114,8 @@ def analyze_trends(
     extra: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per series: its eleven trend values, rounded for display, and its coverage."""
-    judged = composite_signal(latest_snapshot(features, series, rows_per_year, extra))
-    return judged.select(
+    signalled = composite_signal(latest_snapshot(features, series, rows_per_year, extra))
+    return signalled.select(
         *series.keys,
         rounded("annual_slope_pct", 2).alias("annual_slope_pct"),
         rounded(finite_sql("r2"), 4).alias("r2"),

@@ -55,8 +55,8 @@ def signal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composite_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's buy, hold or sell signal with the day that it was given on."""
-    judged = trends.composite_signal(_snapshot(spark, data_dir))
-    return judged.selectExpr("ticker", "end_date AS date", "bullish_factors", "signal")
+    signalled = trends.composite_signal(_snapshot(spark, data_dir))
+    return signalled.selectExpr("ticker", "end_date AS date", "bullish_factors", "signal")
 
 
 def analyze_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def file_tickers(files: DataFrame) -> DataFrame:
 
 
 def _opened(files: DataFrame) -> DataFrame:
-    """Each file's ``header`` fields and, if it cannot be read at all, its ``fault``."""
+    """Each file's ``width``, the place of each column in it, and its ``fault`` if it has one."""
     first_line = r"regexp_extract(content, r'^\x{FEFF}?([^\n]*?)(?:\r?\n|\z)', 1)"
     complete = " AND ".join(f"array_contains(header, '{HEADERS[name]}')" for name in REQUIRED)
     fault = f"""
@@ -64,21 +64,23 @@ def _lines(files: DataFrame) -> DataFrame:
 
     A file that cannot be read keeps one row, without a line.
     """
+    # Splitting inside the generator keeps Spark from repeating it for every filter on a field.
+    split_lines = r"transform(split(content, r'\r?\n'), line -> split(line, ','))"
     numbered = _opened(files).selectExpr(
-        "*", r"posexplode_outer(if(fault IS NULL, split(content, r'\r?\n'), NULL)) AS (index, line)"
+        "*", f"posexplode_outer(if(fault IS NULL, {split_lines}, NULL)) AS (index, fields)"
     )
-    aligned = numbered.selectExpr("*", "split(line, ',') AS fields").selectExpr(
+    aligned = numbered.selectExpr(
         "file_name",
         "ticker",
         "fault",
         "index + 1 AS line_number",
-        "line",
-        "size(fields) = width AS fits",
+        "fields",
+        "width",
         *(f"get(fields, {name}) AS {name}" for name in HEADERS),
     )
     verdict = """
-        CASE WHEN line IS NULL OR line = '' OR line_number = 1 THEN NULL
-             WHEN NOT fits THEN 'wrong_field_count'
+        CASE WHEN fields IS NULL OR fields = array('') OR line_number = 1 THEN NULL
+             WHEN size(fields) <> width THEN 'wrong_field_count'
              WHEN date IS NULL THEN 'no_date'
              ELSE 'accepted'
         END"""
@@ -137,7 +139,9 @@ def rejected_lines(files: DataFrame) -> DataFrame:
     """The data lines that give no bar, with their file, line number (from 1) and reason."""
     lines = _lines(files.withColumn("ticker", _ticker_of_name()))
     refused = lines.where("verdict <> 'accepted'")
-    return refused.selectExpr("file_name", "line_number", "verdict AS reason", "line")
+    return refused.selectExpr(
+        "file_name", "line_number", "verdict AS reason", "array_join(fields, ',') AS line"
+    )
 
 
 def _name_of_ticker() -> Column:
