@@ -90,6 +90,14 @@ def test_the_detector_uses_the_features_that_are_there(spark):
     assert flagged.where("is_anomaly").count() == 10
 
 
+def test_a_processed_table_can_be_flagged_again_with_another_share(spark):
+    bars = frame(spark, bar_rows("A", random_walk(150, 1)))
+    processed = detect_anomalies(engineer_features(bars))
+    again = detect_anomalies(processed, contamination=0.2)
+    assert again.columns == processed.columns
+    assert again.where("anomaly_type <> 'normal'").count() == 20
+
+
 def test_scores_match_a_plain_forest_and_ignore_other_tickers(spark, odd_dir, odd_features):
     scored = series_of(anomalies.isolation_forest_score(spark, odd_dir))
     for ticker in ("LONG", "^IDX", "STILL", "SPIKE"):

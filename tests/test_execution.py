@@ -5,10 +5,15 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, frame, only, physical_plan
 from tickframe.operators.bars import select_tickers, split_by_period
+from tickframe.operators.smoothing import add_macd
 from tickframe.plans import anomalies, bars, indicators, inputs, reports, runs, trends
+from tickframe.schema import TICKER
+from tickframe.workspace import materialize
 
 # HotSpot only ever interprets a method of more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -76,6 +81,33 @@ def test_momentum_is_not_ranked_where_nothing_reads_it(spark, odd_dir):
     assert "rank(" not in physical_plan(reports.top_anomalies(spark, odd_dir))
 
 
+ADAPTIVE_JOINS = {
+    "turned into a broadcast": {"autoBroadcastJoinThreshold": "10m"},
+    "split for skew": {
+        "skewJoin.skewedPartitionFactor": "1",
+        "skewJoin.skewedPartitionThresholdInBytes": "1",
+        "advisoryPartitionSizeInBytes": "1",
+    },
+}
+
+
+@pytest.mark.parametrize("join", ADAPTIVE_JOINS)
+def test_a_series_stays_whole_after_a_join_is_replanned(spark, odd_dir, setting, join):
+    stored = materialize(inputs.bars(spark, odd_dir, "close").repartition(4), "bars")
+    expected = add_macd(stored).collect()
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in ADAPTIVE_JOINS[join].items():
+        setting(f"spark.sql.adaptive.{name}", value)
+    tickers = frame(spark, [{"ticker": name} for name in {row.ticker for row in expected}], TICKER)
+    assert set(add_macd(stored.join(tickers, "ticker", "left_semi")).collect()) == set(expected)
+
+
+def test_a_series_stays_in_order_after_a_finer_window(spark, odd_dir):
+    clean = inputs.bars(spark, odd_dir, "close").withColumn("weekday", F.weekday("date"))
+    counted = clean.withColumn("days", F.count("*").over(Window.partitionBy("ticker", "weekday")))
+    assert_same_rows(only(add_macd(counted), *add_macd(clean).columns), add_macd(clean))
+
+
 def test_tasks_that_fail_and_run_again_give_the_same_anomalies(spark, odd_dir):
     def fail_once(batches):
         yield from batches

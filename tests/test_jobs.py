@@ -1,6 +1,9 @@
 import csv
 import json
+import sys
+from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -22,7 +25,7 @@ from tickframe.jobs.ingest import NoMarketDataError
 from tickframe.operators.summary import flatten_summary, ticker_summary
 from tickframe.schema import DELIVERY, PROVIDER_REPLY
 from tickframe.sources import exports
-from tickframe.sources.cache import FolderCache
+from tickframe.sources.cache import FolderCache, TableCache
 from tickframe.sources.provider import RecordedProvider
 
 LENGTHS = {"007": 140, "^B": 90, "C=X": 55, "TWO\nLINES": 60, "SHORT": 20}
@@ -211,6 +214,15 @@ def test_the_command_line_runs_a_job_and_then_works_on_its_export(spark, tmp_pat
         assert "|C=X" in capsys.readouterr().out
 
 
+def test_the_command_line_fetches_with_a_named_provider(spark, tmp_path, capsys, monkeypatch):
+    history = pd.DataFrame(series_of(BARS)["C=X"])
+    monkeypatch.setitem(sys.modules, "vendor", SimpleNamespace(download=lambda *request: history))
+    options = ["--tickers", "new", "--provider", "vendor:download", "--cache-format", "table"]
+    cli.main(["live", str(tmp_path), *options])
+    assert "|NEW   |live" in capsys.readouterr().out
+    assert TableCache(spark, str(tmp_path)).read().count() == len(history)
+
+
 def test_the_command_line_explains_a_failure(spark, tmp_path):
     with pytest.raises(SystemExit, match="No raw files at"):
         cli.main(["files", str(tmp_path / "nowhere")])

@@ -144,5 +144,6 @@ def detect_anomalies(
     flagged rows. After ``engineer_features`` this needs no further shuffle.
     """
     scored = add_isolation_score(features, contamination, series, forest)
-    verdict = ["score - cutoff AS anomaly_score", "score > cutoff AS is_anomaly"]
-    return classify(scored.selectExpr(*columns_of(features), *verdict))
+    verdict = {"anomaly_score": "score - cutoff", "is_anomaly": "score > cutoff"}
+    kept = columns_of(features, without=[*verdict, "anomaly_type"])
+    return classify(scored.select(*kept, *named(verdict)))

@@ -68,6 +68,7 @@ def mark_complete(bars: DataFrame, series: Series = DAILY) -> DataFrame:
 
 def add_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """Add all eleven features to every bar, null where one has no value, and ``complete``."""
+    bars = bars.drop(*FEATURES)
     scored = add_momentum(mark_complete(add_macd(bars, series=series), series), series)
     return scored.select(*columns_of(bars), *FEATURES, "complete")
 

@@ -9,8 +9,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,26 +24,18 @@ def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack(arrays).astype(np.float64, copy=False)
 
 
-def _series_starts(rows: pa.Table, keys: Sequence[str]) -> list[int]:
-    """The positions at which a series begins in rows that are sorted by their keys."""
-    ends = [pc.run_end_encode(rows[key].combine_chunks()).run_ends.to_pylist() for key in keys]
-    return sorted({0}.union(*ends))[:-1]
-
-
-def _whole_series(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[pa.Table, list[int]]]:
-    """Recut sorted batches so that none ends within a series; gives each with its boundaries."""
+def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Recut numbered batches so that none ends within a series; gives each with its boundaries."""
     unfinished = []
     for batch in batches:
         rows = pa.Table.from_batches([*unfinished, batch])
-        starts = _series_starts(rows, keys)
+        starts = np.flatnonzero(rows["_row"].to_numpy() == 1).tolist()
         if len(starts) > 1:
-            yield rows.slice(0, starts[-1]), starts
+            yield rows.slice(0, starts[-1]).drop_columns("_row"), starts
         unfinished = rows.slice(starts[-1]).to_batches()
     if unfinished:
         rows = pa.Table.from_batches(unfinished)
-        yield rows, [0, rows.num_rows]
+        yield rows.drop_columns("_row"), [0, rows.num_rows]
 
 
 def map_series(
@@ -58,10 +50,10 @@ def map_series(
     A grouped map would pay for one Arrow stream per series. Here many short series share a batch,
     and rows that already arrive partitioned and sorted are neither shuffled nor sorted again.
     """
-    keys, inputs, outputs = list(series.keys), list(inputs), list(outputs)
+    inputs, outputs = list(inputs), list(outputs)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in _whole_series(batches, keys):
+        for rows, bounds in _whole_series(batches):
             values = as_matrix(rows.select(inputs).columns)
             results = np.empty((len(values), len(outputs)))
             for start, end in pairwise(bounds):
@@ -70,7 +62,11 @@ def map_series(
                 rows = rows.append_column(name, pa.array(column, from_pandas=True))
             yield from rows.to_batches()
 
-    ordered = frame.repartition(*keys).sortWithinPartitions(*keys, series.time)
+    # A window obliges Spark to keep each series together. A plain repartition is dropped after a
+    # join on the same key, whose partitions adaptive execution may then split. The order must still
+    # be asked for, because the optimizer may swap neighbouring windows.
+    numbered = frame.withColumn("_row", F.row_number().over(series.ordered))
+    ordered = numbered.sortWithinPartitions(*series.keys, series.time)
     return ordered.mapInArrow(apply, record(frame.schema, **dict.fromkeys(outputs, DOUBLE)))
 
 
