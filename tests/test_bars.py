@@ -10,10 +10,10 @@ from tickframe.schema import DELIVERY, TRADE
 
 
 def test_the_latest_delivery_wins_whole(spark):
-    (first,) = as_deliveries(bar_rows("A", [10.0], [5]))
+    (first,) = as_deliveries(bar_rows("A", [10.0], [-(2**63)]))
     correction = {**first, "bar_id": 7, "open": math.nan, "close": None, "low": -1.0}
     clean = bars.normalize_bars(frame(spark, [correction, first, correction], DELIVERY))
-    expected = {"open": None, "close": None, "low": -1.0, "volume": 5}
+    expected = {"open": None, "close": None, "low": -1.0, "volume": -(2**63)}
     assert only(clean, *expected) == [expected]
 
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.functions.columns import named
 from tickframe.functions.dates import DEFAULT_PERIOD, PERIOD_MONTHS, period_months, trading_date
 from tickframe.functions.numbers import finite_sql
 from tickframe.functions.symbols import clean_symbol
@@ -26,9 +27,8 @@ def winning_values(revision: str) -> list[Column]:
     Rows with one revision must be equal. Picking each column separately then still takes the
     winner whole, and lets Spark hash-aggregate and read only the columns that are used.
     """
-    return [
-        F.expr(f"max_by({finite_sql(name)}, {revision}) AS {name}") for name in BAR_VALUES.names
-    ]
+    values = {name: finite_sql(name) for name in BAR_VALUES.names} | {"volume": "volume"}
+    return named({name: f"max_by({value}, {revision})" for name, value in values.items()})
 
 
 def latest_per_day(rows: DataFrame, revision: str) -> DataFrame:
