@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tests.support import assert_same_rows, bar_rows, column, frame, random_walk, series_of
 from tickframe.operators.features import add_features, engineer_features
 from tickframe.operators.indicators import add_indicators, price_return, volatility
-from tickframe.operators.ranks import add_percentile_ranks, add_ranks_to_date
+from tickframe.operators.ranks import add_latest_ranks, add_percentile_ranks, add_ranks_to_date
 from tickframe.operators.rolling import Trailing, with_trailing
 from tickframe.operators.smoothing import add_ema
 
@@ -74,6 +74,8 @@ def test_equal_values_share_their_mean_rank(spark):
     to_date = add_ranks_to_date(bars, {"rank": "close"})
     assert column(whole, "rank") == [None, 0.625, 0.25, 0.625, 1.0]
     assert column(to_date, "rank") == [None, 1.0, 0.5, 2.5 / 3, 1.0]
+    latest = add_latest_ranks(bars, {"rank": "close"}, among="close < 3")
+    assert column(latest, "rank") == [None, None, None, 0.625, None]
 
 
 def test_features_depend_on_neither_batch_borders_nor_other_tickers(spark, setting):

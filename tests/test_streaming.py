@@ -91,7 +91,7 @@ def test_a_refresh_equals_a_batch_run_after_every_restart(spark, landing, store,
 
 
 def test_a_batch_that_died_between_its_two_tables_is_repeated(spark, landing, store):
-    def crash(features):
+    def crash(stored_bars):
         raise RuntimeError("power cut")
 
     land(landing, FIRST)

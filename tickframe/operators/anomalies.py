@@ -12,7 +12,7 @@ from tickframe.functions.columns import columns_of, named
 from tickframe.operators.forest import Forest, ForestSettings, grow_forest
 from tickframe.operators.per_series import map_series
 from tickframe.schema import DETECTOR_FEATURES
-from tickframe.series import DAILY, Series
+from tickframe.series import DAILY, WHOLE_SERIES, Series
 
 # The share of rows that a detector flags.
 CONTAMINATION = 0.05
@@ -32,6 +32,7 @@ def detector_inputs(features: DataFrame) -> list[str]:
 
 
 def scaled_names(columns: Sequence[str]) -> list[str]:
+    """The names that ``standardize`` gives the scaled columns."""
     return [f"z_{name}" for name in columns]
 
 
@@ -46,7 +47,7 @@ def standardize(
     features: DataFrame, columns: Sequence[str] = DETECTOR_FEATURES, series: Series = DAILY
 ) -> DataFrame:
     """Add ``z_<column>``, with mean 0 and population deviation 1 per series, or 0 if constant."""
-    whole = series.over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    whole = series.over(WHOLE_SERIES)
     measured = features.selectExpr(
         "*",
         *(f"avg({name}) {whole} AS _mean_{name}" for name in columns),

@@ -1,12 +1,14 @@
 """The feature table: eleven indicators per bar, without warm-up and incomplete rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import columns_of
 from tickframe.functions.numbers import rounded
 from tickframe.operators import indicators
-from tickframe.operators.ranks import add_percentile_ranks, add_ranks_to_date
+from tickframe.operators.ranks import Ranking, add_latest_ranks, add_percentile_ranks
 from tickframe.operators.smoothing import add_macd
 from tickframe.schema import FEATURES, OHLCV
 from tickframe.series import DAILY, Series
@@ -39,17 +41,17 @@ def add_momentum(
     frame: DataFrame,
     series: Series = DAILY,
     weights: tuple[float, float, float] = MOMENTUM_WEIGHTS,
-    look_ahead: bool = True,
+    ranking: Ranking = add_percentile_ranks,
 ) -> DataFrame:
     """Add ``momentum``, between 0 and 1, from the ranks of ``ret_5d``, ``ret_20d`` and ``vol_10d``.
 
     By default the ranks span the whole series, so a new bar changes earlier scores. Back-tests
-    must turn ``look_ahead`` off, which ranks each row only against its past.
+    must use ``add_ranks_to_date``, which ranks each row only against its past.
     """
     # Equal volatilities reached by different sums must tie, so rounding noise is cut off first.
     levelled = frame.withColumn("_volatility", rounded("vol_10d", 12))
     ranks = {"_short_rank": "ret_5d", "_long_rank": "ret_20d", "_risk_rank": "_volatility"}
-    ranked = (add_percentile_ranks if look_ahead else add_ranks_to_date)(levelled, ranks, series)
+    ranked = ranking(levelled, ranks, series)
     short, long, calm = weights
     score = F.expr(f"{short}D * _short_rank + {long}D * _long_rank + {calm}D * (1 - _risk_rank)")
     return ranked.withColumn("momentum", score).drop("_volatility", *ranks)
@@ -66,10 +68,13 @@ def mark_complete(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return windowed.withColumn("complete", F.expr(f"complete AND {has_values}"))
 
 
-def add_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+def add_features(
+    bars: DataFrame, series: Series = DAILY, ranking: Ranking = add_percentile_ranks
+) -> DataFrame:
     """Add all eleven features to every bar, null where one has no value, and ``complete``."""
     bars = bars.drop(*FEATURES)
-    scored = add_momentum(mark_complete(add_macd(bars, series=series), series), series)
+    marked = mark_complete(add_macd(bars, series=series), series)
+    scored = add_momentum(marked, series, ranking=ranking)
     return scored.select(*columns_of(bars), *FEATURES, "complete")
 
 
@@ -83,6 +88,12 @@ def engineer_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return drop_warmup(add_features(bars, series))
 
 
+def trend_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+    """A cheaper feature table for trends and signals, which need momentum on the last row only."""
+    prices = bars.select(*series.keys, series.time, *OHLCV)
+    return drop_warmup(add_features(prices, series, partial(add_latest_ranks, among="complete")))
+
+
 def warmup_audit(bars: DataFrame) -> DataFrame:
     """Per ticker: how many bars are lost to warm-up, lost to missing values, and kept."""
     marked = mark_complete(bars).selectExpr("ticker", "if(complete, date, NULL) AS kept")

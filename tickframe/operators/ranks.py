@@ -5,14 +5,16 @@ Equal values share the mean of their places, and a null has no rank. Neither ``p
 ``cume_dist`` gives that.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from tickframe.operators.per_series import map_series
-from tickframe.series import DAILY, Series
+from tickframe.series import DAILY, WHOLE_SERIES, Series
+
+type Ranking = Callable[[DataFrame, Mapping[str, str], Series], DataFrame]
 
 
 def add_percentile_ranks(
@@ -22,13 +24,33 @@ def add_percentile_ranks(
 
     def rank(value: str) -> str:
         by_value = f"PARTITION BY {', '.join(series.keys)} ORDER BY {value} NULLS LAST"
-        everything = f"{by_value} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        everything = f"{by_value} {WHOLE_SERIES}"
         place = f"(rank() OVER ({by_value}) + count({value}) OVER ({by_value})) / 2"
         return f"if({value} IS NULL, NULL, try_divide({place}, count({value}) OVER ({everything})))"
 
     return frame.selectExpr("*", *(f"{rank(value)} AS {name}" for name, value in ranks.items()))
 
 
+def add_latest_ranks(
+    frame: DataFrame, ranks: Mapping[str, str], series: Series = DAILY, among: str = "true"
+) -> DataFrame:
+    """Like ``add_percentile_ranks``, but null except on a series' last row that meets ``among``.
+
+    One value is ranked by counting, so no column has to be sorted.
+    """
+    whole, time = series.over(WHOLE_SERIES), series.time
+
+    def rank(value: str) -> str:
+        below, up_to = (f"count_if({value} {test} _latest.{value}) {whole}" for test in ("<", "<="))
+        share = f"try_divide(({below} + 1 + {up_to}) / 2, count({value}) {whole})"
+        return f"if({time} = _latest.{time} AND {value} IS NOT NULL, {share}, NULL)"
+
+    candidate = f"if({among}, struct({time}, {', '.join(ranks.values())}), NULL)"
+    marked = frame.selectExpr("*", f"last({candidate}) IGNORE NULLS {whole} AS _latest")
+    ranked = marked.selectExpr("*", *(f"{rank(value)} AS {name}" for name, value in ranks.items()))
+    return ranked.drop("_latest")
+
+
 def add_ranks_to_date(
     frame: DataFrame, ranks: Mapping[str, str], series: Series = DAILY
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import trends
 from tickframe.operators.features import add_momentum, drop_warmup, mark_complete
 from tickframe.operators.indicators import add_indicators, moving_average
+from tickframe.operators.ranks import add_ranks_to_date
 from tickframe.operators.smoothing import add_macd
 from tickframe.schema import BAR_VALUES
 from tickframe.series import DAILY, Series
@@ -47,7 +48,7 @@ def signal_history(bars: DataFrame) -> DataFrame:
     averaged = add_indicators(fitted, {"sma50": moving_average(trends.AVERAGE_ROWS)}, apart)
     passed_on = [name for name in bars.columns if name not in BAR_VALUES.names]
     measures = averaged.select(*passed_on, *SIGNAL_MEASURES, "complete")
-    return trends.composite_signal(drop_warmup(add_momentum(measures, look_ahead=False)))
+    return trends.composite_signal(drop_warmup(add_momentum(measures, ranking=add_ranks_to_date)))
 
 
 def signal_regime_crosstab(history: DataFrame) -> DataFrame:

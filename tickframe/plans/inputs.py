@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.anomalies import detect_anomalies
 from tickframe.operators.bars import normalize_bars, ticker_universe
-from tickframe.operators.features import drop_warmup, engineer_features, mark_complete
+from tickframe.operators.features import (
+    drop_warmup,
+    engineer_features,
+    mark_complete,
+    trend_features,
+)
 from tickframe.operators.resample import trade_bars
 from tickframe.operators.trades import clean_trades
+from tickframe.operators.trends import analyze_trends
 from tickframe.schema import DETECTOR_FEATURES, OHLCV
 from tickframe.series import INTRADAY
 from tickframe.sources.provider import RecordedProvider
@@ -44,6 +50,11 @@ def processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_anomalies(engineer_features(bars(spark, data_dir)))
 
 
+def trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker's rounded trend values and its coverage."""
+    return analyze_trends(trend_features(bars(spark, data_dir)))
+
+
 def trades(spark: SparkSession, data_dir: str, *without: str) -> DataFrame:
     """The clean trades, less the named columns."""
     return clean_trades(read_table(spark, data_dir, "trades").drop(*without))

@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.functions import labels
 from tickframe.operators import dashboard, market, reports, summary
-from tickframe.operators.trends import analyze_trends
 from tickframe.plans import inputs
 from tickframe.workspace import materialize
 
 
-def _trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyze_trends(inputs.features(spark, data_dir))
-
-
 def nested_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's trend, anomaly statistics and coverage as one nested record."""
     return summary.ticker_summary(inputs.flagged(spark, data_dir, "close", "ret_20d", "momentum"))
@@ -35,7 +30,7 @@ def anomaly_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_regime_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's current regime and signal, steepest trend first."""
-    return reports.signal_regime_distribution(_trends(spark, data_dir))
+    return reports.signal_regime_distribution(inputs.trends(spark, data_dir))
 
 
 def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +45,7 @@ def momentum_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def support_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each ticker's price sits in its 52-week range."""
-    return reports.support_resistance(_trends(spark, data_dir))
+    return reports.support_resistance(inputs.trends(spark, data_dir))
 
 
 def macd_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +96,13 @@ def run_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's price, trend direction, RSI zone and signal."""
-    return dashboard.portfolio_overview(_trends(spark, data_dir))
+    return dashboard.portfolio_overview(inputs.trends(spark, data_dir))
 
 
 def rsi_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ticker is overbought, oversold or neither on its last day."""
-    return _trends(spark, data_dir).select("ticker", "rsi", labels.rsi_zone().alias("rsi_zone"))
+    zone = labels.rsi_zone().alias("rsi_zone")
+    return inputs.trends(spark, data_dir).select("ticker", "rsi", zone)
 
 
 def chart_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import signals, trends
 from tickframe.operators.bars import split_by_period
-from tickframe.operators.features import engineer_features
+from tickframe.operators.features import trend_features
 from tickframe.operators.resample import resample_daily_bars
 from tickframe.plans import inputs
 from tickframe.schema import OHLCV, TREND
@@ -12,7 +12,7 @@ from tickframe.series import PER_PERIOD
 
 
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.latest_snapshot(inputs.features(spark, data_dir))
+    return trends.latest_snapshot(trend_features(inputs.bars(spark, data_dir)))
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +61,12 @@ def composite_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's trend, regime, support, resistance and signal."""
-    return trends.analyze_trends(inputs.features(spark, data_dir)).select("ticker", *TREND.names)
+    return inputs.trends(spark, data_dir).select("ticker", *TREND.names)
 
 
 def period_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's trend and signal in every look-back period, each analysed on its own."""
-    features = engineer_features(split_by_period(inputs.bars(spark, data_dir, *OHLCV)), PER_PERIOD)
+    features = trend_features(split_by_period(inputs.bars(spark, data_dir, *OHLCV)), PER_PERIOD)
     analysed = trends.analyze_trends(features, PER_PERIOD)
     return analysed.select("ticker", "period", "row_count", *TREND.names)
 
@@ -74,7 +74,7 @@ def period_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's trend and signal on weekly bars, for a slower view."""
     weeks = resample_daily_bars(inputs.bars(spark, data_dir).repartition("ticker"), ["1wk"])
-    features = engineer_features(weeks.selectExpr("ticker", "bar_start AS date", *OHLCV))
+    features = trend_features(weeks.selectExpr("ticker", "bar_start AS date", *OHLCV))
     analysed = trends.analyze_trends(features, rows_per_year=trends.WEEKS_PER_YEAR)
     return analysed.selectExpr("ticker", "row_count", "end_date AS last_week", *TREND.names)
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tickframe.operators.anomalies import detect_anomalies
 from tickframe.operators.bars import dated
-from tickframe.operators.features import engineer_features
+from tickframe.operators.features import engineer_features, trend_features
 from tickframe.operators.reports import crossover_alerts
 from tickframe.operators.trends import analyze_trends
 from tickframe.schema import BAR, DATE, DOUBLE, PROCESSED, TICKER, TREND, record
@@ -35,7 +35,7 @@ class BarUpsert(StreamJob):
 
 
 class TickerRefresh(StreamJob):
-    """Keeps any per-ticker result of the feature table equal to a batch run over all bars so far.
+    """Keeps what ``derive`` makes of each ticker's bars equal to a batch run over all so far.
 
     Ranks, scaling and forests span a ticker's whole history, so one bar can change any of its
     rows. Each batch therefore recomputes the tickers that it touches, and only those. Bars and
@@ -59,7 +59,7 @@ class TickerRefresh(StreamJob):
         partitions = upsert_bars(self.history, batch)
         touched = dated(batch).select("ticker").distinct()
         bars = self.history.read(partitions).join(touched, "ticker", "left_semi")
-        self.results.replace(touched, self.derive(engineer_features(bars.select(*BAR.names))))
+        self.results.replace(touched, self.derive(bars.select(*BAR.names)))
 
     def result(self) -> DataFrame:
         return self.results.read()
@@ -67,14 +67,26 @@ class TickerRefresh(StreamJob):
 
 def trend_refresh(spark: SparkSession, folder: str) -> TickerRefresh:
     """The job that keeps every ticker's trend and signal current."""
-    return TickerRefresh(spark, folder, analyze_trends, record(TICKER, TREND))
+
+    def trends(bars: DataFrame) -> DataFrame:
+        return analyze_trends(trend_features(bars))
+
+    return TickerRefresh(spark, folder, trends, record(TICKER, TREND))
 
 
 def anomaly_refresh(spark: SparkSession, folder: str) -> TickerRefresh:
     """The job that keeps the processed table current, refitting the touched tickers' forests."""
-    return TickerRefresh(spark, folder, detect_anomalies, PROCESSED)
+
+    def processed(bars: DataFrame) -> DataFrame:
+        return detect_anomalies(engineer_features(bars))
+
+    return TickerRefresh(spark, folder, processed, PROCESSED)
 
 
 def crossover_refresh(spark: SparkSession, folder: str) -> TickerRefresh:
     """The job that raises MACD buy alerts and withdraws those that a correction undoes."""
-    return TickerRefresh(spark, folder, crossover_alerts, ALERT)
+
+    def alerts(bars: DataFrame) -> DataFrame:
+        return crossover_alerts(engineer_features(bars))
+
+    return TickerRefresh(spark, folder, alerts, ALERT)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.operators.features import engineer_features
+from tickframe.operators.features import trend_features
 from tickframe.operators.trends import analyze_trends
-from tickframe.schema import COVERAGE, OHLCV, TICKER, TREND, record
+from tickframe.schema import COVERAGE, TICKER, TREND, record
 from tickframe.sources.raw_csv import file_tickers, parse_raw_files
 from tickframe.sources.store import StoredTable, hash_buckets
 from tickframe.streaming.job import StreamJob
@@ -19,8 +19,8 @@ class RawFileSignals(StreamJob):
         self.signals = StoredTable(spark, f"{folder}/signals", schema, buckets)
 
     def apply(self, batch: DataFrame) -> None:
-        bars = parse_raw_files(batch).select("ticker", "date", *OHLCV)
-        self.signals.replace(file_tickers(batch), analyze_trends(engineer_features(bars)))
+        trends = analyze_trends(trend_features(parse_raw_files(batch)))
+        self.signals.replace(file_tickers(batch), trends)
 
     def result(self) -> DataFrame:
         return self.signals.read()

@@ -20,6 +20,7 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
