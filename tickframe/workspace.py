@@ -4,13 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.session import is_local
+from tickframe.session import is_local, shuffle_width
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system names it."""
@@ -56,13 +59,42 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return a scan of that table.
 
-    Unlike a cache, the table outlives any executor, needs no release once a lazy result has been
-    read, and tells the optimizer its true size before a join strategy is chosen.
+    Unlike a cache, the table outlives any executor and tells the optimizer its true size before a
+    join strategy is chosen. It stays until it is released or the application ends.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, purpose)
+    frame.write.parquet(f"{folder}/rows", compression="zstd")
+    table = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _scratch_tables[table] = folder
+    return table
+
+
+def materialize_bucketed(frame: DataFrame, purpose: str, key: str) -> DataFrame:
+    """Like ``materialize``, but later joins and groupings by ``key`` do not shuffle the table.
+
+    Every task writes one sorted file for each bucket that it has rows of, so ``frame`` should
+    either be partitioned by ``key`` or hold few keys per partition.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(spark, purpose)
+    name = f"scratch_{uuid.uuid4().hex}"
+    writer = frame.write.bucketBy(shuffle_width(spark), key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=f"{folder}/rows", compression="zstd")
+    table = spark.table(name)
+    # The resolved scan remembers the buckets, and dropping an external table keeps its files.
+    spark.sql(f"DROP TABLE {name}")
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Any other frame is left alone."""
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            file_system, location = hadoop_path(table.sparkSession, folder)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
 
 
 @contextmanager
