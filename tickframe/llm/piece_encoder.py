@@ -1,18 +1,20 @@
-"""Calling the tokenizers library once per distinct word instead of once per occurrence."""
+"""Giving the tokenizers library each distinct word once instead of at every occurrence."""
 
 import json
+import os
 import string
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tickframe.llm.arrays import bytes_and_offsets, cut_bytes, offsets_of
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 
-_PIECES_PER_CALL = 2_048
+_PIECES_PER_CALL = 128
 # The last UTF-8 byte of every white-space character.
 _BLANK_ENDINGS = bytes([*range(0x09, 0x0E), 0x20, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 
@@ -21,68 +23,103 @@ class PieceEncoder:
     """Encodes texts exactly as the library does, without special tokens but with an end id.
 
     Texts are cut only where a plain byte-level tokenizer is certain to cut them as well, and the
-    pieces' ids are remembered. With any other kind of tokenizer a text is one piece.
+    pieces' ids are remembered. Any other kind of tokenizer is given the texts whole.
     """
 
-    def __init__(self, definition: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer_file: str, end_id: int):
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts = _certain_cuts(self._tokenizer)
+        self._cuts = _certain_cuts(self._tokenizer) if _is_plain(self._tokenizer) else None
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
+        self._pieces = self._piece_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the non-null ``texts``."""
-        data, offsets = bytes_and_offsets(texts)
+        if self._cuts is None:
+            ids, offsets = self._call_library(texts)
+        else:
+            ids, offsets = self._encode_in_pieces(*bytes_and_offsets(texts))
+        ended = np.insert(ids, offsets[1:], self._end_id)
+        return pa.ListArray.from_arrays((offsets + np.arange(len(offsets))).astype(np.int32), ended)
+
+    def _encode_in_pieces(self, data: np.ndarray, offsets: np.ndarray):
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[1:-1] = self._cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_edge[1:-1] = self._cuts[data[:-1], data[1:]]
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         pieces = cut_bytes(data, edges).dictionary_encode()
-        packed = pa.array(self._look_up(pieces.dictionary.to_pylist()), pa.large_binary())
-        id_bytes, piece_offsets = bytes_and_offsets(packed.take(pieces.indices))
-        text_offsets = piece_offsets[np.searchsorted(edges, offsets)] // 4
-        ids = np.insert(id_bytes.view(np.int32), text_offsets[1:], self._end_id)
-        return pa.ListArray.from_arrays(
-            (text_offsets + np.arange(len(offsets))).astype(np.int32), ids
-        )
-
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            some = missing[start : start + _PIECES_PER_CALL]
-            for at, ids in zip(some, self._call_library([pieces[at] for at in some])):
-                found[at] = ids
-                if len(ids) <= 64:
-                    self._known[pieces[at]] = ids
-        return found
-
-    def _call_library(self, pieces: list[bytes]) -> list[bytes]:
-        texts = list(map(bytes.decode, pieces))
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        lists = [piece.ids for piece in encoded]
-        ids = np.fromiter(chain.from_iterable(lists), np.int32)
-        return cut_bytes(ids.view(np.uint8), 4 * offsets_of(list(map(len, lists)))).to_pylist()
+        slots = self._learn(pieces.dictionary)[pieces.indices]
+        packed, piece_offsets = bytes_and_offsets(self._piece_ids.take(slots))
+        return packed.view(np.int32), piece_offsets[np.searchsorted(edges, offsets)] // 4
+
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Where each of the distinct ``pieces`` is remembered, once the new ones are encoded."""
+        if len(self._pieces) > REMEMBERED_PIECES or self._pieces.nbytes > 32 * REMEMBERED_PIECES:
+            # The pieces met first include the frequent ones.
+            half = len(self._pieces) // 2
+            self._pieces, self._piece_ids = self._pieces[:half], self._piece_ids[:half]
+        places = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        slots = np.full(len(pieces), -1)
+        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = pieces.filter(slots < 0)
+        slots[slots < 0] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._piece_ids = pa.concat_arrays([self._piece_ids, self._packed_ids(new)])
+        return slots
+
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """Pieces with a certain cut between them share a call; token lengths part them again."""
+        data, offsets = bytes_and_offsets(pieces)
+        apart = np.ones(len(offsets), bool)
+        apart[1:-1] = ~self._cuts[data[offsets[1:-1] - 1], data[offsets[1:-1]]]
+        apart[::_PIECES_PER_CALL] = True
+        ids, _ = self._call_library(cut_bytes(data, offsets[apart]).view(pa.string()))
+        first_tokens = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return cut_bytes(ids.view(np.uint8), 4 * first_tokens)
+
+    def _call_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encode = self._tokenizer.encode_batch_fast
+        lists = [encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(list(map(len, lists)))
+
+
+def _is_plain(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer splits by the usual byte-level pattern and spells out every byte."""
+    model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    splitter = json.loads(tokenizer.to_str())["pre_tokenizer"] or {}
+    usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    return (
+        tokenizer.normalizer is None
+        and usual.items() <= splitter.items()
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, pre_tokenizers.ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+    )
 
 
 def _certain_cuts(tokenizer: Tokenizer) -> np.ndarray:
     """For every two bytes, whether the text on one side of them cannot affect the other's ids."""
     cuts = np.zeros((256, 256), bool)
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    added = tokenizer.get_added_tokens_decoder().values()
-    greedy = any(token.lstrip or token.rstrip or token.single_word for token in added)
-    if tokenizer.normalizer or greedy or not plain.items() <= splitter.items():
-        return cuts
     cuts[:, list(string.whitespace.encode())] = True
     cuts[list(_BLANK_ENDINGS)] = False
     alphanumeric = (string.ascii_letters + string.digits).encode()
     cuts[np.ix_(list(alphanumeric), list(string.punctuation.encode()))] = True
-    for token in added:
+    for token in tokenizer.get_added_tokens_decoder().values():
         spelling = list(token.content.encode())
         cuts[spelling[:-1], spelling[1:]] = False
     return cuts
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a plain tokenizer stands for."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
+    return lengths

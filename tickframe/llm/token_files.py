@@ -9,7 +9,6 @@ import json
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
-from pathlib import Path
 from typing import Literal
 
 import numpy as np
@@ -52,12 +51,12 @@ def write_token_files(
     """
     if encoding not in _ENCODINGS:
         raise ValueError(f"encoding must be one of {sorted(_ENCODINGS)}, not {encoding!r}")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = PieceEncoder(tokenizer_file, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = PieceEncoder(definition, end_id), 0
+        written = 0
         for batch in batches:
-            for start, stop in even_runs(bytes_and_offsets(batch["text"])[1], SLICE_BYTES):
+            for start, stop in even_runs(bytes_and_offsets(batch["text"])[1], 2 * SLICE_BYTES):
                 token_ids = encoder.encode(batch["text"][start:stop])
                 offsets = written + list_offsets(token_ids)
                 written = offsets[-1]
