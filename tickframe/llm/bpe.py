@@ -85,7 +85,7 @@ def _encode(encoder: Encoder, text: str) -> np.ndarray:
 
 
 def _decode(decoder: Decoder, ids: np.ndarray) -> str:
-    return "".join(decoder.feed(piece.tolist(), last) for piece, last in _pieces(ids))
+    return "".join(decoder.feed(*piece) for piece in _pieces(ids))
 
 
 def _pieces[T: (str, np.ndarray)](whole: T) -> Iterator[tuple[T, bool]]:

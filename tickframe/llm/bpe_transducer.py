@@ -7,6 +7,10 @@ from array import array
 from collections.abc import Sequence
 from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+
+from tickframe.llm.arrays import bytes_and_offsets
 from tickframe.llm.bpe_vocabulary import BpeVocabulary, byte_letters
 
 REMEMBERED_WORDS = 400_000
@@ -82,21 +86,24 @@ class Decoder:
     def __init__(self, vocabulary: BpeVocabulary, readable: bool = False):
         self._spelled = not (readable or vocabulary.decodes_bytes)
         byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
-        self._bytes = {}
+        # One entry more than there are ids: the empty last one stands for all unknown ids.
+        table = [b""] * (max(vocabulary.tokens) + 2)
         for number, token in vocabulary.tokens.items():
             if self._spelled:
-                self._bytes[number] = b" " + token.encode()
+                table[number] = b" " + token.encode()
             elif set(token) <= byte_of.keys():
                 stem = token.removesuffix(vocabulary.word_end) if readable else token
-                self._bytes[number] = bytes(map(byte_of.get, stem)) + b" " * (stem != token)
+                table[number] = bytes(map(byte_of.get, stem)) + b" " * (stem != token)
             else:
-                self._bytes[number] = token.encode()
+                table[number] = token.encode()
+        self._bytes = pa.array(table, pa.large_binary())
         self._characters = codecs.getincrementaldecoder("utf-8")("replace")
         self._begun = False
 
-    def feed(self, ids: Sequence[int], last: bool = False) -> str:
+    def feed(self, ids: Sequence[int] | np.ndarray, last: bool = False) -> str:
         """The characters that ``ids`` complete. After the ``last`` piece a new text begins."""
-        data = b"".join(filter(None, map(self._bytes.get, ids)))
+        entries = np.minimum(np.asarray(ids, np.int64).view(np.uint64), len(self._bytes) - 1)
+        data = bytes_and_offsets(self._bytes.take(entries))[0].tobytes()
         skip = self._spelled and not self._begun
         self._begun = not last and (self._begun or bool(data))
         return self._characters.decode(data[skip:], last)
