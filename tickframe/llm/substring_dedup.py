@@ -12,7 +12,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import ahocorasick
@@ -38,7 +38,7 @@ from tickframe.operators.skew import join_spreading_hot_keys
 from tickframe.workspace import materialize, release
 
 STRETCHES_PER_ANCHOR = 1_000
-WORDS_PER_AUTOMATON = 200_000
+WORDS_PER_AUTOMATON = 64_000
 
 _PHRASE_BYTES_AT_ONCE = 8 << 20
 _ROWS_PER_BATCH = 10_000
@@ -210,21 +210,37 @@ def _occurrences(words: _Words, phrases: _Words) -> Iterator[tuple[int, int]]:
     """
     vocabulary = phrases.array.dictionary_encode()
     unknown = len(vocabulary.dictionary)
+    phrase_words = vocabulary.indices.to_numpy()
+    text_words = pc.index_in(words.array, vocabulary.dictionary).fill_null(unknown).to_numpy()
     base = math.isqrt(unknown) + 1
-
-    def spell(numbers: pa.Array) -> str:
-        high, low = np.divmod(numbers.to_numpy(), base)
-        letters = np.column_stack((1 + high, 1 + base + low))
-        return letters.astype("<u4").tobytes().decode("utf-32-le")
-
-    patterns, edges = spell(vocabulary.indices), phrases.text_offsets.tolist()
-    stream = spell(pc.index_in(words.array, vocabulary.dictionary).fill_null(unknown))
-    starts = words.text_offsets.tolist()
+    patterns, stream = _spell(phrase_words, base), _spell(text_words, base)
     for first, stop in even_runs(phrases.text_offsets, WORDS_PER_AUTOMATON):
+        edges = phrases.text_offsets[first : stop + 1]
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for phrase in range(first, stop):
-            automaton.add_word(patterns[2 * edges[phrase] : 2 * edges[phrase + 1]])
+        for start, end in pairwise(edges.tolist()):
+            automaton.add_word(patterns[2 * start : 2 * end])
         automaton.make_automaton()
-        for start, end in zip(starts, starts[1:]):
+        in_alphabet = np.zeros(unknown + 1, bool)
+        in_alphabet[phrase_words[edges[0] : edges[-1]]] = True
+        readable = in_alphabet.take(text_words)
+        for start, end in _long_runs(readable, words.text_offsets, np.diff(edges).min()):
             for last_letter, letters in automaton.iter(stream[2 * start : 2 * end]):
                 yield start + last_letter // 2, letters // 2
+
+
+def _spell(numbers: np.ndarray, base: int) -> str:
+    high, low = np.divmod(numbers, base)
+    return np.column_stack((1 + high, 1 + base + low)).astype("<u4").tobytes().decode("utf-32-le")
+
+
+def _long_runs(readable: np.ndarray, text_offsets: np.ndarray, shortest: int) -> list[list[int]]:
+    """The runs of words in which an automaton can get from its root to the end of a phrase.
+
+    A new text or a word outside its alphabet sends it back to the root, so it can skip the rest.
+    """
+    continues = np.zeros(len(readable) + 1, bool)
+    continues[1:-1] = readable[:-1] & readable[1:]
+    continues[text_offsets] = False
+    starts = np.flatnonzero(readable & ~continues[:-1])
+    ends = np.flatnonzero(readable & ~continues[1:]) + 1
+    return np.column_stack((starts, ends))[ends - starts >= shortest].tolist()
