@@ -24,7 +24,7 @@ from tickframe.llm.arrays import (
     range_sums,
     text_slices,
 )
-from tickframe.llm.columns import set_aside, take_back, valid_text
+from tickframe.llm.columns import valid_text
 from tickframe.workspace import materialize, release
 
 UNDETERMINED = "und"
@@ -68,7 +68,7 @@ class LanguageModel:
         score = 1 / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1)
         best = np.where(counts > 0, means.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, score * (counts > 0)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, score * means.any(axis=1)], ["lang_pred", "score"])
 
     def _score_words(self, words: pa.Array) -> np.ndarray:
         """Per word a 1 if it has a letter, then its log frequency above unseen in each language."""
@@ -150,17 +150,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per input row: ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1, from the whole text.
 
     A null text or one without a letter is ``und`` with score 0, as is every text if the model has
-    learned no language. Ties, such as texts in an unknown script, go to the first language by code
-    point. Null and repeated ids pass through, other columns are ignored, and an empty table gives
-    no rows.
+    learned no language. Ties go to the first language by code point, with score 0 if the model
+    knows not even a letter of the text. Null and repeated ids pass through, other columns are
+    ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _prediction(model).alias("best")).select("doc_id", "best.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.0) -> DataFrame:
-    """The rows, with all their columns, whose language is determined with over ``min_score``."""
-    rows = set_aside(docs, "text").where(_prediction(model)["score"] > max(min_score, 0.0))
-    return take_back(rows, docs, "text")
+    """The rows, with all their columns, that ``identify_languages`` scores above ``min_score``.
+
+    A model that has learned no language can only reject the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(valid_text().rlike(r"\p{L}"))
+    return docs.where(_prediction(model)["score"] > max(min_score, 0.0))
 
 
 def _prediction(model: LanguageModel) -> Column:
