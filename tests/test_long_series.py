@@ -60,7 +60,7 @@ def groups():
 
 
 @pytest.mark.parametrize(("keys", "fraction"), [(["name"], 0.5), ([], 0.95)])
-def test_quantiles_of_oversized_groups_are_exact(spark, groups, keys, fraction):
+def test_quantiles_are_exact_however_the_values_lie(spark, groups, keys, fraction):
     rows = [{"name": name, "x": x} for name, values in groups.items() for x in [*values, None]]
     values = frame(spark, rows, "name string, x double")
     wanted = groups if keys else {None: np.concatenate(list(groups.values()))}
@@ -68,7 +68,7 @@ def test_quantiles_of_oversized_groups_are_exact(spark, groups, keys, fraction):
         dict.fromkeys(keys, name) | {"quantile": np.quantile(members, fraction)}
         for name, members in wanted.items()
     ]
-    narrowed = exact_quantile(values, "x", fraction, keys, max_group_rows=10)
+    narrowed = exact_quantile(values, "x", fraction, keys)
     assert_same_rows(narrowed, expected, tolerance=1e-12)
 
 

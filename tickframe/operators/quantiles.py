@@ -6,36 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.skew import join_spreading_hot_keys
-from tickframe.workspace import materialize
+from tickframe.workspace import materialize, release
 
-# Spark's exact percentile holds a group's values in memory; this many are safe.
-MAX_GROUP_ROWS = 1_000_000
 HISTOGRAM_CELLS = 16_384
 
 
 def exact_quantile(
-    frame: DataFrame,
-    column: str,
-    fraction: float,
-    keys: Sequence[str] = (),
-    max_group_rows: int = MAX_GROUP_ROWS,
+    frame: DataFrame, column: str, fraction: float, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Per group, the linearly interpolated ``quantile`` of a column of finite values.
 
-    ``frame`` should be stored, as it is read more than once. Groups of a checked size use the
-    built-in aggregate. Beyond it, histograms narrow down the two values next to the quantile, so
-    that no task ever holds more than one histogram of a group.
+    Histograms narrow down the two values next to the quantile. Groups of every size take this one
+    way, on which no task holds more of a group than one histogram.
     """
     values = frame.select(*keys, F.col(column).alias("value")).where("value IS NOT NULL")
-    (largest,) = values.groupBy(*keys).count().agg(F.max("count")).first()
-    if (largest or 0) <= max_group_rows:
-        return values.groupBy(*keys).agg(F.percentile("value", fraction).alias("quantile"))
-
     group = F.struct(F.lit(0).alias("_all"), *keys).alias("group")
     weighted = materialize(values.groupBy(group, "value").count(), "quantile-values")
     targets = materialize(_neighbouring_places(weighted, fraction), "quantile-targets")
     while not targets.where("low < high").isEmpty():
-        targets = materialize(_narrowed(weighted, targets), "quantile-targets")
+        wider, targets = targets, materialize(_narrowed(weighted, targets), "quantile-targets")
+        release(wider)
+    release(weighted)
     quantile = F.expr("min(low) + min(weight) * (max(low) - min(low)) AS quantile")
     found = targets.groupBy("group").agg(quantile)
     return found.select(*(f"group.{name}" for name in keys), "quantile")
@@ -63,7 +54,9 @@ def _narrowed(weighted: DataFrame, targets: DataFrame) -> DataFrame:
     """Shrink each search to the histogram cell that holds its place."""
     search = ["group", "distinct_values", "weight", "side"]
     paired = join_spreading_hot_keys(weighted, targets, ["group"], "distinct_values", "value")
-    cell = F.expr(f"floor(try_divide(value - low, high - low) * {HISTOGRAM_CELLS}) AS cell")
+    # The highest value always gets a cell of its own, so even a range that overflows shrinks.
+    share = "if(value = high, 1, nanvl(try_divide(value - low, high - low), 0.5))"
+    cell = F.expr(f"floor({share} * {HISTOGRAM_CELLS}) AS cell")
     cells = (
         paired.where("value BETWEEN low AND high")
         .groupBy(*search, "place", cell)
