@@ -39,6 +39,7 @@ def _daily_bars() -> list[dict]:
         *bar_rows("THIN", random_walk(130, 7), _changed([2**40] * 130, {60: None, 100: 0})),
         *bar_rows("OLD", random_walk(90, 8), last="2023-02-28"),
         *bar_rows("ONE", [5.0]),
+        *bar_rows("VAST", [5.0, 1e160, 6.0], [2**63 - 1, 5, None]),
     ]
     for length in (49, 50, 68, 69, 98, 99):
         bars += bar_rows(f"N{length}", random_walk(length, length))
@@ -78,6 +79,7 @@ def _trades() -> list[dict]:
         trades.append({**trades[len(trades) % 50], "price": price})
     trades.append({**trades[0], "traded_at": None})
     trades += [{**trades[0], "ticker": "FLAT", "price": 0.1}] * 60
+    trades += [{**trades[0], "ticker": "VAST", "shares": 2**62}] * 2
     # This wall-clock time does not exist in the tests' session time zone.
     trades.append({**trades[0], "ticker": "ONE", "traded_at": datetime.datetime(2025, 3, 9, 2, 31)})
     trades = [{**trade, "trade_id": trade_id} for trade_id, trade in enumerate(trades)]
@@ -175,6 +177,8 @@ def _run_requests() -> list[dict]:
         {"event_tickers": ["UNKNOWN"]},
         {"destination": None, "event_period": "soon"},
         {"destination": ""},
+        {"destination": "..", "event_tickers": ["a/b", 'q"t', "one"], "event_period": "6mo"},
+        {"destination": "..", "event_tickers": ["a/b", "long"], "event_period": "3mo"},
         {"destination": "../else/where", "event_tickers": ["long"], "event_period": "2y"},
     ]
     requests = [

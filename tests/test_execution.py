@@ -9,7 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, only, physical_plan
+from tickframe.operators.anomalies import detect_anomalies
 from tickframe.operators.bars import select_tickers, split_by_period
+from tickframe.operators.features import series_features
 from tickframe.operators.smoothing import add_macd
 from tickframe.plans import anomalies, bars, indicators, inputs, reports, runs, trends
 from tickframe.schema import TICKER
@@ -22,12 +24,12 @@ MOST_SHUFFLES = {
     bars.normalize_bars: 1,
     indicators.rsi: 2,
     indicators.momentum: 2,
-    indicators.engineer_features: 3,
-    anomalies.detect_anomalies: 3,
+    indicators.engineer_features: 2,
+    anomalies.detect_anomalies: 2,
     trends.analyze_trends: 3,
     trends.signal_history: 3,
-    reports.top_anomalies: 3,
-    reports.ticker_summary: 4,
+    reports.top_anomalies: 2,
+    reports.ticker_summary: 3,
 }
 
 
@@ -77,6 +79,13 @@ def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, odd_dir, s
         assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
 
 
+def test_one_pass_through_python_gives_the_same_bits_as_separate_steps(spark, odd_dir):
+    fused = anomalies.detect_anomalies(spark, odd_dir)
+    assert physical_plan(fused).count("MapInArrow") == 1
+    stepwise = detect_anomalies(series_features(inputs.bars(spark, odd_dir)))
+    assert_same_rows(fused, stepwise, tolerance=0)
+
+
 def test_momentum_is_not_ranked_where_nothing_reads_it(spark, odd_dir):
     assert "rank(" not in physical_plan(reports.top_anomalies(spark, odd_dir))
 

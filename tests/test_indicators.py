@@ -1,3 +1,4 @@
+import math
 import statistics
 
 import pytest
@@ -5,11 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, bar_rows, column, frame, random_walk, series_of
+from tickframe.operators.anomalies import process_bars
 from tickframe.operators.features import add_features, engineer_features
 from tickframe.operators.indicators import add_indicators, price_return, volatility
 from tickframe.operators.ranks import add_latest_ranks, add_percentile_ranks, add_ranks_to_date
 from tickframe.operators.rolling import Trailing, with_trailing
 from tickframe.operators.smoothing import add_ema
+from tickframe.schema import FEATURES
 
 prices = st.one_of(st.none(), *[st.integers(-500, 10**6).map(lambda cents: cents / 100)] * 30)
 
@@ -54,6 +57,25 @@ def test_returns_are_null_after_a_zero_or_missing_close_and_on_overflow(spark):
     assert changes == [None, -1.0, None, None, None, None]
 
 
+def test_an_absurd_close_leaves_no_feature_null_and_is_flagged(spark):
+    closes = random_walk(200, 1)
+    bars = [
+        bar
+        for ticker, spike in (("SQUARABLE", 1e160), ("BEYOND", 1e300))
+        for bar in bar_rows(ticker, [*closes[:100], spike, *closes[101:]])
+    ]
+    processed = series_of(process_bars(frame(spark, bars)))
+    assert {ticker: len(rows) for ticker, rows in processed.items()} == {
+        "SQUARABLE": 151,
+        "BEYOND": 101,
+    }
+    for rows in processed.values():
+        assert all(math.isfinite(row[name]) for row in rows for name in FEATURES)
+    spiked = processed["SQUARABLE"][100 - 49]
+    assert spiked["bb_width"] == pytest.approx(2 * math.sqrt(20))
+    assert spiked["anomaly_type"] == "price_spike"
+
+
 def test_ema_by_hand(spark):
     averaged = add_ema(frame(spark, bar_rows("A", [1.0, 2.0, 3.0])), spans=[3])
     assert column(averaged, "ema_3") == [1.0, 1.5, 2.25]

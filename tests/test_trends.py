@@ -64,6 +64,20 @@ def test_signal_history_equals_a_run_on_each_day_that_has_a_feature_row(spark):
     )
 
 
+def test_a_close_that_equals_its_mean_is_not_above_it_in_any_signal(spark):
+    cycles = {
+        str(base): [(base + (-2, -1, 1, 2, 0)[day % 5]) / 100 for day in range(120)]
+        for base in range(12_451, 13_051, 3)
+    }
+    bars = frame(spark, [bar for name, closes in cycles.items() for bar in bar_rows(name, closes)])
+    snapshot = trends.latest_snapshot(engineer_features(bars))
+    assert trends.signal_factors(snapshot).where("factor = 'above_sma50' AND passed").isEmpty()
+    compared = ("ticker", "regime", "bullish_factors", "signal")
+    last_days = signal_history(bars).where("date = '2025-10-31'").select(*compared)
+    assert len(by_ticker(last_days)) == 200
+    assert_same_rows(last_days, trends.composite_signal(snapshot).select(*compared))
+
+
 def plain_robust_trend(closes: np.ndarray) -> dict:
     kept, fits = np.arange(len(closes)), 0
     while True:

@@ -20,6 +20,9 @@ UNEXPLAINED = "multivariate"
 ANOMALY_TYPES = (*ANOMALY_TESTS, UNEXPLAINED)
 NORMAL = "normal"
 
+# A close within this share of its mean equals it: the rest is rounding noise of the summation.
+TIE = 1e-13
+
 # The six tests behind a signal, and how many must pass for a buy or may pass for a sell.
 BULLISH_TESTS = {
     "rsi_below_70": f"rsi < {RSI_OVERBOUGHT}",
@@ -27,11 +30,20 @@ BULLISH_TESTS = {
     "momentum_high": "momentum > 0.55",
     "trend_positive": "annual_slope_pct > 0",
     "bull_regime": f"ret_20d > {REGIME_BAND}",
-    "above_sma50": "close > sma50",
+    "above_sma50": f"close - sma50 > {TIE} * abs(close)",
 }
 BUY_FROM = 4
 SELL_UP_TO = 2
 
+# The same tests as a dashboard redoes them on a summary's rounded values. A summary lacks the mean
+# close, so a margin over the support stands in, and the count may differ from the signal's own.
+SHOWN_TESTS = (
+    *(BULLISH_TESTS[name] for name in ("rsi_below_70", "macd_positive", "trend_positive")),
+    "momentum_score > 0.55",
+    "regime = 'BULL'",
+    "current_price > support * 1.05D",
+)
+
 
 def regime(band: float = REGIME_BAND) -> Column:
     """``BULL``, ``BEAR`` or ``SIDEWAYS`` from the ``ret_20d`` column."""

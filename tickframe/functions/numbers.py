@@ -8,6 +8,12 @@ DECIMAL_PATTERN = r"^ *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
 SMALL_INTEGER_PATTERN = r"^\d{1,18}\z"
 ZERO_PATTERN = r"^[ +0.-]*+([eE]|\z)"
 
+# Values are shrunk before they are squared, so that those below the limit cannot overflow. Scaling
+# by a power of two changes no digit of the result.
+SHRINK = f"{2.0**-256!r}D"
+ENLARGE = f"{2.0**256!r}D"
+LARGEST_SQUARED = "1e228D"
+
 
 def finite_sql(value: str) -> str:
     """SQL for ``value`` with NaN and the infinities as null."""

@@ -1,6 +1,6 @@
 """Finding and explaining unusual bars: scale, score, flag and classify."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import labels
-from tickframe.functions.columns import columns_of, named
+from tickframe.functions.columns import columns_of, named, quoted
+from tickframe.functions.numbers import ENLARGE, SHRINK
+from tickframe.operators.features import add_native_features
 from tickframe.operators.forest import Forest, ForestSettings, grow_forest
 from tickframe.operators.per_series import map_series
-from tickframe.schema import DETECTOR_FEATURES
+from tickframe.operators.smoothing import macd_lines
+from tickframe.schema import DETECTOR_FEATURES, FEATURES
 from tickframe.series import DAILY, WHOLE_SERIES, Series
 
 # The share of rows that a detector flags.
@@ -22,6 +25,8 @@ FLAT_DEVIATION = 1e-12
 
 DEFAULT_FOREST = ForestSettings()
 
+_VERDICT = {"anomaly_score": "score - cutoff", "is_anomaly": "score > cutoff"}
+
 
 def detector_inputs(features: DataFrame) -> list[str]:
     """Those of the seven detector features that the table has."""
@@ -51,7 +56,7 @@ def standardize(
     measured = features.selectExpr(
         "*",
         *(f"avg({name}) {whole} AS _mean_{name}" for name in columns),
-        *(f"stddev_pop({name}) {whole} AS _std_{name}" for name in columns),
+        *(f"stddev_pop({name} * {SHRINK}) {whole} * {ENLARGE} AS _std_{name}" for name in columns),
     )
     scaled = {
         scaled_name: f"""
@@ -86,7 +91,11 @@ def train_detector(
 ) -> tuple[Detector, np.ndarray]:
     """The detector of one series' feature matrix, and the scores of those rows."""
     # Measuring from the first row gives a constant feature a deviation of exactly 0.
-    means, deviations = points.mean(axis=0), (points - points[0]).std(axis=0)
+    moves = points - points[0]
+    # Scaling by a power of two is exact and keeps the squares from overflowing.
+    _, exponents = np.frexp(np.abs(moves).max(axis=0))
+    means = points.mean(axis=0)
+    deviations = np.ldexp(np.ldexp(moves, -exponents).std(axis=0), exponents)
     forest, scores = grow_forest(_scale(points, means, deviations), settings)
     return Detector(means, deviations, float(np.quantile(scores, quantile)), forest), scores
 
@@ -142,9 +151,46 @@ def detect_anomalies(
     """Add ``anomaly_score``, ``is_anomaly`` and ``anomaly_type`` to a feature table.
 
     ``anomaly_score`` is the isolation score less the series' cutoff, so it is positive exactly on
-    flagged rows. After ``engineer_features`` this needs no further shuffle.
+    flagged rows. To start from bars, ``process_bars`` is cheaper.
     """
     scored = add_isolation_score(features, contamination, series, forest)
-    verdict = {"anomaly_score": "score - cutoff", "is_anomaly": "score > cutoff"}
-    kept = columns_of(features, without=[*verdict, "anomaly_type"])
-    return classify(scored.select(*kept, *named(verdict)))
+    return _with_verdict(scored, columns_of(features, without=[*_VERDICT, "anomaly_type"]))
+
+
+def process_bars(
+    bars: DataFrame,
+    contamination: float = CONTAMINATION,
+    series: Series = DAILY,
+    forest: ForestSettings = DEFAULT_FOREST,
+    only: Sequence[str] | None = None,
+) -> DataFrame:
+    """The processed table: ``detect_anomalies(engineer_features(bars))`` with one shuffle.
+
+    The windows and ranks run first, and MACD and the forest share one last pass through Python.
+    Spark cannot prune columns through that pass, so ``only`` may name those that are wanted
+    besides the keys, the time and the detector's features.
+    """
+    quantile, macd_place = cutoff_quantile(contamination), DETECTOR_FEATURES.index("macd_diff")
+
+    def score_complete_rows(values: np.ndarray) -> np.ndarray:
+        complete, points = values[:, 0] == 1, values[:, 1:].copy()
+        results = np.full((len(values), 3), np.nan)
+        results[:, 0] = points[:, macd_place] = macd_lines(points[:, macd_place])[:, -1]
+        if complete.any():
+            detector, results[complete, 1] = train_detector(points[complete], quantile, forest)
+            results[:, 2] = detector.cutoff
+        return results
+
+    if only is None:
+        kept = [*bars.drop(*FEATURES, *_VERDICT, "anomaly_type").columns, *FEATURES]
+    else:
+        kept = [*series.keys, series.time, *DETECTOR_FEATURES, *only]
+    inputs = ["complete", *("close" if name == "macd_diff" else name for name in DETECTOR_FEATURES)]
+    carried = [quoted(name) for name in dict.fromkeys([*kept, *inputs]) if name != "macd_diff"]
+    marked = add_native_features(bars, series).select(carried)
+    scored = map_series(marked, series, inputs, score_complete_rows, ["macd_diff", "score", "cutoff"])
+    return _with_verdict(scored.where("complete"), map(quoted, kept))
+
+
+def _with_verdict(scored: DataFrame, kept: Iterable[str]) -> DataFrame:
+    return classify(scored.select(*kept, *named(_VERDICT)))

@@ -68,13 +68,23 @@ def mark_complete(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return windowed.withColumn("complete", F.expr(f"complete AND {has_values}"))
 
 
+def add_native_features(
+    bars: DataFrame, series: Series = DAILY, ranking: Ranking = add_percentile_ranks
+) -> DataFrame:
+    """Add ``complete`` and the ten features that need no Python: all but MACD."""
+    return add_momentum(mark_complete(bars, series), series, ranking=ranking)
+
+
 def add_features(
     bars: DataFrame, series: Series = DAILY, ranking: Ranking = add_percentile_ranks
 ) -> DataFrame:
-    """Add all eleven features to every bar, null where one has no value, and ``complete``."""
+    """Add all eleven features to every bar, null where one has no value, and ``complete``.
+
+    Spark forgets a partitioning at a pass through Python, so MACD comes first, while the rows are
+    narrow. Further steps per series then need no shuffle, and unread features are not computed.
+    """
     bars = bars.drop(*FEATURES)
-    marked = mark_complete(add_macd(bars, series=series), series)
-    scored = add_momentum(marked, series, ranking=ranking)
+    scored = add_native_features(add_macd(bars, series=series), series, ranking)
     return scored.select(*columns_of(bars), *FEATURES, "complete")
 
 
@@ -84,7 +94,14 @@ def drop_warmup(marked: DataFrame) -> DataFrame:
 
 
 def engineer_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
-    """The feature table of clean bars. Any other columns pass through."""
+    """The feature table of clean bars, with one shuffle. Any other columns pass through."""
+    bars = bars.drop(*FEATURES)
+    scored = add_macd(add_native_features(bars, series), series=series)
+    return drop_warmup(scored).select(*columns_of(bars), *FEATURES)
+
+
+def series_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+    """The same table, cheaper for steps that read few features or go on series by series."""
     return drop_warmup(add_features(bars, series))
 
 

@@ -46,9 +46,8 @@ def _relative_to_mean(amount: str, window: Trailing) -> Indicator:
 
 def price_return(rows: int = 1) -> Indicator:
     """The change of the close over ``rows`` bars, as a fraction; null from a zero close."""
-    earlier = _earlier_close(rows)
-    condition = f"close IS NOT NULL AND {earlier} <> 0"
-    return Indicator(f"try_divide(close, {earlier}) - 1", lags=(rows,), condition=condition)
+    ratio = f"try_divide(close, {_earlier_close(rows)})"
+    return Indicator(f"{ratio} - 1", lags=(rows,), condition=f"abs({ratio}) < double('inf')")
 
 
 def volatility(rows: int = 10) -> Indicator:

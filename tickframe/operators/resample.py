@@ -11,6 +11,19 @@ from tickframe.functions.dates import CALENDAR_INTERVALS, bucket_start, interval
 
 def trade_bars(trades: DataFrame, interval: str) -> DataFrame:
     """Price and volume bars of one interval from clean trades."""
+    return _with_whole_volume(_exact_trade_bars(trades, interval))
+
+
+def _exact_sum(column: str) -> Column:
+    return F.sum(F.col(column).cast("decimal(38, 0)"))
+
+
+def _with_whole_volume(bars: DataFrame) -> DataFrame:
+    """Volumes are summed exactly, and only a total that does not fit 64 bits becomes null."""
+    return bars.withColumn("volume", F.col("volume").try_cast("bigint"))
+
+
+def _exact_trade_bars(trades: DataFrame, interval: str) -> DataFrame:
     start = bucket_start("traded_at", interval_minutes(interval))
     sequence = F.struct("traded_at", "trade_id")
     return trades.groupBy("ticker", start.alias("bar_start")).agg(
@@ -18,7 +31,7 @@ def trade_bars(trades: DataFrame, interval: str) -> DataFrame:
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.max_by("price", sequence).alias("close"),
-        F.expr("coalesce(sum(shares), 0) AS volume"),
+        F.coalesce(_exact_sum("shares"), F.lit(0)).alias("volume"),
         F.count("*").alias("trade_count"),
     )
 
@@ -30,7 +43,7 @@ def _merged_bar(time: str) -> list[Column]:
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.expr(f"max_by(close, {time}) FILTER (WHERE close IS NOT NULL) AS close"),
-        F.sum("volume").alias("volume"),
+        _exact_sum("volume").alias("volume"),
     ]
 
 
@@ -47,12 +60,13 @@ def resample_trades(trades: DataFrame, intervals: Sequence[str] = ("5m", "1h", "
     those bars are repeated per interval.
     """
     minutes = {interval: interval_minutes(interval) for interval in intervals}
-    finest = trade_bars(trades, f"{math.gcd(*minutes.values())}m")
+    finest = _exact_trade_bars(trades, f"{math.gcd(*minutes.values())}m")
     parts = _per_interval(finest.withColumnRenamed("bar_start", "_start"), minutes)
     start = bucket_start("_start", "_size").alias("bar_start")
-    return parts.groupBy("ticker", "bar_interval", start).agg(
+    merged = parts.groupBy("ticker", "bar_interval", start).agg(
         *_merged_bar("_start"), F.sum("trade_count").alias("trade_count")
     )
+    return _with_whole_volume(merged)
 
 
 def resample_daily_bars(bars: DataFrame, intervals: Sequence[str] = ("1wk", "1mo")) -> DataFrame:
@@ -60,6 +74,7 @@ def resample_daily_bars(bars: DataFrame, intervals: Sequence[str] = ("1wk", "1mo
     if unknown := sorted(set(intervals) - set(CALENDAR_INTERVALS)):
         raise ValueError(f"Unknown intervals {unknown}; choose from {list(CALENDAR_INTERVALS)}")
     parts = _per_interval(bars, {name: CALENDAR_INTERVALS[name] for name in intervals})
-    return parts.groupBy("ticker", "bar_interval", F.expr("trunc(date, _size) AS bar_start")).agg(
+    merged = parts.groupBy("ticker", "bar_interval", F.expr("trunc(date, _size) AS bar_start")).agg(
         *_merged_bar("date"), F.count("*").alias("day_count")
     )
+    return _with_whole_volume(merged)

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tickframe.functions.columns import columns_of
+from tickframe.functions.numbers import ENLARGE, LARGEST_SQUARED, SHRINK
 from tickframe.series import DAILY, Series
 
 BLOCK_ROWS = 10
@@ -72,8 +73,17 @@ def _or_nan(value: str) -> str:
     return f"coalesce(double({value}), {NAN})"
 
 
+def _shrunk(column: str) -> str:
+    return f"_{column}_shrunk"
+
+
+def _shrinking(column: str) -> str:
+    value = f"if(abs(double({column})) < {LARGEST_SQUARED}, {column} * {SHRINK}, NULL)"
+    return f"{_or_nan(value)} AS {_shrunk(column)}"
+
+
 def _aggregated(block: _Block, series: Series) -> list[str]:
-    value, frame = _or_nan(block.column), series.over(f"ROWS {block.rows - 1} PRECEDING")
+    value, frame = _shrunk(block.column), series.over(f"ROWS {block.rows - 1} PRECEDING")
     is_partial = f"row_number() {series.over()} < {block.rows}"
     statistics = {
         "sum": _or_nan(f"if({is_partial}, NULL, sum({value}) {frame})"),
@@ -103,8 +113,8 @@ def _merged(window: Trailing) -> list[str]:
     )
     spread = f"abs({squares} - pow({offset}, 2) * {1 / window.rows}D)"
     return [
-        f"nanvl({window.column} + ({offset}) / {window.rows}, NULL) AS {window.mean}",
-        f"nanvl(sqrt(try_divide({spread}, {window.rows - 1})), NULL) AS {window.std}",
+        f"nanvl({window.column} + ({offset}) / {window.rows} * {ENLARGE}, NULL) AS {window.mean}",
+        f"nanvl(sqrt(try_divide({spread}, {window.rows - 1})) * {ENLARGE}, NULL) AS {window.std}",
         f"NOT isnan({' + '.join(block.name('sum') for block in offsets)}) AS {window.full}",
     ]
 
@@ -115,6 +125,7 @@ def with_trailing(
     """Add the ``full``, ``mean`` and ``std`` column of every window; null unless it is full.
 
     Any number of windows takes the same two passes, and statistics that nothing reads are pruned.
+    A value of ``LARGEST_SQUARED`` or more counts as missing, so a full window never overflows.
     """
     windows = list(dict.fromkeys(windows))
     blocks = list(dict.fromkeys(block for window in windows for block in window.blocks))
@@ -122,5 +133,6 @@ def with_trailing(
     aggregated = [sql for block in current for sql in _aggregated(block, series)]
     lagged = [sql for block in blocks if block.age for sql in _lagged(block, series)]
     merged = [sql for window in windows for sql in _merged(window)]
-    with_blocks = frame.selectExpr("*", *aggregated).selectExpr("*", *lagged)
+    shrunk = frame.selectExpr("*", *dict.fromkeys(_shrinking(block.column) for block in blocks))
+    with_blocks = shrunk.selectExpr("*", *aggregated).selectExpr("*", *lagged)
     return with_blocks.selectExpr(*columns_of(frame), *merged)

@@ -41,15 +41,20 @@ def add_ema(
     return map_series(bars, series, [column], averages, [f"ema_{span}" for span in spans])
 
 
+def macd_lines(closes: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9) -> np.ndarray:
+    """The columns of ``add_macd`` for the closes of one series."""
+    line = _smooth(closes, fast) - _smooth(closes, slow)
+    smoothed = _smooth(line, signal)
+    return np.column_stack([line, smoothed, line - smoothed])
+
+
 def add_macd(
     bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, series: Series = DAILY
 ) -> DataFrame:
     """Add ``macd_line``, its average ``macd_signal`` and their difference ``macd_diff``."""
 
     def lines(closes: np.ndarray) -> np.ndarray:
-        line = _smooth(closes[:, 0], fast) - _smooth(closes[:, 0], slow)
-        smoothed = _smooth(line, signal)
-        return np.column_stack([line, smoothed, line - smoothed])
+        return macd_lines(closes[:, 0], fast, slow, signal)
 
     return map_series(bars, series, ["close"], lines, ["macd_line", "macd_signal", "macd_diff"])
 

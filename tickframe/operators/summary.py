@@ -11,6 +11,9 @@ from tickframe.series import DAILY, Series
 
 RECENT_ANOMALIES = 5
 
+# What a summary reads besides the detector's features and its verdict.
+SUMMARY_INPUTS = ("close", "ret_20d", "momentum")
+
 COVERAGE_OF_SUMMARY = (
     "rows AS row_count",
     "date_range.start AS start_date",
@@ -90,7 +93,7 @@ def summary_trends(summary: DataFrame) -> DataFrame:
     return summary.selectExpr("ticker", "trend.*", *COVERAGE_OF_SUMMARY)
 
 
-def flatten_summary(summary: DataFrame) -> DataFrame:
+def flatten_summary(summary: DataFrame, *passed_on: str) -> DataFrame:
     """Nested summaries as one flat row per ticker, with a column for each anomaly type."""
     return summary.selectExpr(
         "ticker",
@@ -101,6 +104,7 @@ def flatten_summary(summary: DataFrame) -> DataFrame:
         *(f"coalesce(anomalies.by_type['{name}'], 0) AS {name}_days" for name in ANOMALY_TYPES),
         "array_join(cast(anomalies.recent_anomaly_dates AS array<string>), ',') "
         "AS recent_anomaly_dates",
+        *passed_on,
     )
 
 

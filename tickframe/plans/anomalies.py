@@ -73,9 +73,8 @@ def pooled_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual trading hours, starting from single trades."""
-    features = inputs.hourly_features(spark, data_dir)
-    hours = features.select("ticker", "bar_start", *DETECTOR_FEATURES)
-    return anomalies.detect_anomalies(hours, series=INTRADAY).select(
+    hours = inputs.hourly_bars(spark, data_dir)
+    return anomalies.process_bars(hours, series=INTRADAY, only=()).select(
         "ticker", "bar_start", *EXPLAINING, "anomaly_score", "is_anomaly", "anomaly_type"
     )
 

@@ -44,13 +44,17 @@ DELIVERED_AND_TRADED_BARS = f"""
     SELECT ticker, bar_start::DATE, {OHLCV}, NULL, NULL, NULL, 'trades', trade_count
     FROM ({TRADE_BARS}) WHERE bar_interval = '1d'"""
 
+CALENDAR_INTERVALS = "(VALUES ('1wk', 'week'), ('1mo', 'month')) AS intervals(bar_interval, unit)"
+
+MERGED_VALUES = """
+    first(open ORDER BY date) FILTER (open IS NOT NULL) AS open,
+    max(high) AS high,
+    min(low) AS low,
+    last(close ORDER BY date) FILTER (close IS NOT NULL) AS close,
+    try_cast(sum(volume) AS BIGINT) AS volume"""
+
 CALENDAR_BARS = f"""{BAR_STEPS}
-    SELECT ticker, bar_interval, date_trunc(unit, date)::DATE AS bar_start,
-        first(open ORDER BY date) FILTER (open IS NOT NULL) AS open,
-        max(high) AS high,
-        min(low) AS low,
-        last(close ORDER BY date) FILTER (close IS NOT NULL) AS close,
-        sum(volume)::BIGINT AS volume,
+    SELECT ticker, bar_interval, date_trunc(unit, date)::DATE AS bar_start, {MERGED_VALUES},
         count(*) AS day_count
-    FROM bars, (VALUES ('1wk', 'week'), ('1mo', 'month')) AS intervals(bar_interval, unit)
+    FROM bars, {CALENDAR_INTERVALS}
     GROUP BY ALL"""

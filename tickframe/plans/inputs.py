@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.operators.anomalies import detect_anomalies
+from tickframe.operators.anomalies import process_bars
 from tickframe.operators.bars import normalize_bars, ticker_universe
 from tickframe.operators.features import (
     drop_warmup,
     engineer_features,
     mark_complete,
+    series_features,
     trend_features,
 )
 from tickframe.operators.resample import trade_bars
@@ -27,7 +28,7 @@ def bars(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table without the corporate actions, which no analysis reads."""
-    return engineer_features(bars(spark, data_dir, *OHLCV))
+    return series_features(bars(spark, data_dir, *OHLCV))
 
 
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,19 +36,19 @@ def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_warmup(mark_complete(bars(spark, data_dir)))
 
 
-def detector_features(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    """The columns of the feature table that the detector needs, and those named."""
-    return features(spark, data_dir).select("ticker", "date", *DETECTOR_FEATURES, *also)
+def detector_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the feature table that the detector needs."""
+    return features(spark, data_dir).select("ticker", "date", *DETECTOR_FEATURES)
 
 
 def flagged(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     """The anomaly columns with the detector's features and those named."""
-    return detect_anomalies(detector_features(spark, data_dir, *also))
+    return process_bars(bars(spark, data_dir), only=also)
 
 
 def processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table with all its columns."""
-    return detect_anomalies(engineer_features(bars(spark, data_dir)))
+    return process_bars(bars(spark, data_dir))
 
 
 def trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +61,14 @@ def trades(spark: SparkSession, data_dir: str, *without: str) -> DataFrame:
     return clean_trades(read_table(spark, data_dir, "trades").drop(*without))
 
 
+def hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bars made from the trades."""
+    return trade_bars(trades(spark, data_dir), "1h").drop("trade_count")
+
+
 def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of hourly bars made from the trades."""
-    hours = trade_bars(trades(spark, data_dir), "1h").drop("trade_count")
-    return engineer_features(hours, INTRADAY)
+    """The feature table of the hourly bars."""
+    return engineer_features(hourly_bars(spark, data_dir), INTRADAY)
 
 
 def watched(spark: SparkSession, data_dir: str) -> DataFrame:

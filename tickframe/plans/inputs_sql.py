@@ -25,7 +25,8 @@ PERIODS = (
 REGIME = "CASE WHEN ret_20d > 0.05 THEN 'BULL' WHEN ret_20d < -0.05 THEN 'BEAR' ELSE 'SIDEWAYS' END"
 BULLISH_FACTORS = """(
     (rsi < 70)::INT + (macd_diff > 0)::INT + (momentum > 0.55)::INT + (ret_20d > 0.05)::INT
-    + coalesce(annual_slope_pct > 0, false)::INT + coalesce(close > sma50, false)::INT)::BIGINT"""
+    + coalesce(annual_slope_pct > 0, false)::INT
+    + coalesce(close - sma50 > 1e-13 * abs(close), false)::INT)::BIGINT"""
 SIGNAL = (
     "CASE WHEN bullish_factors >= 4 THEN 'BUY' WHEN bullish_factors = 3 THEN 'HOLD' ELSE 'SELL' END"
 )
@@ -179,7 +180,7 @@ TRADE_STEPS = """
             max(price) AS high,
             min(price) AS low,
             last(price ORDER BY traded_at, trade_id) AS close,
-            coalesce(sum(shares), 0)::BIGINT AS volume,
+            try_cast(coalesce(sum(shares), 0) AS BIGINT) AS volume,
             count(*) AS trade_count
         FROM clean_trades,
             (VALUES ('5m', 5), ('1h', 60), ('1d', 1440)) AS intervals(bar_interval, length)

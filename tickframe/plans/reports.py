@@ -10,7 +10,7 @@ from tickframe.workspace import materialize
 
 def nested_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's trend, anomaly statistics and coverage as one nested record."""
-    return summary.ticker_summary(inputs.flagged(spark, data_dir, "close", "ret_20d", "momentum"))
+    return summary.ticker_summary(inputs.flagged(spark, data_dir, *summary.SUMMARY_INPUTS))
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
