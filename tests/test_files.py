@@ -1,5 +1,7 @@
 """Raw files in real folders. The broken names and contents here are made up for the tests."""
 
+import pytest
+
 from tests.support import (
     as_raw_csv,
     assert_same_rows,
@@ -12,7 +14,7 @@ from tests.support import (
 from tickframe.jobs.ingest import audit_cache
 from tickframe.operators.bars import ticker_universe
 from tickframe.plans import exports
-from tickframe.sources import files, raw_csv
+from tickframe.sources import files, listing, raw_csv, task_files
 from tickframe.sources.tables import read_table
 
 
@@ -26,7 +28,7 @@ def test_files_keep_their_names_and_bytes(spark, tmp_path):
     folder = tmp_path / "new folder"
     files.write_files(as_files(spark, contents), str(folder))
     assert {path.name: path.read_bytes().decode() for path in folder.iterdir()} == contents
-    assert dict(files.read_files(spark, str(folder)).collect()) == contents
+    assert dict(files.read_files(spark, str(folder)).drop("error").collect()) == contents
 
 
 def test_a_file_that_cannot_be_stored_is_skipped(spark, tmp_path):
@@ -37,7 +39,10 @@ def test_a_file_that_cannot_be_stored_is_skipped(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*")] == ["inside", "good"]
 
 
-def test_listing_follows_subfolders_and_hides_bookkeeping(spark, tmp_path):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_listing_follows_subfolders_and_hides_bookkeeping(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(task_files.TaskFolder, "is_mounted", mounted)
+    monkeypatch.setattr(listing, "ENTRIES_PER_PAGE", 3)
     keys = ["json/a/b/part", "json/top", "jsonl", "raw/other"]
     for key in [*keys, "json/a/_SUCCESS", "json/a/.part.crc", "json/_temporary/0/part"]:
         (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
@@ -56,6 +61,37 @@ def test_listing_follows_subfolders_and_hides_bookkeeping(spark, tmp_path):
     ]
 
 
+def test_a_flat_folder_is_listed_by_several_tasks(spark, tmp_path):
+    for number in range(200):
+        (tmp_path / str(number)).touch()
+    listed = files.file_names(spark, str(tmp_path))
+    assert sorted(int(row.file_name) for row in listed.collect()) == list(range(200))
+    assert len(listed.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 2)
+
+
+def test_the_sessions_credentials_and_endpoint_reach_the_tasks(spark, setting):
+    # The keys and the address are made up for the test.
+    setting("fs.s3a.access.key", "general")
+    setting("fs.s3a.bucket.desk.access.key", "special")
+    setting("fs.s3a.endpoint", "https://store.invalid")
+    assert task_files.file_system_options(spark, "s3a://desk/raw") == {
+        "access_key": "special",
+        "endpoint_override": "https://store.invalid",
+    }
+    setting("dfs.nameservices", "lake")
+    options = task_files.file_system_options(spark, "hdfs://lake/raw")
+    assert options["extra_conf"]["dfs.nameservices"] == "lake"
+
+
+def test_a_file_that_cannot_be_opened_is_reported_and_stops_no_other(spark, tmp_path):
+    (tmp_path / "GOOD_raw.csv").write_text(as_raw_csv(bar_rows("", [1.0])))
+    (tmp_path / "LOOP_raw.csv").symlink_to("LOOP_raw.csv")
+    (tmp_path / "GONE_raw.csv").symlink_to("nowhere")
+    assert list(series_of(raw_csv.scan_raw_csv(spark, str(tmp_path)))) == ["GOOD"]
+    failed = files.read_files(spark, str(tmp_path)).where("error IS NOT NULL")
+    assert {row.file_name for row in failed.collect()} == {"LOOP_raw.csv", "GONE_raw.csv"}
+
+
 def test_uploaded_raw_files_are_listed_with_their_size(spark, data_dir):
     expected = {
         f"raw/{row.file_name}": len(row.content.encode())
