@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from tickframe.functions import labels
 from tickframe.functions.numbers import rounded
-from tickframe.operators.summary import COVERAGE_OF_SUMMARY, recent_anomalies
-from tickframe.schema import CHART_POINT
-from tickframe.series import DAILY
+from tickframe.operators.summary import COVERAGE_OF_SUMMARY, flatten_summary, recent_anomalies
+from tickframe.schema import CHART_POINT, COVERAGE
+from tickframe.series import DAILY, Series
 
 CHART_ROWS = 60
 
 
-def chart_window(processed: DataFrame, rows: int = CHART_ROWS) -> DataFrame:
+def chart_window(processed: DataFrame, rows: int = CHART_ROWS, series: Series = DAILY) -> DataFrame:
     """Each ticker's last processed days as chart points, rounded for display."""
-    return DAILY.last_rows(processed, rows).selectExpr(
-        "ticker",
+    return series.last_rows(processed, rows).selectExpr(
+        *series.keys,
         "date",
         "round(close, 2) AS close",
         "round(ret_1d, 4) AS ret1d",
@@ -26,10 +26,10 @@ def chart_window(processed: DataFrame, rows: int = CHART_ROWS) -> DataFrame:
     )
 
 
-def nest_chart(points: DataFrame) -> DataFrame:
+def nest_chart(points: DataFrame, series: Series = DAILY) -> DataFrame:
     """One record per ticker with its chart ``points`` as an array, oldest first."""
     ordered = F.sort_array(F.collect_list(F.struct(*CHART_POINT.names)))
-    return points.groupBy("ticker").agg(ordered.alias("points"))
+    return points.groupBy(*series.keys).agg(ordered.alias("points"))
 
 
 def unnest_chart(charts: DataFrame) -> DataFrame:
@@ -83,9 +83,19 @@ def recent_anomaly_events(processed: DataFrame, chart_rows: int = CHART_ROWS) ->
 
 
 def dashboard_records(summary: DataFrame, charts: DataFrame) -> DataFrame:
-    """Each ticker's nested summary together with its chart points."""
-    combined = summary.join(charts, "ticker", "left")
-    return combined.withColumn("points", F.coalesce("points", F.array()))
+    """Each ticker's nested summary with its chart ``points`` and ``recent_events``, newest first.
+
+    An event has the type of its flagged chart point, and is unexplained if the chart has none.
+    """
+    flagged = "get(filter(points, point -> point.anomaly AND point.date = day), 0)"
+    event = f"struct(day AS date, coalesce({flagged}.type, '{labels.UNEXPLAINED}') AS type)"
+    newest_first = "sort_array(coalesce(anomalies.recent_anomaly_dates, array()), false)"
+    return summary.join(charts, "ticker", "left").withColumns(
+        {
+            "points": F.coalesce("points", F.array()),
+            "recent_events": F.expr(f"transform({newest_first}, day -> {event})"),
+        }
+    )
 
 
 def dashboard_cards(records: DataFrame) -> DataFrame:
@@ -108,3 +118,28 @@ def dashboard_cards(records: DataFrame) -> DataFrame:
         F.expr("bigint(size(points)) AS chart_points"),
         F.expr("bigint(size(filter(points, point -> point.anomaly))) AS chart_anomalies"),
     )
+
+
+def dashboard_details(records: DataFrame) -> DataFrame:
+    """Each page's key figures, anomaly days by type, recent events and count of ticked factors."""
+    ticked = " + ".join(f"bigint(({test}) IS TRUE)" for test in labels.SHOWN_TESTS)
+    events = "transform(recent_events, event -> concat(event.date, ':', event.type))"
+    return flatten_summary(records, "points", "recent_events").selectExpr(
+        "ticker",
+        "signal",
+        "bullish_factors",
+        "regime",
+        "current_price",
+        "annual_slope_pct",
+        "r2",
+        "rsi",
+        "support",
+        "resistance",
+        *COVERAGE.names,
+        "anomaly_total",
+        "pct_of_days",
+        *(f"{name}_days" for name in labels.ANOMALY_TYPES),
+        "bigint(size(points)) AS chart_points",
+        f"array_join({events}, ',') AS recent_events",
+        f"{ticked} AS shown_factors",
+    )

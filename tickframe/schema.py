@@ -119,4 +119,6 @@ CHART_POINT = record(
     date=DATE, close=DOUBLE, ret1d=DOUBLE, rsi=DOUBLE, vol10d=DOUBLE, anomaly=BOOLEAN, type=STRING
 )
 CHART = record(TICKER, points=ArrayType(CHART_POINT))
-DASHBOARD = record(SUMMARY, points=ArrayType(CHART_POINT))
+DASHBOARD = record(
+    SUMMARY, points=ArrayType(CHART_POINT), recent_events=ArrayType(record(date=DATE, type=STRING))
+)
