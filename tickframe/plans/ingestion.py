@@ -52,3 +52,10 @@ def refresh_raw_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = ingest.refresh_cache(watched, provider, cache).bars
     replaced = fresh.select("ticker", F.lit(True).alias("refreshed")).distinct()
     return cache.read().join(replaced, "ticker", "left").fillna(False, ["refreshed"])
+
+
+def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stale each cached file is, where its closes are off, and whether its signal is."""
+    file_bars = parse_raw_files(read_table(spark, data_dir, "raw_files"))
+    output = scratch_folder(spark, "reconciliation")
+    return ingest.reconcile_sources(file_bars, inputs.bars(spark, data_dir), output)

@@ -1,6 +1,13 @@
 """DuckDB SQL that states the results of the ingestion queries."""
 
-from tickframe.plans.inputs_sql import BAR_VALUES, FINITE_VALUES, date_of, symbol_of
+from tickframe.plans.inputs_sql import (
+    BAR_VALUES,
+    FINITE_VALUES,
+    TREND_STEPS,
+    date_of,
+    symbol_of,
+    trend_steps,
+)
 
 
 def _field(header: str) -> str:
@@ -98,3 +105,23 @@ REFRESHED_CACHE = f"""{SOURCE_STEPS}
     SELECT ticker, date, {BAR_VALUES}, true AS refreshed FROM fetched
     UNION ALL
     SELECT *, false FROM file_bars ANTI JOIN fetched USING (ticker)"""
+
+SOURCE_AGREEMENT = f"""{TREND_STEPS}, {FILE_TABLES},
+    file_signals AS (
+        WITH RECURSIVE {trend_steps("file_bars")} SELECT ticker, signal AS file_signal FROM trends),
+    compared AS (
+        SELECT ticker, f.date AS file_date, b.date AS delivered_date,
+            max(f.date) OVER (PARTITION BY ticker) AS file_end,
+            (f.close IS NULL) <> (b.close IS NULL) OR abs(f.close - b.close) > 0.01 AS differ
+        FROM file_bars f FULL JOIN bars b USING (ticker, date)),
+    counted AS (
+        SELECT ticker,
+            count(*) FILTER (file_date = delivered_date) AS shared_dates,
+            count(*) FILTER (delivered_date IS NULL) AS file_only_dates,
+            count(*) FILTER (file_date IS NULL) AS delivered_only_dates,
+            if(count(file_date) > 0, count(*) FILTER (delivered_date > file_end), NULL)
+                AS bars_behind,
+            count(*) FILTER (file_date = delivered_date AND differ) AS differing_closes
+        FROM compared GROUP BY ticker)
+    SELECT counted.*, file_signal, signal AS delivered_signal
+    FROM counted LEFT JOIN file_signals USING (ticker) LEFT JOIN trends USING (ticker)"""

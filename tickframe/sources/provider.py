@@ -41,6 +41,13 @@ class Provider(Protocol):
         """
 
 
+def checked_interval(interval: str) -> str:
+    """Return ``interval`` if bars can be fetched at it."""
+    if interval not in INTERVALS:
+        raise ValueError(f"Unknown interval {interval!r}; choose from {', '.join(INTERVALS)}")
+    return interval
+
+
 def is_usable() -> Column:
     """Whether an answer has no error and at least one dated bar."""
     dated_entry = f"{trading_date_sql('entry.bar_time')} IS NOT NULL"
@@ -132,8 +139,7 @@ def fetch_histories(
     of the usable answer or the last ``error``. One ticker's failure stops no other.
     """
     period_months(period)
-    if interval not in INTERVALS:
-        raise ValueError(f"Unknown interval {interval!r}; choose from {', '.join(INTERVALS)}")
+    checked_interval(interval)
     answers = provider.ask(tickers, attempts, period, interval).withColumn("usable", is_usable())
     decisive_first = Window.partitionBy("ticker").orderBy(
         F.desc("usable"), F.expr("if(usable, attempt, -attempt)")
