@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators import trends
@@ -69,6 +69,37 @@ def signal_changes(history: DataFrame) -> DataFrame:
     )
 
 
+def signal_positions(history: DataFrame) -> DataFrame:
+    """The positions held by buying at a ``BUY`` and selling at the next ``SELL``, one row each.
+
+    A position without a ``SELL`` is ``still_open`` and is valued at the ticker's last row. Return
+    and deepest fall from the highest close so far are null unless the entry price is positive.
+    """
+    before = DAILY.ordered.rowsBetween(Window.unboundedPreceding, -1)
+    last_order = F.last(F.expr("nullif(signal, 'HOLD')"), ignorenulls=True).over(before)
+    opens = F.expr("max(if(signal = 'BUY' AND NOT _was_held, date, NULL))")
+    position = Series(keys=("ticker", "entry_date"))
+    held = (
+        history.withColumn("_was_held", last_order.eqNullSafe("BUY"))
+        .withColumn("entry_date", opens.over(DAILY.so_far))
+        .where("_was_held OR signal = 'BUY'")
+        .withColumn("_peak", F.max("close").over(position.so_far))
+    )
+    positions = held.groupBy(*position.keys).agg(
+        F.min_by("close", "date").alias("entry_close"),
+        F.max("date").alias("end_date"),
+        F.max_by("close", "date").alias("end_close"),
+        F.expr("bool_and(signal <> 'SELL') AS still_open"),
+        F.expr("count(*) - 1 AS days_held"),
+        F.expr("max(1 - try_divide(close, _peak)) AS _fall"),
+    )
+    return positions.selectExpr(
+        "* EXCEPT (_fall)",
+        "if(entry_close > 0, end_close / entry_close - 1, NULL) AS position_return",
+        "if(entry_close > 0, _fall, NULL) AS max_drawdown",
+    )
+
+
 def signal_backtest(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Per signal and horizon: the number, mean and positive share of the returns that followed.
 

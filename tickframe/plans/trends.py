@@ -99,3 +99,8 @@ def signal_regime_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns that followed each signal after 1, 5 and 20 trading days."""
     return signals.signal_backtest(inputs.bars(spark, data_dir, *OHLCV))
+
+
+def signal_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position that following the signals would have held, with its return and worst fall."""
+    return signals.signal_positions(_history(spark, data_dir))

@@ -112,3 +112,20 @@ SIGNAL_BACKTEST = f"""{HISTORY_STEPS},
     SELECT signal, horizon, count(*) AS observations, avg(outcome) AS mean_return,
         count(*) FILTER (outcome > 0) / count(*) AS positive_share
     FROM history JOIN outcomes USING (ticker, date) WHERE outcome IS NOT NULL GROUP BY ALL"""
+
+SIGNAL_POSITIONS = f"""{HISTORY_STEPS},
+    spells AS (
+        SELECT ticker, date, close, signal,
+            count(*) FILTER (signal = 'SELL') OVER (PARTITION BY ticker ORDER BY date DESC) AS spell
+        FROM history),
+    held AS (
+        SELECT * FROM spells
+        QUALIFY date >= min(date) FILTER (signal = 'BUY') OVER (PARTITION BY ticker, spell)),
+    peaks AS (
+        SELECT *, max(close) OVER (PARTITION BY ticker, spell ORDER BY date) AS peak FROM held)
+    SELECT ticker, min(date) AS entry_date, arg_min(close, date) AS entry_close,
+        max(date) AS end_date, arg_max(close, date) AS end_close,
+        spell = 0 AS still_open, count(*) - 1 AS days_held,
+        if(entry_close > 0, end_close / entry_close - 1, NULL) AS position_return,
+        if(entry_close > 0, max(1 - close / peak), NULL) AS max_drawdown
+    FROM peaks GROUP BY ticker, spell"""
