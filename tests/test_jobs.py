@@ -1,6 +1,7 @@
 import csv
 import json
 import sys
+from functools import partial
 from types import SimpleNamespace
 
 import pandas as pd
@@ -15,6 +16,7 @@ from tests.support import (
     bar_rows,
     by_ticker,
     frame,
+    physical_plan,
     random_walk,
     rows_of,
     series_of,
@@ -22,6 +24,7 @@ from tests.support import (
 from tickframe import cli
 from tickframe.jobs import publish, reporting, runs, scheduled
 from tickframe.jobs.ingest import NoMarketDataError
+from tickframe.jobs.scheduled_publish import destination_holdings, publish_requests
 from tickframe.operators.summary import flatten_summary, ticker_summary
 from tickframe.schema import DELIVERY, PROVIDER_REPLY
 from tickframe.sources import exports
@@ -162,6 +165,15 @@ def test_a_named_report_is_saved_and_returned_in_order(spark, export, tmp_path,
     assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected)
 
 
+def test_an_export_is_splittable_and_parsed_once_for_all_reports(spark, export, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "4k")
+    setting("spark.sql.files.openCostInBytes", "0")
+    processed = exports.read_processed_csv(spark, str(export)).where("ticker = '007'")
+    assert processed.selectExpr("spark_partition_id()").distinct().count() > 1
+    reporting.save_reports(spark, str(export), str(tmp_path), ["top_anomalies", "macd_crossovers"])
+    assert "FileScan csv" not in physical_plan(spark.table("processed"))
+
+
 def test_an_unknown_report_is_refused_with_the_choices(spark, tmp_path):
     with pytest.raises(ValueError, match="top_anomalies, monthly_anomaly_counts"):
         reporting.run_report(spark, "Top_Anomalies", str(tmp_path), str(tmp_path))
@@ -199,6 +211,32 @@ def test_scheduled_calls_are_stored_once_with_their_summaries_or_reason(spark, t
     assert_same_rows(flatten_summary(scheduled.read_answers(spark, output, "desk")), direct)
 
 
+def test_later_calls_replace_only_what_they_publish_and_go_on_past_a_failure(spark, tmp_path):
+    root = tmp_path / "destinations"
+
+    def call(request_id, destination, **event):
+        settings = (frame(spark, BARS), str(tmp_path), {"DESTINATION": destination})
+        serve = partial(publish_requests, root=str(root))
+        (answer,) = scheduled.handle_event(request_id, event, *settings, serve=serve).collect()
+        return answer.status_code, answer.error, answer.uploaded, answer.skipped
+
+    assert call(1, "desk", tickers="007,^b") == (200, None, 4, 0)
+    assert call(2, "desk", tickers="007,short", period="3mo") == (200, None, 4, 0)
+    assert call(1, "desk", tickers="007,^b") == (200, None, 4, 0)
+    assert call(3, "desk", tickers="007", period="1mo") == (500, "no_data", None, None)
+    held = destination_holdings(str(root), spark.sql("SELECT 'desk' AS destination"))
+    counts = held.select("ticker", "request_id", "raw_rows", "processed_rows", "chart_points")
+    assert sorted(counts.collect()) == [
+        ("007", 2, 66, 17, 17),
+        ("SHORT", 2, 20, 0, 0),
+        ("^B", 1, 90, 41, 0),
+    ]
+
+    (root / "blocked").mkdir()
+    (root / "blocked" / "raw").write_text("a file where a folder is needed")
+    assert call(4, "blocked", tickers="007") == (200, None, 3, 1)
+
+
 def test_the_command_line_runs_a_job_and_then_works_on_its_export(spark, tmp_path, capsys):
     table, export = tmp_path / "bars", str(tmp_path / "export")
     table.mkdir()
@@ -223,6 +261,16 @@ def test_the_command_line_fetches_with_a_named_provider(spark, tmp_path, capsys,
     assert TableCache(spark, str(tmp_path)).read().count() == len(history)
 
 
+def test_an_interval_reaches_the_provider_and_has_its_own_cache(spark, tmp_path, monkeypatch):
+    answers = {("NEW", "2y", "1wk"): pd.DataFrame(series_of(BARS)["SHORT"][::5])}
+    vendor = SimpleNamespace(download=lambda *request: answers[request])
+    monkeypatch.setitem(sys.modules, "vendor", vendor)
+    options = ["--provider", "vendor:download", "--period", "2y", "--interval", "1wk"]
+    cli.main(["ingest", str(tmp_path), "--tickers", "new", *options])
+    assert FolderCache(spark, str(tmp_path / "1wk")).read().count() == 4
+    assert FolderCache(spark, str(tmp_path)).read().isEmpty()
+
+
 def test_the_command_line_explains_a_failure(spark, tmp_path):
     with pytest.raises(SystemExit, match="No raw files at"):
         cli.main(["files", str(tmp_path / "nowhere")])

@@ -49,12 +49,14 @@ UNORDERED = {
     ingestion.ingest_market_data: ingestion_sql.LIVE_FIRST_BARS,
     ingestion.load_files_first: ingestion_sql.FILES_FIRST_BARS,
     ingestion.raw_file_audit: ingestion_sql.RAW_FILE_AUDIT,
+    ingestion.reconcile_sources: ingestion_sql.SOURCE_AGREEMENT,
     ingestion.refresh_raw_cache: ingestion_sql.REFRESHED_CACHE,
     reports.market_breadth: reports_sql.MARKET_BREADTH,
     reports.portfolio_overview: reports_sql.PORTFOLIO_OVERVIEW,
     reports.recent_momentum_days: reports_sql.RECENT_MOMENTUM_DAYS,
     reports.rsi_zone: reports_sql.RSI_ZONES,
     runs.resolve_run_requests: runs_sql.RESOLVED_REQUESTS,
+    runs.scheduled_publish: runs_sql.DESTINATION_HOLDINGS,
     trends.analyze_trends: trends_sql.TRENDS,
     trends.composite_signal: trends_sql.LATEST_SIGNALS,
     trends.latest_snapshot: trends_sql.LATEST_SNAPSHOTS,
@@ -66,6 +68,7 @@ UNORDERED = {
     trends.signal_changes: trends_sql.SIGNAL_CHANGES,
     trends.signal_factors: trends_sql.SIGNAL_FACTORS,
     trends.signal_history: trends_sql.SIGNAL_HISTORY,
+    trends.signal_positions: trends_sql.SIGNAL_POSITIONS,
     trends.signal_regime_crosstab: trends_sql.SIGNALS_BY_REGIME,
     trends.weekly_trends: trends_sql.WEEKLY_TRENDS,
 }

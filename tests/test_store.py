@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import as_deliveries, bar_rows, column, frame, series_of
+from tests.support import as_deliveries, bar_rows, column, frame, physical_plan, series_of
 from tickframe import workspace
 from tickframe.operators.bars import ticker_universe
 from tickframe.schema import DELIVERY, LONG, record
@@ -63,6 +63,32 @@ def test_an_update_that_dies_before_its_commit_changes_nothing(table, monkeypatc
     assert content(table) == [(0, 5), *before[1:]]
 
 
+def test_a_half_written_commit_is_passed_over(table, tmp_path):
+    before = content(table)
+    put(table, {0: 5})
+    newest = tmp_path / "commits" / "even.json"
+    newest.write_bytes(newest.read_bytes()[:20])
+    assert content(table) == before
+    put(table, {0: 6})
+    assert content(table) == [(0, 6), *before[1:]]
+
+
+def test_a_scan_outlasts_later_updates(table):
+    scan, before = table.read(), content(table)
+    for value in (2, 3, 4):
+        put(table, {0: value})
+    assert sorted(map(tuple, scan.collect())) == before
+
+
+def test_folders_are_used_again_after_the_retention_and_commits_do_not_pile_up(table, tmp_path):
+    table.retention_seconds = 0
+    for value in (2, 3, 4):
+        put(table, {0: value})
+    assert content(table)[0] == (0, 4)
+    assert len(list(tmp_path.glob("data/_part=0/_slot=*"))) == 2
+    assert len(list(tmp_path.glob("commits/*.json"))) == 2
+
+
 def test_a_stray_row_cannot_replace_another_partition(spark, table):
     before = content(table)
     with pytest.raises(Exception, match="outside the partitions"):
@@ -106,6 +132,20 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in written
 
 
+def test_only_scratch_tables_are_released_and_a_scope_releases_its_own(spark, table):
+    def exists(rows) -> bool:
+        return workspace.path_exists(spark, rows.inputFiles()[0])
+
+    outer = workspace.materialize(spark.range(3), "outer")
+    with workspace.scratch_scope():
+        inner = workspace.materialize_bucketed(outer, "inner", "id")
+        assert "Exchange" not in physical_plan(inner.groupBy("id").count())
+    workspace.release(table.read(), outer.select("id"))
+    assert (exists(outer), exists(inner), exists(table.read())) == (True, False, True)
+    workspace.release(outer)
+    assert not exists(outer)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master.invalid:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -26,8 +26,8 @@ from tickframe.operators.trends import analyze_trends
 from tickframe.schema import DELIVERY, TRADE
 from tickframe.sources.raw_csv import scan_raw_csv
 from tickframe.streaming import bars
-from tickframe.streaming.arrivals import arriving_bars, arriving_raw_files, arriving_trades
-from tickframe.streaming.raw_files import RawFileSignals
+from tickframe.streaming.arrivals import arriving_bars, arriving_trades, clock
+from tickframe.streaming.raw_files import LandedFileSignals
 from tickframe.streaming.trades import TradeBars
 
 STEADY = as_deliveries(bar_rows("STEADY", random_walk(90, 1)), 0)
@@ -106,6 +106,36 @@ def test_a_batch_that_died_between_its_two_tables_is_repeated(spark, landing, st
     assert job.history.read().count() == len(FIRST)
 
 
+def test_a_new_day_for_all_tickers_leaves_older_history_untouched(spark, store):
+    everything = STEADY + REVISED + SPOILED
+    last_day = [bar for bar in everything if bar["date"] == STEADY[-1]["date"]]
+    job = bars.trend_refresh(spark, str(store), buckets=2, history_buckets=3)
+    job.apply(frame(spark, [bar for bar in everything if bar not in last_day], DELIVERY))
+    before = data_files(store / "bars")
+    job.apply(frame(spark, last_day, DELIVERY))
+    assert before <= data_files(store / "bars")
+    written = [pq.ParquetFile(path).read()["date"] for path in data_files(store / "bars") - before]
+    assert {day.month for days in written for day in days.drop_null().to_pylist()} == {10}
+    expected = analyze_trends(engineer_features(frame(spark, everything)))
+    assert_same_rows(job.result(), expected.select(job.result().columns))
+
+
+def test_a_batch_of_trades_reads_and_writes_only_its_own_hours(spark, store):
+    def trade_at(hour):
+        values = (hour, "A", datetime.datetime(2025, 3, 3, hour), 1.0, 1)
+        return frame(spark, [dict(zip(TRADE.names, values))], TRADE)
+
+    job = TradeBars(spark, str(store))
+    job.apply(trade_at(10))
+    morning = {path: path.read_bytes() for path in data_files(store)}
+    for path in morning:
+        path.write_text("deliberately corrupted for the test")
+    job.apply(trade_at(14))
+    for path, content in morning.items():
+        path.write_bytes(content)
+    assert job.result().count() == 2
+
+
 def test_bars_may_arrive_in_any_order_and_twice(spark, landing, store):
     for arrival in (SECOND, [SECOND[-1]], FIRST, SECOND):
         land(landing, arrival)
@@ -133,7 +163,7 @@ def test_a_late_trade_revises_its_bar_and_a_repeat_does_not(spark, landing, stor
 
 def test_raw_files_are_analysed_once_as_they_land(spark, landing, store):
     def restart():
-        return RawFileSignals(spark, str(store)).catch_up(arriving_raw_files(spark, str(landing)))
+        return LandedFileSignals(spark, str(store), str(landing), 3).catch_up(clock(spark))
 
     (landing / "^A%20=X_raw.csv").write_text(as_raw_csv(STEADY))
     (landing / "STRAY_raw.csv.tmp").write_text(as_raw_csv(STEADY))
@@ -141,11 +171,13 @@ def test_raw_files_are_analysed_once_as_they_land(spark, landing, store):
 
     (landing / "OLD_raw.csv").write_text(as_raw_csv(REVISED, "Close,Volume,Date,Low,High,Open"))
     os.utime(landing / "OLD_raw.csv", (1e9, 1e9))
+    for name in (".DJI_raw.csv", "_X_raw.csv", "^A%20=X_raw.csv"):
+        (landing / name).write_text(as_raw_csv(SPOILED))
     # A deliberately corrupted file, made up for the test.
     (landing / "BROKEN_raw.csv").write_bytes(b"\xff\xfe\x00")
     expected = analyze_trends(engineer_features(scan_raw_csv(spark, str(landing))))
     assert_same_rows(restart(), expected)
 
     before = data_files(store)
-    assert restart().count() == 2
+    assert restart().count() == 4
     assert data_files(store) == before

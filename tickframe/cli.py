@@ -5,24 +5,27 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.functions.dates import DEFAULT_PERIOD, PERIOD_MONTHS
 from tickframe.jobs import reporting, runs, scheduled
-from tickframe.jobs.ingest import NoMarketDataError
+from tickframe.jobs.ingest import NoMarketDataError, ingest_bars, reconcile_sources
+from tickframe.jobs.scheduled_publish import publish_requests
 from tickframe.operators.bars import normalize_bars
 from tickframe.schema import DELIVERY
 from tickframe.session import build_session
 from tickframe.sources.cache import FolderCache, TableCache
-from tickframe.sources.provider import LiveProvider
+from tickframe.sources.provider import DEFAULT_INTERVAL, INTERVALS, LiveProvider
+from tickframe.sources.raw_csv import scan_raw_csv
 from tickframe.streaming import arrivals, bars
-from tickframe.streaming.raw_files import RawFileSignals
+from tickframe.streaming.raw_files import LandedFileSignals, RawFileSignals
 from tickframe.streaming.trades import TradeBars
 
 type Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
-CACHES = {"csv": FolderCache, "table": TableCache}
+DEFAULT_PROVIDER = "tickframe.sources.yahoo:download"
 
 STREAMS = {
     "bars": (arrivals.arriving_bars, bars.BarUpsert),
@@ -30,7 +33,6 @@ STREAMS = {
     "anomalies": (arrivals.arriving_bars, bars.anomaly_refresh),
     "crossovers": (arrivals.arriving_bars, bars.crossover_refresh),
     "trade-bars": (arrivals.arriving_trades, TradeBars),
-    "raw-files": (arrivals.arriving_raw_files, RawFileSignals),
     "raw-bundles": (arrivals.arriving_raw_bundles, RawFileSignals),
 }
 
@@ -47,6 +49,14 @@ def _provider(name: str) -> LiveProvider:
     return LiveProvider(pkgutil.resolve_name(name))
 
 
+def _layout(options: argparse.Namespace) -> dict[str, int]:
+    return {"buckets": options.buckets} if options.buckets else {}
+
+
+def _cache_kind(options: argparse.Namespace) -> Callable:
+    return FolderCache if options.cache_format == "csv" else partial(TableCache, **_layout(options))
+
+
 def history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Analyse a table of delivered bars."""
     deliveries, tickers = _deliveries(spark, options), _tickers(spark, options)
@@ -55,12 +65,24 @@ def history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def live(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fetch histories, fall back to the cache, and analyse them."""
-    tickers, cache = _tickers(spark, options), CACHES[options.cache_format](spark, options.cache)
+    tickers, cache = _tickers(spark, options), _cache_kind(options)(spark, options.cache)
     return runs.run_live(
         spark, tickers, options.provider, cache, options.period, options.output, options.publish
     )
 
 
+def ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fetch bars of any interval into the cache, or fall back to it."""
+    request = (options.cache, options.period, options.interval, _cache_kind(options))
+    return ingest_bars(spark, _tickers(spark, options), options.provider, *request).outcomes
+
+
+def reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compare a folder of raw CSV files with the delivered bars."""
+    delivered = normalize_bars(_deliveries(spark, options))
+    return reconcile_sources(scan_raw_csv(spark, options.folder), delivered, options.output)
+
+
 def files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Analyse a folder of raw CSV files."""
     tickers = _tickers(spark, options)
@@ -70,7 +92,11 @@ def files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def call(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer one scheduled call, with settings from its event and the environment."""
     clean = normalize_bars(_deliveries(spark, options))
-    return scheduled.handle_event(options.request_id, options.event, clean, options.output)
+    publish = partial(publish_requests, root=options.publish)
+    serve = partial(publish if options.publish else scheduled.serve_requests, **_layout(options))
+    return scheduled.handle_event(
+        options.request_id, options.event, clean, options.output, serve=serve
+    )
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -80,23 +106,27 @@ def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild the dashboard's data from an export."""
-    return reporting.rebuild_dashboard(spark, options.export)
+    return reporting.dashboard_pages(spark, options.export, options.output)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep a stored table current from the files that land in a folder."""
-    source, make_job = STREAMS[options.table]
-    job = make_job(spark, options.store)
-    arriving = source(spark, options.landing, options.files_per_batch)
+    landing = (options.landing, options.files_per_batch)
+    layout = {} if options.table == "trade-bars" else _layout(options)
+    if options.table == "raw-files":
+        job = LandedFileSignals(spark, options.store, *landing, **layout)
+        arriving = arrivals.clock(spark)
+    else:
+        source, make_job = STREAMS[options.table]
+        job, arriving = make_job(spark, options.store, **layout), source(spark, *landing)
     job.start(arriving, options.every).awaitTermination()
     return job.result()
 
 
-def _add_run_options(parser: argparse.ArgumentParser, tickers: Sequence[str] | None) -> None:
+def _add_tickers(parser: argparse.ArgumentParser, tickers: Sequence[str] | None) -> None:
     chosen = parser.add_mutually_exclusive_group()
     chosen.add_argument("--tickers", nargs="+", default=tickers, metavar="SYMBOL")
     chosen.add_argument("--watchlist", help="Parquet table with a symbol or ticker column")
-    parser.add_argument("--output", help="folder for the CSV and JSON exports")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -111,38 +141,51 @@ def _parser() -> argparse.ArgumentParser:
 
     for_history = command(history)
     for_history.add_argument("bars", help="Parquet table of delivered bars")
-    _add_run_options(for_history, None)
-
-    for_live = command(live)
-    for_live.add_argument("cache", help="folder of the cached histories")
-    for_live.add_argument("--cache-format", choices=CACHES, default="csv")
-    _add_run_options(for_live, scheduled.DEFAULT_TICKERS)
-
-    for_files = command(files)
+    for_history.add_argument("--period", choices=PERIOD_MONTHS)
+    _add_tickers(for_history, None)
+
+    for_live, for_ingest, for_files = command(live), command(ingest), command(files)
+    for run in (for_live, for_ingest):
+        run.add_argument("cache", help="folder of the cached histories")
+        run.add_argument("--cache-format", choices=("csv", "table"), default="csv")
+        run.add_argument("--period", choices=PERIOD_MONTHS, default=DEFAULT_PERIOD)
+    for_ingest.add_argument("--interval", choices=INTERVALS, default=DEFAULT_INTERVAL)
     for_files.add_argument("folder", help="folder of <TICKER>_raw.csv files")
-    _add_run_options(for_files, scheduled.DEFAULT_TICKERS)
 
-    for run, period in ((for_history, None), (for_live, DEFAULT_PERIOD)):
-        run.add_argument("--period", choices=PERIOD_MONTHS, default=period)
-        run.add_argument("--publish", metavar="DESTINATION", help="folder or URI to publish to")
-    for run, provider in ((for_live, "tickframe.sources.yahoo:download"), (for_files, None)):
+    for run in (for_live, for_ingest, for_files):
+        provider = None if run is for_files else DEFAULT_PROVIDER
         run.add_argument("--provider", type=_provider, default=provider, metavar="MODULE:FUNCTION")
+        _add_tickers(run, scheduled.DEFAULT_TICKERS)
+    for run in (for_history, for_live, for_files):
+        run.add_argument("--output", help="folder for the CSV and JSON exports")
+    for run in (for_history, for_live):
+        run.add_argument("--publish", metavar="DESTINATION", help="folder or URI to publish to")
+
+    for_reconcile = command(reconcile)
+    for_reconcile.add_argument("folder", help="folder of <TICKER>_raw.csv files")
+    for_reconcile.add_argument("bars", help="Parquet table of delivered bars")
+    for_reconcile.add_argument("output", help="folder for the closes that differ")
 
     for_call = command(call)
     for_call.add_argument("bars", help="Parquet table of delivered bars")
     for_call.add_argument("output", help="folder of the stored answers")
     for_call.add_argument("request_id", type=int)
     for_call.add_argument("--event", type=json.loads, default={}, metavar="JSON")
+    for_call.add_argument("--publish", metavar="ROOT", help="folder that holds the destinations")
 
     for_report = command(report)
     for_report.add_argument("name", choices=reporting.REPORTS)
-    for_report.add_argument("export", help="output folder of a run")
+    for_report.add_argument("export", help="output folder of a run, or an older export")
     for_report.add_argument("results", help="folder for the saved results")
 
-    command(dashboard).add_argument("export", help="output folder of a run")
+    for_dashboard = command(dashboard)
+    for_dashboard.add_argument("export", help="output folder of a run, or an older export")
+    for_dashboard.add_argument("--output", help="folder for the combined records")
 
     for_stream = command(stream)
-    for_stream.add_argument("table", choices=STREAMS)
+    for run in (for_live, for_ingest, for_call, for_stream):
+        run.add_argument("--buckets", type=int, help="key buckets of a new stored table")
+    for_stream.add_argument("table", choices=[*STREAMS, "raw-files"])
     for_stream.add_argument("landing", help="folder in which files arrive")
     for_stream.add_argument("store", help="folder of the stored tables and the checkpoint")
     for_stream.add_argument("--files-per-batch", type=int)

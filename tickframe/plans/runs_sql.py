@@ -1,7 +1,7 @@
 """DuckDB SQL that states the parts of the runs' results that involve no random draws."""
 
 from tickframe.plans.ingestion_sql import SOURCE_STEPS
-from tickframe.plans.inputs_sql import PERIODS, symbol_of, trend_steps
+from tickframe.plans.inputs_sql import BAR_STEPS, PERIODS, symbol_of, trend_steps
 from tickframe.plans.trends_sql import PERIOD_TRENDS
 
 
@@ -15,7 +15,7 @@ LIVE_FIRST_TRENDS = trends_with_origin("live_first")
 
 REQUEST_STEPS = f"""
     WITH chosen AS (
-        SELECT request_id, destination,
+        SELECT request_id, requested_at, destination,
             coalesce(nullif(event_period, ''), env_period, '1y') AS period,
             CASE WHEN len(event_tickers) > 0 THEN 'event'
                  WHEN env_tickers <> '' THEN 'env' ELSE 'default' END AS ticker_source,
@@ -46,3 +46,29 @@ REQUEST_SIGNALS = f"""{REQUEST_STEPS},
         signal, regime, annual_slope_pct,
         count(ticker) OVER (PARTITION BY request_id) AS tickers_processed
     FROM requests LEFT JOIN served USING (request_id)"""
+
+PERIOD_COVERAGE = f"""{BAR_STEPS}
+    SELECT ticker, period, count(*) AS raw_rows, min(date) AS start_date, max(date) AS end_date
+    FROM bars, {PERIODS}
+    WHERE date > (SELECT max(date) FROM bars) - to_months(length) GROUP BY ALL"""
+
+DESTINATION_HOLDINGS = f"""{REQUEST_STEPS},
+    offered AS MATERIALIZED (
+        SELECT *
+        FROM (SELECT request_id, requested_at, destination, period, unnest(symbols) AS ticker
+              FROM requests WHERE status = 'ok')
+        JOIN ({PERIOD_COVERAGE}) USING (ticker, period)
+        LEFT JOIN ({PERIOD_TRENDS}) USING (ticker, period)
+        QUALIFY count(row_count) OVER (PARTITION BY request_id) > 0),
+    aged AS (
+        SELECT *, dense_rank() OVER (
+            PARTITION BY destination ORDER BY requested_at DESC, request_id DESC) AS age
+        FROM offered)
+    SELECT destination, ticker, arg_min(request_id, age) AS request_id,
+        arg_min(raw_rows, age) AS raw_rows,
+        arg_min(start_date, age) AS start_date, arg_min(end_date, age) AS end_date,
+        coalesce(arg_min(row_count, age), 0) AS processed_rows,
+        least(coalesce(max(row_count) FILTER (age = 1), 0), 60) AS chart_points,
+        max(signal) FILTER (age = 1) AS signal,
+        max(annual_slope_pct) FILTER (age = 1) AS annual_slope_pct
+    FROM aged GROUP BY ALL"""

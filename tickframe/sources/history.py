@@ -7,20 +7,32 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.bars import dated, winning_values
 from tickframe.schema import BAR, LONG, record
-from tickframe.sources.store import StoredTable
+from tickframe.sources.store import StoredTable, hash_buckets
 
 # created_in and updated_in are the versions of the table that added and last replaced the bar.
 STORED_BAR = record(BAR, bar_id=LONG, created_in=LONG, updated_in=LONG)
 
-# Most deliveries are recent, so a daily merge rewrites only the latest of these partitions.
-BY_QUARTER = "year(date) * 10 + quarter(date)"
+# Most deliveries are recent, so a daily merge rewrites only the latest month's partitions. A
+# partition's number is its ticker bucket followed by the year and month as six digits.
+BY_MONTH = "year(date) * 100 + month(date)"
+_BUCKET_STEP = 1_000_000
 
 
-def bar_history(spark: SparkSession, path: str, partition_by: str = BY_QUARTER) -> StoredTable:
-    """The table of current bars at ``path``, one per ticker and date."""
+def bar_history(spark: SparkSession, path: str, buckets: int = 1) -> StoredTable:
+    """The table of current bars at ``path``, one per ticker and date, by month and ticker bucket.
+
+    More than one bucket pays where batches hold few tickers.
+    """
+    partition_by = f"{hash_buckets('ticker', buckets)} * {_BUCKET_STEP} + {BY_MONTH}"
     return StoredTable(spark, path, STORED_BAR, partition_by)
 
 
+def read_buckets_of(history: StoredTable, partitions: Collection[int]) -> DataFrame:
+    """All months of the ticker buckets that these partitions lie in."""
+    buckets = {partition // _BUCKET_STEP for partition in partitions}
+    return history.read([part for part in history.partitions if part // _BUCKET_STEP in buckets])
+
+
 def upsert_bars(history: StoredTable, deliveries: DataFrame) -> Collection[int]:
     """Merge deliveries into the history and return the partitions that they touched.
 

@@ -5,13 +5,10 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickframe.schema import DELIVERY, RAW_FILE, TRADE
-from tickframe.sources.raw_csv import RAW_SUFFIX
-
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _reader(
-    spark: SparkSession, schema: StructType | str, files_per_batch: int | None
+    spark: SparkSession, schema: StructType, files_per_batch: int | None
 ) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
@@ -38,17 +35,6 @@ def arriving_raw_bundles(
     return _reader(spark, RAW_FILE, files_per_batch).parquet(folder)
 
 
-def arriving_raw_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The ``file_name`` and ``content`` of each raw CSV file, once.
-
-    As in any Spark file stream, a name that starts with ``_`` or a full stop marks a file that is
-    still being written and is not picked up.
-    """
-    # A copied file may keep its old modification time, and by default Spark would ignore it.
-    reader = _reader(spark, BINARY_FILE, files_per_batch).option("maxFileAge", "36500d")
-    files = reader.format("binaryFile").load(folder, pathGlobFilter=f"*{RAW_SUFFIX}")
-    return files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "make_valid_utf8(string(content)) AS content"
-    )
+def clock(spark: SparkSession) -> DataFrame:
+    """One row per trigger, for a job that looks for its own input."""
+    return spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)

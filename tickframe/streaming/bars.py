@@ -5,14 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickframe.operators.anomalies import detect_anomalies
+from tickframe.operators.anomalies import process_bars
 from tickframe.operators.bars import dated
-from tickframe.operators.features import engineer_features, trend_features
+from tickframe.operators.features import series_features, trend_features
 from tickframe.operators.reports import crossover_alerts
 from tickframe.operators.trends import analyze_trends
 from tickframe.schema import BAR, DATE, DOUBLE, PROCESSED, TICKER, TREND, record
-from tickframe.sources.history import bar_history, upsert_bars
-from tickframe.sources.store import StoredTable, hash_buckets
+from tickframe.sources.history import bar_history, read_buckets_of, upsert_bars
+from tickframe.sources.store import DEFAULT_BUCKETS, StoredTable, hash_buckets
 from tickframe.streaming.job import StreamJob
 
 ALERT = record(
@@ -23,9 +23,9 @@ ALERT = record(
 class BarUpsert(StreamJob):
     """Keeps the current bar of every ticker and date, partitioned by time."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         super().__init__(folder)
-        self.history = bar_history(spark, f"{folder}/bars")
+        self.history = bar_history(spark, f"{folder}/bars", buckets)
 
     def apply(self, batch: DataFrame) -> None:
         upsert_bars(self.history, batch)
@@ -38,8 +38,9 @@ class TickerRefresh(StreamJob):
     """Keeps what ``derive`` makes of each ticker's bars equal to a batch run over all so far.
 
     Ranks, scaling and forests span a ticker's whole history, so one bar can change any of its
-    rows. Each batch therefore recomputes the tickers that it touches, and only those. Bars and
-    results are bucketed by ticker, so buckets without such a ticker are neither read nor written.
+    rows. Each batch therefore recomputes the tickers that it touches, and only those. It reads
+    their buckets of the history, but writes only the months that it has bars for. ``buckets`` and
+    ``history_buckets`` are fixed when the tables are first written.
     """
 
     def __init__(
@@ -48,45 +49,43 @@ class TickerRefresh(StreamJob):
         folder: str,
         derive: Callable[[DataFrame], DataFrame],
         schema: StructType,
+        buckets: int = DEFAULT_BUCKETS,
+        history_buckets: int = 1,
     ):
         super().__init__(folder)
-        buckets = hash_buckets(spark, "ticker")
+        by_ticker = hash_buckets("ticker", buckets)
         self.derive = derive
-        self.history = bar_history(spark, f"{folder}/bars", buckets)
-        self.results = StoredTable(spark, f"{folder}/results", schema, buckets)
+        self.history = bar_history(spark, f"{folder}/bars", history_buckets)
+        self.results = StoredTable(spark, f"{folder}/results", schema, by_ticker)
 
     def apply(self, batch: DataFrame) -> None:
         partitions = upsert_bars(self.history, batch)
         touched = dated(batch).select("ticker").distinct()
-        bars = self.history.read(partitions).join(touched, "ticker", "left_semi")
+        bars = read_buckets_of(self.history, partitions).join(touched, "ticker", "left_semi")
         self.results.replace(touched, self.derive(bars.select(*BAR.names)))
 
     def result(self) -> DataFrame:
         return self.results.read()
 
 
-def trend_refresh(spark: SparkSession, folder: str) -> TickerRefresh:
+def trend_refresh(spark: SparkSession, folder: str, **layout: int) -> TickerRefresh:
     """The job that keeps every ticker's trend and signal current."""
 
     def trends(bars: DataFrame) -> DataFrame:
         return analyze_trends(trend_features(bars))
 
-    return TickerRefresh(spark, folder, trends, record(TICKER, TREND))
+    return TickerRefresh(spark, folder, trends, record(TICKER, TREND), **layout)
 
 
-def anomaly_refresh(spark: SparkSession, folder: str) -> TickerRefresh:
+def anomaly_refresh(spark: SparkSession, folder: str, **layout: int) -> TickerRefresh:
     """The job that keeps the processed table current, refitting the touched tickers' forests."""
-
-    def processed(bars: DataFrame) -> DataFrame:
-        return detect_anomalies(engineer_features(bars))
-
-    return TickerRefresh(spark, folder, processed, PROCESSED)
+    return TickerRefresh(spark, folder, process_bars, PROCESSED, **layout)
 
 
-def crossover_refresh(spark: SparkSession, folder: str) -> TickerRefresh:
+def crossover_refresh(spark: SparkSession, folder: str, **layout: int) -> TickerRefresh:
     """The job that raises MACD buy alerts and withdraws those that a correction undoes."""
 
     def alerts(bars: DataFrame) -> DataFrame:
-        return crossover_alerts(engineer_features(bars))
+        return crossover_alerts(series_features(bars))
 
-    return TickerRefresh(spark, folder, alerts, ALERT)
+    return TickerRefresh(spark, folder, alerts, ALERT, **layout)

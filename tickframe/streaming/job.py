@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.workspace import cached
+from tickframe.workspace import cached, scratch_scope
 
 
 class StreamJob(ABC):
@@ -31,7 +31,7 @@ class StreamJob(ABC):
         """Follow a stream at an interval such as ``"1 minute"``, or else until it has no more."""
 
         def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-            with cached(batch):
+            with scratch_scope(), cached(batch):
                 self.apply(batch)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}

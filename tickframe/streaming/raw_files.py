@@ -1,22 +1,33 @@
-"""The streaming job that analyses raw CSV files as they land."""
+"""The streaming jobs that analyse raw CSV files as they land."""
+
+import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.operators.features import trend_features
 from tickframe.operators.trends import analyze_trends
-from tickframe.schema import COVERAGE, TICKER, TREND, record
-from tickframe.sources.raw_csv import file_tickers, parse_raw_files
-from tickframe.sources.store import StoredTable, hash_buckets
+from tickframe.schema import COVERAGE, STRING, TICKER, TREND, record
+from tickframe.sources.files import file_names, read_files
+from tickframe.sources.listing import ENTRY
+from tickframe.sources.raw_csv import RAW_SUFFIX, file_tickers, parse_raw_files
+from tickframe.sources.store import DEFAULT_BUCKETS, StoredTable, hash_buckets
 from tickframe.streaming.job import StreamJob
+from tickframe.workspace import materialize
+
+logger = logging.getLogger(__name__)
+
+HANDLED_FILE = record(record(file_name=STRING), ENTRY[1:3])
 
 
 class RawFileSignals(StreamJob):
     """Keeps a trend and signal per raw file. A file is a whole history, so no bars are stored."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(folder)
-        schema, buckets = record(TICKER, TREND, COVERAGE), hash_buckets(spark, "ticker")
-        self.signals = StoredTable(spark, f"{folder}/signals", schema, buckets)
+        schema, by_ticker = record(TICKER, TREND, COVERAGE), hash_buckets("ticker", buckets)
+        self.signals = StoredTable(spark, f"{folder}/signals", schema, by_ticker)
 
     def apply(self, batch: DataFrame) -> None:
         trends = analyze_trends(trend_features(parse_raw_files(batch)))
@@ -24,3 +35,42 @@ class RawFileSignals(StreamJob):
 
     def result(self) -> DataFrame:
         return self.signals.read()
+
+
+class LandedFileSignals(RawFileSignals):
+    """The same for the CSV files in ``landing``, which it looks at on every tick of a clock.
+
+    Spark's file stream never sees a name such as ``.DJI_raw.csv``, nor a file that is replaced. So
+    this job keeps its own table of the files that it has handled, by name, size and time. A file is
+    entered there after its signal is stored, and one that cannot be read is tried again next time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        landing: str,
+        files_per_batch: int | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
+        super().__init__(spark, folder, buckets)
+        self.spark, self.landing, self.files_per_batch = spark, landing, files_per_batch
+        by_name = hash_buckets("file_name", buckets)
+        self.handled = StoredTable(spark, f"{folder}/handled", HANDLED_FILE, by_name)
+
+    def apply(self, batch: DataFrame) -> None:
+        landed = file_names(self.spark, self.landing).where(F.col("file_name").endswith(RAW_SUFFIX))
+        waiting = materialize(landed.join(self.handled.read(), landed.columns, "anti"), "waiting")
+        count = waiting.count()
+        batches = math.ceil(count / (self.files_per_batch or max(count, 1)))
+        for turn in range(batches):
+            self._handle(waiting.where(f"pmod(hash(file_name), {batches}) = {turn}"))
+
+    def _handle(self, entries: DataFrame) -> None:
+        files = materialize(read_files(self.spark, self.landing, entries), "landed-files")
+        if unreadable := files.where("error IS NOT NULL").count():
+            logger.warning("%d files in %s could not be read", unreadable, self.landing)
+        readable = files.where("error IS NULL")
+        super().apply(readable)
+        names = readable.select("file_name")
+        self.handled.replace(names, entries.join(names, "file_name", "semi"))

@@ -12,37 +12,38 @@ from tickframe.streaming.job import StreamJob
 
 TRADE_BAR = record(record(TICKER, bar_start=WALL_CLOCK), BAR_VALUES[: len(OHLCV)], trade_count=LONG)
 
-BY_DAY = "unix_date(cast(bar_start AS date))"
+BY_HOUR = "unix_date(cast(bar_start AS date)) * 24 + hour(bar_start)"
 
 
 class TradeBars(StreamJob):
     """Keeps bars of one interval current. A late trade revises its bar; a repeat does not.
 
-    Trades are appended to a log by trading day, and the bars that a batch falls into are rebuilt
-    from the log. Rebuilding drops copies, so appending a batch twice is harmless.
+    Trades are appended to a log, and the bars that a batch falls into are rebuilt from it.
+    Rebuilding drops copies, so appending a batch twice is harmless. Log and bars are partitioned by
+    the hour in which a bar starts, so a batch reads and writes only the hours that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str = "5m"):
         super().__init__(folder)
         self.spark, self.interval = spark, interval
         self.log = f"{folder}/trades"
-        self.bars = StoredTable(spark, f"{folder}/bars", TRADE_BAR, BY_DAY)
+        self.bars = StoredTable(spark, f"{folder}/bars", TRADE_BAR, BY_HOUR)
 
     def apply(self, batch: DataFrame) -> None:
         incoming = self._with_bar_start(usable_trades(batch))
-        days = self.bars.partitions_of(incoming)
-        if not days:
+        hours = self.bars.partitions_of(incoming)
+        if not hours:
             return
-        by_day = incoming.select(*TRADE.names, F.expr(BY_DAY).alias("day"))
-        by_day.write.partitionBy("day").parquet(self.log, mode="append")
+        by_hour = incoming.select(*TRADE.names, F.expr(BY_HOUR).alias("hour"))
+        by_hour.hint("rebalance", "hour").write.partitionBy("hour").parquet(self.log, mode="append")
 
         touched = incoming.select("ticker", "bar_start").distinct()
-        logged = self.spark.read.schema(TRADE).parquet(*(f"{self.log}/day={day}" for day in days))
+        logged = self.spark.read.schema(TRADE).parquet(*(f"{self.log}/hour={n}" for n in hours))
         # Spark splits a skewed join only if both sides come straight from a shuffle.
         reshuffled = touched.hint("rebalance")
         affected = self._with_bar_start(logged).join(reshuffled, touched.columns, "left_semi")
         rebuilt = trade_bars(clean_trades(affected.select(*TRADE.names)), self.interval)
-        self.bars.replace(touched, rebuilt, days)
+        self.bars.replace(touched, rebuilt, hours)
 
     def result(self) -> DataFrame:
         return self.bars.read()

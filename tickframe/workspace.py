@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tickframe.session import is_local, shuffle_width
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scoped_folders: ContextVar[list | None] = ContextVar("scoped_folders", default=None)
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -53,9 +55,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (made := _scoped_folders.get()) is not None:
+        made.append((spark, location.toString()))
     return location.toString()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, as a stream must per batch."""
+    made = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for spark, folder in made:
+            _remove_scratch(spark, folder)
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, location = hadoop_path(spark, folder)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return a scan of that table.
 
@@ -92,9 +115,7 @@ def release(*tables: DataFrame) -> None:
     """Remove scratch tables that nothing will read again. Any other frame is left alone."""
     for table in tables:
         if folder := _scratch_tables.pop(table, None):
-            file_system, location = hadoop_path(table.sparkSession, folder)
-            file_system.cancelDeleteOnExit(location)
-            file_system.delete(location, True)
+            _remove_scratch(table.sparkSession, folder)
 
 
 @contextmanager
