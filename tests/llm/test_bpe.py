@@ -51,7 +51,7 @@ def test_any_text_cut_anywhere_gives_the_librarys_ids_and_text(both):
 
 @pytest.mark.parametrize(
     "text",
-    ["a" * 9_001, "!?" * 4_000, " " * 8_000 + "x", "世界" * 2_000, prose(2_000, 0).replace(" ", "")],
+    ["a" * 9001, "!?" * 4000, " " * 8000 + "x", "世界" * 2000, "".join(prose(2000, 0).split())],
     ids=["letter", "marks", "blanks", "ideographs", "syllables"],
 )
 def test_an_endless_word_needs_only_the_lookahead(both, text):
@@ -103,4 +103,5 @@ def test_readable_decoding_skips_null_and_unknown_ids(spark):
     ids = Tokenizer.from_file(path).encode("Grüße  世界").ids
     rows = [{"doc_id": 1, "token_ids": [None, -1, *ids, 10**6]}, {"doc_id": 2}]
     tokens = frame(spark, rows, "doc_id long, token_ids array<int>")
-    assert bag(decode_documents(tokens, path, readable=True)) == bag([(1, "grüße 世界 "), (2, "")])
+    decoded = decode_documents(tokens, path, readable=True)
+    assert bag(decoded) == bag([(1, "grüße 世界 "), (2, "")])

@@ -32,7 +32,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(docs, rows):
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
     assert bag(kept) <= bag(docs)
-    assert bag(kept.select("doc_id")) == bag(row[:1] for row in expected_copies(rows, min) if row[3])
+    survivors = [(doc_id,) for doc_id, _, _, stays, _ in expected_copies(rows, min) if stays]
+    assert bag(kept.select("doc_id")) == bag(survivors)
 
 
 def test_a_huge_group_and_texts_that_start_alike_are_spread_over_tasks(spark):

@@ -27,7 +27,9 @@ def skewed_rows() -> list[dict]:
 
 
 def check_plan(plan, rows):
-    sized = [(row["doc_id"], row["source"], len(plain.as_bytes(row["text"]).split())) for row in rows]
+    sized = [
+        (row["doc_id"], row["source"], len(plain.as_bytes(row["text"]).split())) for row in rows
+    ]
     assert bag(row[:3] for row in plan) == bag(sized)
     sizes = Counter()
     for _, source, size in sized:

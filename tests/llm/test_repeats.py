@@ -61,7 +61,7 @@ def test_bytes_of_odd_texts(docs, rows):
 
 @pytest.mark.parametrize("window, crowd", [(1, 1_000), (12, 1_000), (12, 6)])
 def test_words_across_many_shards_and_crowded_anchors(spark, window, crowd):
-    rows = patchwork(["a ", "ab\n", "é  ", "a-very-long-word-one ", "a-very-lengword-one "], window)
+    rows = patchwork(["a ", "ab\n", "é  ", "same-top-1-same-end ", "same-top-2-same-end "], window)
     check_words(documents(spark, rows), rows, window, shard_bytes=2_000, stretches_per_anchor=crowd)
 
 

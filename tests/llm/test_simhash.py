@@ -63,6 +63,7 @@ def test_the_trie_connects_what_all_pairs_would(spark, distance, per_task):
 def test_components_of_a_long_chain_a_star_and_repeated_links(spark):
     chain = random.Random(0).sample(range(-30, 30), 60)
     links = [*zip(chain, chain[1:]), *((500, i) for i in range(100, 140)), (700, 701), (700, 701)]
-    table = frame(spark, [{"low": min(ends), "high": max(ends)} for ends in links], "low long, high long")
+    ordered = [{"low": min(ends), "high": max(ends)} for ends in links]
+    table = frame(spark, ordered, "low long, high long")
     nodes = {node for ends in links for node in ends}
     assert bag(connected_components(table)) == bag(plain.components(nodes, links).items())

@@ -33,6 +33,8 @@ MAX_LANGUAGES = 10_000
 # The relative frequency assumed for a feature that a language lacks.
 _UNSEEN_SHARE = 1e-7
 _WHOLE_WORD = 0
+# An endless run of letters is learned in pieces, so that no row holds all its n-grams.
+_WORD_PIECE = ".{1,1000}"
 # Bytes of text times languages that are scored at once.
 _SCORING_CELLS = 12 << 20
 
@@ -71,7 +73,7 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, score * means.any(axis=1)], ["lang_pred", "score"])
 
     def _score_words(self, words: pa.Array) -> np.ndarray:
-        """Per word a 1 if it has a letter, then its log frequency above unseen in each language."""
+        """Per word a 1 if it has a letter, then by language its log frequency above unseen."""
         scores = np.zeros((len(words), len(self.languages)))
         lettered = _has_letter(words).to_numpy(zero_copy_only=False)
         pending = np.flatnonzero(lettered)
@@ -123,6 +125,7 @@ def train_language_model(
         .where(drawn)
         .select("lang", valid_text().alias("text"))
         .mapInArrow(_count_words, "lang string, word string, uses long")
+        .withColumn("word", F.explode(F.regexp_extract_all("word", F.lit(_WORD_PIECE), 0)))
         .groupBy("lang", "word")
         .agg(F.sum("uses").alias("uses"))
     )
@@ -173,7 +176,8 @@ def _prediction(model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(model.predict, text_slices(batches, _SCORING_CELLS // (len(model.languages) + 1)))
+        slice_bytes = _SCORING_CELLS // (len(model.languages) + 1)
+        return map(model.predict, text_slices(batches, slice_bytes))
 
     return predict_language(valid_text())
 

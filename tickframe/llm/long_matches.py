@@ -97,7 +97,8 @@ def _cut(window: int, width: int, documents: pa.RecordBatch, ties: pa.Table) ->
     parent = np.repeat(np.arange(len(runs)), runs)
     run = nearest[parent] + np.arange(len(parent)) - offsets_of(runs)[parent]
     position = position[parent] - run * width
-    first, last = np.maximum(first[parent], position - width + 1), np.minimum(last[parent], position)
+    first = np.maximum(first[parent], position - width + 1)
+    last = np.minimum(last[parent], position)
 
     cores, digests = bytearray(), bytearray()
     for core, start, end in zip(map(int, position), map(int, first), map(int, last + window)):

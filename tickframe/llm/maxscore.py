@@ -67,9 +67,11 @@ def top_k_search(
         found = [np.empty((3, 0), np.int64)]
         if len(documents):
             index = InvertedIndex(documents)
-            for own, terms, weights in zip(block["id"].to_pylist(), block["terms"], block["weights"]):
-                ids, scores = index.search(terms.values.to_numpy(), weights.values.to_numpy(), k + 1)
-                found.append(np.stack((np.full(len(ids), own), ids, scores))[:, ids != own][:, :k])
+            for query in block.to_pylist():
+                terms, weights = (np.array(query[name], np.int64) for name in ("terms", "weights"))
+                ids, scores = index.search(terms, weights, k + 1)
+                hits = np.stack((np.full(len(ids), query["id"]), ids, scores))
+                found.append(hits[:, ids != query["id"]][:, :k])
         return pa.table(list(np.hstack(found)), ["query_id", "id", "score"])
 
     indexed = corpus.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)})

@@ -11,7 +11,7 @@ SPANS_TYPE = "array<struct<start: long, end: long>>"
 
 
 class Removal(NamedTuple):
-    """Per symbol whether it stays; per document how many go, and the maximal runs that they form."""
+    """Per symbol whether it stays; per document how many go, and their maximal runs."""
 
     kept: np.ndarray
     counts: np.ndarray

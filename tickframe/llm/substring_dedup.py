@@ -67,7 +67,7 @@ def remove_repeated_passages(
     phrases = _confirm_phrases(_suspect_stretches(shards, window, stretches_per_anchor), window)
     schema = f"{id_field(docs)}, n_words long, n_removed long, spans {SPANS_TYPE}, kept binary"
     cleaned = map_shards_with(shards, phrases, _remove_phrases, schema)
-    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "spans", "string(kept) AS kept_text")
+    return cleaned.withColumn("kept_text", F.col("kept").cast("string")).drop("shard", "kept")
 
 
 class _Words:
@@ -133,7 +133,8 @@ def _cut_stretches(window: int, documents: pa.RecordBatch, suspects: pa.Table) -
     wanted = np.isin(hashes, suspects["anchor"].to_numpy())
     crowded = set(suspects["anchor"].filter(suspects["crowded"]).to_pylist())
     text, bounds, found = words.data.tobytes(), words.bounds, Counter()
-    for anchor, first, last in np.column_stack((hashes, *stretches[1:]))[wanted].tolist():
+    rows = np.column_stack((hashes, stretches.first, stretches.last))[wanted]
+    for anchor, first, last in map(np.ndarray.tolist, rows):
         if anchor in crowded:
             for start in range(first, last + 1):
                 found[None, text[bounds[start] : bounds[start + window]]] += 1

@@ -43,8 +43,8 @@ def remove_repeated_bytes(
         shards, reduce(DataFrame.union, ties), min_length, index.head_bytes, kinds_per_core
     )
     release(*ties)
-    schema = f"{id_field(docs)}, n_bytes long, n_removed long, spans {SPANS_TYPE}, kept_bytes binary"
-    return map_shards_with(shards, spans, _remove, schema).drop("shard")
+    results = f"n_bytes long, n_removed long, spans {SPANS_TYPE}, kept_bytes binary"
+    return map_shards_with(shards, spans, _remove, f"{id_field(docs)}, {results}").drop("shard")
 
 
 def _remove(documents: pa.RecordBatch, spans: pa.Table) -> list:
