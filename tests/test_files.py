@@ -66,7 +66,8 @@ def test_a_flat_folder_is_listed_by_several_tasks(spark, tmp_path):
         (tmp_path / str(number)).touch()
     listed = files.file_names(spark, str(tmp_path))
     assert sorted(int(row.file_name) for row in listed.collect()) == list(range(200))
-    assert len(listed.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 2)
+    tasks = listed.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks >= min(spark.sparkContext.defaultParallelism, 2)
 
 
 def test_the_sessions_credentials_and_endpoint_reach_the_tasks(spark, setting):

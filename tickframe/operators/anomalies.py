@@ -188,7 +188,8 @@ def process_bars(
     inputs = ["complete", *("close" if name == "macd_diff" else name for name in DETECTOR_FEATURES)]
     carried = [quoted(name) for name in dict.fromkeys([*kept, *inputs]) if name != "macd_diff"]
     marked = add_native_features(bars, series).select(carried)
-    scored = map_series(marked, series, inputs, score_complete_rows, ["macd_diff", "score", "cutoff"])
+    outputs = ["macd_diff", "score", "cutoff"]
+    scored = map_series(marked, series, inputs, score_complete_rows, outputs)
     return _with_verdict(scored.where("complete"), map(quoted, kept))
 
 

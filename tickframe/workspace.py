@@ -102,7 +102,8 @@ def materialize_bucketed(frame: DataFrame, purpose: str, key: str) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark, purpose)
     name = f"scratch_{uuid.uuid4().hex}"
-    writer = frame.write.bucketBy(shuffle_width(spark), key).sortBy(key)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = frame.write.bucketBy(min(shuffle_width(spark), most), key).sortBy(key)
     writer.saveAsTable(name, format="parquet", path=f"{folder}/rows", compression="zstd")
     table = spark.table(name)
     # The resolved scan remembers the buckets, and dropping an external table keeps its files.
