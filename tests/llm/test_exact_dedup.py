@@ -44,8 +44,8 @@ def test_a_huge_group_and_texts_that_start_alike_are_spread_over_tasks(spark):
     assert max(bag(found.select(F.spark_partition_id(), F.col("kept").isNull())).values()) < 1_300
 
 
-def test_equal_checksums_do_not_make_texts_equal(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "_checksum", lambda column: F.lit("0" * 16))
+def test_equal_hashes_do_not_make_texts_equal(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_hash_digits", lambda column: F.lit("0" * 16))
     rows = numbered([f"{prose(30, 0)} {i % 5}" for i in range(12)])
     assert bag(find_copies(documents(spark, rows))) == bag(expected_copies(rows, min))
 

@@ -130,12 +130,12 @@ def _head(content: Column) -> Column:
 
 
 def _content_key() -> Column:
-    return F.concat(_head(F.col("content")), _checksum("content"))
+    return F.concat(_head(F.col("content")), _hash_digits("content"))
 
 
 def _sort_key() -> Column:
-    return F.concat(_content_key(), _checksum("doc_id"))
+    return F.concat(_content_key(), _hash_digits("doc_id"))
 
 
-def _checksum(column: str) -> Column:
+def _hash_digits(column: str) -> Column:
     return F.lpad(F.hex(F.xxhash64(column)), 16, "0")
