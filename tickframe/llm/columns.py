@@ -1,6 +1,8 @@
 """Column expressions and naming that the corpus operators share."""
 
 import string
+from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,17 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
+def partition_start(totals: Mapping[int, int], part: str) -> Column:
+    """The sum of ``totals`` over the partitions before the one that the column ``part`` numbers."""
+    sums = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    return F.get(F.split(F.lit(",".join(map(str, sums))), ",").cast("array<long>"), part)
+
+
+def id_field(docs: DataFrame) -> str:
+    """The declaration of ``doc_id`` with the type that it has in ``docs``."""
+    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+
+
 def set_aside(docs: DataFrame, *used: str) -> DataFrame:
     """Rename all columns but ``used``, so that none can clash with an operator's own."""
     return docs.toDF(*_working_names(docs, used))

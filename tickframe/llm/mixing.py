@@ -10,12 +10,11 @@ neither a large source nor a large group of equally long documents ends up in on
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.columns import WORD_PATTERN, set_aside, take_back, text_or_empty
+from tickframe.llm.columns import WORD_PATTERN, partition_start, set_aside, take_back, text_or_empty
 from tickframe.workspace import materialize
 
 SLICES_PER_SIZE = 512
@@ -37,8 +36,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
         "sources",
     )
     counts = dict(numbered.groupBy("part").count().collect())
-    before = [0, *accumulate(counts.get(part, 0) for part in range(max(counts, default=0)))]
-    turn = (F.get(F.lit(before), "part") + F.col("place")) % len(cycle)
+    turn = (partition_start(counts, "part") + F.col("place")) % len(cycle)
     weight = F.get(F.lit([float(weight) for weight in cycle]), turn.cast("int"))
     return numbered.select("source", weight.alias("weight"))
 

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickframe.llm.arrays import bytes_and_offsets, even_runs
-from tickframe.llm.columns import text_or_empty
+from tickframe.llm.columns import id_field, text_or_empty
 from tickframe.workspace import materialize_bucketed
 
 SHARD_BYTES = 4 << 20
@@ -45,11 +45,6 @@ def store_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     return materialize_bucketed(rows.mapInArrow(cut, schema), "shards", "shard")
 
 
-def id_field(docs: DataFrame) -> str:
-    """The declaration of ``doc_id`` with the type that it has in ``docs``."""
-    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
-
-
 def split_evenly(shards: DataFrame, parts: int) -> list[DataFrame]:
     """Divide the shards by ranges of their ids. A scan of one part skips the others' files."""
     edges = [2**64 * part // parts - 2**63 for part in range(parts + 1)]

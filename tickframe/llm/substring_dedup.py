@@ -31,8 +31,9 @@ from tickframe.llm.arrays import (
     rows_of,
     text_slices,
 )
+from tickframe.llm.columns import id_field
 from tickframe.llm.minimizers import Stretches, find_stretches
-from tickframe.llm.shards import SHARD_BYTES, id_field, map_shards, map_shards_with, store_shards
+from tickframe.llm.shards import SHARD_BYTES, map_shards, map_shards_with, store_shards
 from tickframe.llm.spans import SPANS_TYPE, remove_spans
 from tickframe.operators.skew import join_spreading_hot_keys
 from tickframe.workspace import materialize, release

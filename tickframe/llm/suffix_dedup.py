@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickframe.llm.arrays import bytes_and_offsets, cut_bytes, offsets_of
+from tickframe.llm.columns import id_field
 from tickframe.llm.long_matches import KINDS_PER_CORE, repeated_spans
-from tickframe.llm.shards import SHARD_BYTES, id_field, map_shards_with, split_evenly, store_shards
+from tickframe.llm.shards import SHARD_BYTES, map_shards_with, split_evenly, store_shards
 from tickframe.llm.spans import SPANS_TYPE, remove_spans
 from tickframe.llm.suffix_index import SuffixIndex
 from tickframe.workspace import release

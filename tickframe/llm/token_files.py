@@ -5,10 +5,9 @@ records each page's id range, so a filter on ``doc_id`` reads only the token pag
 Lengths and positions are columns of their own and can be read without touching a token.
 """
 
-import json
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from typing import Literal
 
 import numpy as np
@@ -18,9 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.arrays import SLICE_BYTES, bytes_and_offsets, even_runs, list_offsets
-from tickframe.llm.columns import valid_text
+from tickframe.llm.columns import id_field, partition_start, valid_text
 from tickframe.llm.piece_encoder import PieceEncoder
-from tickframe.llm.shards import id_field
 
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
@@ -100,8 +98,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = spark.read.parquet(path)
     totals = dict(rows.groupBy("part").sum("n_tokens").collect())
-    before = [0, *accumulate(totals.get(part, 0) for part in range(max(totals, default=0)))]
-    start = F.get(F.from_json(F.lit(json.dumps(before)), "array<long>"), "part") + F.col("offset")
+    start = partition_start(totals, "part") + F.col("offset")
     return rows.select("doc_id", start.alias("start"), "n_tokens", "token_ids")
 
 
