@@ -1,10 +1,14 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All
-but the last return the columns of their input. Nulls, empty and very long texts, repeated rows,
-extra columns and empty tables get the results that the operators define for them.
+but the last return the columns of their input, extra ones of any name included. Texts of any length
+count whole, null and repeated ids are allowed, and an empty table stays empty.
+
+Run it as ``corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.llm import settings
@@ -13,32 +17,50 @@ from tickframe.llm.language_id import keep_identified, train_language_model
 from tickframe.llm.mixing import cyclic_weights, mix_sources
 from tickframe.llm.queries import audited_tokens, documents
 from tickframe.llm.simhash import drop_near_duplicates
+from tickframe.session import build_session
 from tickframe.workspace import materialize, release
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled rows and drop the texts that are in none of them."""
+    """Learn the languages from the labelled rows and drop the texts that are in none of them.
+
+    Null, empty and other texts without a letter go. Unlabelled and repeated rows are judged like
+    any other.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep the one with the largest id."""
+    """Of texts that differ at most in the case of A to Z, keep the one with the largest id.
+
+    Null equals the empty text, a null id loses to any other, and a repeated row stays once.
+    """
     return drop_copies(docs, settings.SURVIVING_COPY)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that close SimHash fingerprints connect, keep the one with the smallest id."""
+    """Of texts that close SimHash fingerprints connect, keep the one with the smallest id.
+
+    Null and blank texts form one group, a null id loses to any other, and a repeated row stays
+    once.
+    """
     return drop_near_duplicates(docs, settings.SHINGLE_WORDS, settings.MAX_BIT_DISTANCE)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its weighted share of the words."""
+    """Repeat or leave out documents until every source has its weighted share of the words.
+
+    A null source is one more source, a null text has no words, and repeated rows count separately.
+    """
     weights = cyclic_weights(docs, settings.SOURCE_WEIGHTS)
     return mix_sources(docs, weights, settings.MIX_BUDGET, settings.MAX_EPOCHS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of token ids per row of the mix, with digests of the ids and of their decoding."""
+    """One row of token ids per row of the mix, with digests of the ids and of their decoding.
+
+    A null or blank text has no ids, and a repeated row is encoded again.
+    """
     return audited_tokens(docs)
 
 
@@ -58,3 +80,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize(stage(spark, docs, sf_dir), name)
         release(earlier)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
