@@ -24,7 +24,7 @@ from tickframe.operators.per_series import as_matrix, map_series, reduce_series
 from tickframe.operators.quantiles import exact_quantile
 from tickframe.schema import DETECTOR_FEATURES, DOUBLE, LONG, record
 from tickframe.series import DAILY
-from tickframe.workspace import materialize
+from tickframe.workspace import materialize, release
 
 MODEL = record(
     training_rows=LONG,
@@ -135,6 +135,7 @@ def pooled_anomalies(
             yield pa.array(Forest(*model.value).score(as_matrix(columns)))
 
     scored = materialize(pool.withColumn("score", pooled_score(*names)).drop(*names), "scores")
+    release(pool)
     cutoff = exact_quantile(scored, "score", cutoff_quantile(contamination))
     return classify(flag_above(scored, cutoff.scalar()))
 
