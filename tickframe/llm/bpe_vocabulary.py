@@ -2,8 +2,10 @@
 
 import json
 import re
+from array import array
 from pathlib import Path
 
+import numpy as np
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 # The word pattern that a ByteLevel pre-tokenizer applies by itself.
@@ -22,6 +24,8 @@ _SQUEEZE_BLANKS = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": "
 _LATIN = "".join(map(chr, range(0x300)))
 _BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
 _NO_MERGE = 1 << 29
+# Among more pairs than this, NumPy finds the best one faster than a list does.
+_LONGEST_LIST_SEARCH = 64
 
 
 class BpeVocabulary:
@@ -75,9 +79,13 @@ class BpeVocabulary:
         if ends_word:
             ids[-1] = self._final[data[-1]]
         pairs = [ranks[left].get(right, _NO_MERGE) for left, right in zip(ids, ids[1:])]
-        while pairs and (best := min(pairs)) != _NO_MERGE:
-            at = pairs.index(best)
-            ids[at] = token = merged[best]
+        if long := len(pairs) > _LONGEST_LIST_SEARCH:
+            pairs = array("i", pairs)
+        while pairs:
+            at = int(np.frombuffer(pairs, np.int32).argmin()) if long else pairs.index(min(pairs))
+            if pairs[at] == _NO_MERGE:
+                break
+            ids[at] = token = merged[pairs[at]]
             del ids[at + 1], pairs[at]
             if at:
                 pairs[at - 1] = ranks[ids[at - 1]].get(token, _NO_MERGE)

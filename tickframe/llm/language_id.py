@@ -67,10 +67,10 @@ class LanguageModel:
         counts, *sums = (range_sums(column[occurrences], offsets) for column in per_chunk.T)
 
         means = np.column_stack(sums) / np.maximum(counts, 1)[:, None]
-        score = 1 / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1)
+        score = means.any(axis=1) / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1)
         best = np.where(counts > 0, means.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, score * means.any(axis=1)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
 
     def _score_words(self, words: pa.Array) -> np.ndarray:
         """Per word a 1 if it has a letter, then by language its log frequency above unseen."""
