@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm import plain
 from tests.llm.corpus import bag
 from tests.support import frame
-from tickframe.llm.maxscore import InvertedIndex, quantize, top_k_search
+from tickframe.llm.maxscore import InvertedIndex, Postings, quantize, top_k_search
 
 EMBEDDING = "vec_id long, embedding array<float>, id string, weights int, shard int"
 
@@ -37,16 +37,15 @@ def test_pruning_never_changes_the_result(vectors, query, k):
 
 def test_the_long_list_of_a_weak_term_is_only_probed(monkeypatch):
     vectors = {i: {0: 1 + i % 3} | ({1: 50 + i} if i < 20 else {}) for i in range(5_000)}
-    index, probed = index_of(vectors), []
-    probe = index._probe
+    traverse, traversed = Postings.traverse, []
 
-    def counting(query, candidates):
-        probed.append(len(candidates))
-        return probe(query, candidates)
+    def counting(postings, *arguments):
+        traversed.append(len(postings.documents))
+        traverse(postings, *arguments)
 
-    monkeypatch.setattr(index, "_probe", counting)
-    assert search(index, {0: 1, 1: 1}, 3) == plain.top_k(vectors, {0: 1, 1: 1}, 3)
-    assert len(probed) == 3 and max(probed) <= 20
+    monkeypatch.setattr(Postings, "traverse", counting)
+    assert search(index_of(vectors), {0: 1, 1: 1}, 3) == plain.top_k(vectors, {0: 1, 1: 1}, 3)
+    assert traversed == [20]
 
 
 @pytest.mark.parametrize("sizes", [{}, {"postings_per_shard": 40, "queries_per_block": 4}])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickframe.workspace import materialize
 
 POSTINGS_PER_SHARD = 1_000_000
-QUERIES_PER_BLOCK = 256
+QUERIES_PER_BLOCK = 4_096
 
 # Documents scored in full, per wanted result, to get a first threshold.
 _SEEDS_PER_RESULT = 8
@@ -85,6 +85,36 @@ def top_k_search(
     )
 
 
+class Postings:
+    """The documents that have one term, in order, and its weight in each.
+
+    A list that holds most documents of its shard is also kept by position and needs no searching.
+    """
+
+    def __init__(self, documents: np.ndarray, weights: np.ndarray, shard_size: int):
+        self.documents, self.weights, self._by_position = documents, weights, None
+        if 2 * len(documents) > shard_size:
+            self._by_position = np.zeros(shard_size, np.int64)
+            self._by_position[documents] = weights
+
+    def traverse(self, factor: int, scores: np.ndarray) -> None:
+        """Add ``factor`` times every posting to its document's score."""
+        if self._by_position is None:
+            np.add.at(scores, self.documents, factor * self.weights)
+        else:
+            scores += factor * self._by_position
+
+    def probe(self, candidates: np.ndarray) -> np.ndarray:
+        """The term's weight in just these documents."""
+        if self._by_position is not None:
+            return self._by_position[candidates]
+        at = self.documents[:-1].searchsorted(candidates)
+        return (self.documents[at] == candidates) * self.weights[at]
+
+
+type Query = list[tuple[Postings, int]]
+
+
 class InvertedIndex:
     """One shard's posting lists, each in document order and with its extreme weights."""
 
@@ -101,6 +131,7 @@ class InvertedIndex:
         self._offsets = np.append(starts, len(order)).tolist()
         self._lowest = np.minimum.reduceat(self._weights, starts)
         self._highest = np.maximum.reduceat(self._weights, starts)
+        self._opened: dict[int, Postings] = {}
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int):
         """The ids and scores of the ``k`` best documents, best first."""
@@ -109,16 +140,15 @@ class InvertedIndex:
         slots, weights = slots[present], weights[present]
         bounds = np.maximum(weights * self._lowest[slots], weights * self._highest[slots]).clip(0)
         order = np.argsort(bounds)
-        query = list(zip(slots[order].tolist(), weights[order].tolist()))
+        query = list(zip(map(self._postings, slots[order].tolist()), weights[order].tolist()))
         # The most that a term and all weaker ones can add to any score.
         ceilings = np.cumsum(bounds[order], dtype=float) * _BOUND_MARGIN
 
-        threshold = self._first_threshold(query, k)
+        threshold = _first_threshold(query, k)
         optional = int(np.searchsorted(ceilings, threshold))
         scores = np.zeros(len(self._ids), np.int64)
-        for slot, weight in query[optional:]:
-            documents, impacts = self._postings(slot)
-            np.add.at(scores, documents, weight * impacts)
+        for postings, weight in query[optional:]:
+            postings.traverse(weight, scores)
 
         # A document in no essential list falls short of a positive threshold by construction.
         headroom = ceilings[optional - 1] if optional else 0
@@ -126,39 +156,38 @@ class InvertedIndex:
         scores = scores[candidates]
         if len(candidates) > k:
             leaders = np.argpartition(scores, -k)[-k:]
-            completed = scores[leaders] + self._probe(query[:optional], candidates[leaders])
+            completed = scores[leaders] + _probe(query[:optional], candidates[leaders])
             threshold = max(threshold, completed.min())
         for term in reversed(range(optional)):
             competitive = threshold - scores <= ceilings[term]
             candidates = candidates[competitive]
-            scores = scores[competitive] + self._probe([query[term]], candidates)
+            scores = scores[competitive] + _probe([query[term]], candidates)
         best = np.argsort(-scores, kind="stable")[:k]
         return self._ids[candidates[best]], scores[best]
 
-    def _first_threshold(self, query: list[tuple[int, int]], k: int) -> int:
-        """A score that ``k`` documents reach: from those that the strongest term favours."""
-        if not query:
-            return _NO_THRESHOLD
-        slot, weight = query[-1]
-        documents, impacts = self._postings(slot)
-        if len(documents) < k:
-            return _NO_THRESHOLD
-        wanted = min(k * _SEEDS_PER_RESULT, len(documents))
-        seeds = documents[np.argpartition(weight * impacts, -wanted)[-wanted:]]
-        return np.sort(self._probe(query, np.sort(seeds)))[-k]
-
-    def _probe(self, query: list[tuple[int, int]], candidates: np.ndarray) -> np.ndarray:
-        """What these terms add to the candidates' scores, found by skipping through the lists."""
-        scores = np.zeros(len(candidates), np.int64)
-        for slot, weight in query:
-            documents, impacts = self._postings(slot)
-            at = documents[:-1].searchsorted(candidates)
-            scores += (documents[at] == candidates) * impacts[at] * weight
-        return scores
-
-    def _postings(self, slot: int) -> tuple[np.ndarray, np.ndarray]:
-        start, end = self._offsets[slot], self._offsets[slot + 1]
-        return self._documents[start:end], self._weights[start:end]
+    def _postings(self, slot: int) -> Postings:
+        if slot not in self._opened:
+            own = slice(self._offsets[slot], self._offsets[slot + 1])
+            self._opened[slot] = Postings(self._documents[own], self._weights[own], len(self._ids))
+        return self._opened[slot]
+
+
+def _first_threshold(query: Query, k: int) -> int:
+    """A score that ``k`` documents reach: from those that the strongest term favours."""
+    if not query or len(query[-1][0].documents) < k:
+        return _NO_THRESHOLD
+    strongest, weight = query[-1]
+    wanted = min(k * _SEEDS_PER_RESULT, len(strongest.documents))
+    seeds = strongest.documents[np.argpartition(weight * strongest.weights, -wanted)[-wanted:]]
+    return np.sort(_probe(query, seeds))[-k]
+
+
+def _probe(query: Query, candidates: np.ndarray) -> np.ndarray:
+    """What these terms add to the candidates' scores."""
+    scores = np.zeros(len(candidates), np.int64)
+    for postings, weight in query:
+        scores += weight * postings.probe(candidates)
+    return scores
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
