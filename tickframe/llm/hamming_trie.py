@@ -40,8 +40,9 @@ def link_fingerprints(
                 yield _link_nodes(*sides, depth.as_py(), max_distance - errors.as_py())
 
     spark = prints.sparkSession
-    crowded = spark.range(1).selectExpr("0L AS left", "0L AS right", "0 AS errors")
-    ready = []
+    root = spark.range(1, numPartitions=1).selectExpr("0L AS left", "0L AS right", "0 AS errors")
+    # As literals, the root's keys would be folded away and leave joins without a condition.
+    crowded, ready = materialize(root, "node-pairs"), []
     for depth in range(_LEVELS_PER_JOB, BITS + 1, _LEVELS_PER_JOB):
         members = prints.select("fingerprint", _node_at(depth).alias("node"))
         pairs = materialize(_descend(crowded, members, max_distance), "node-pairs")
