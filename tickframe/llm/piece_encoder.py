@@ -12,9 +12,10 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tickframe.llm.arrays import bytes_and_offsets, cut_bytes, offsets_of
 
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 1_500_000
 
 _PIECES_PER_CALL = 128
+_BYTES_PER_LOOKUP = 1 << 15
 # The last UTF-8 byte of every white-space character.
 _BLANK_ENDINGS = bytes([*range(0x09, 0x0E), 0x20, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 
@@ -26,8 +27,8 @@ class PieceEncoder:
     pieces' ids are remembered. Any other kind of tokenizer is given the texts whole.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int):
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+    def __init__(self, definition: str, end_id: int):
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _certain_cuts(self._tokenizer) if _is_plain(self._tokenizer) else None
@@ -46,7 +47,9 @@ class PieceEncoder:
 
     def _encode_in_pieces(self, data: np.ndarray, offsets: np.ndarray):
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[1:-1] = self._cuts[data[:-1], data[1:]]
+        for start in range(0, len(data), _BYTES_PER_LOOKUP):
+            block = data[start : start + _BYTES_PER_LOOKUP + 1].astype(np.uint16)
+            is_edge[start + 1 : start + len(block)] = self._cuts.take(block[:-1] << 8 | block[1:])
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         pieces = cut_bytes(data, edges).dictionary_encode()
@@ -65,8 +68,10 @@ class PieceEncoder:
         slots[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = pieces.filter(slots < 0)
         slots[slots < 0] = len(self._pieces) + np.arange(len(new))
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._piece_ids = pa.concat_arrays([self._piece_ids, self._packed_ids(new)])
+        self._pieces, self._piece_ids = (
+            pa.concat_arrays([self._pieces, new]),
+            pa.concat_arrays([self._piece_ids, self._packed_ids(new)]),
+        )
         return slots
 
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:

@@ -8,6 +8,7 @@ Lengths and positions are columns of their own and can be read without touching
 import zlib
 from collections.abc import Iterator
 from itertools import pairwise
+from pathlib import Path
 from typing import Literal
 
 import numpy as np
@@ -49,10 +50,16 @@ def write_token_files(
     """
     if encoding not in _ENCODINGS:
         raise ValueError(f"encoding must be one of {sorted(_ENCODINGS)}, not {encoding!r}")
-    encoder = PieceEncoder(tokenizer_file, end_id)
+    # A worker loads a broadcast once, so the encoder that it keeps there, with the words that it
+    # has met, serves all its tasks of this job. The tokenizer file bounds what is sent.
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
+        state = per_worker.value
+        if "encoder" not in state:
+            state["encoder"] = PieceEncoder(state["definition"], end_id)
+        encoder, written = state["encoder"], 0
         for batch in batches:
             for start, stop in even_runs(bytes_and_offsets(batch["text"])[1], 2 * SLICE_BYTES):
                 token_ids = encoder.encode(batch["text"][start:stop])
@@ -75,6 +82,7 @@ def write_token_files(
         # Rows are long, so sizes must be looked at more often than every hundredth row.
         "parquet.page.size.row.check.min": 1,
         "parquet.page.size.row.check.max": 16,
+        "parquet.size.statistics.enabled": False,
     }
     # Text is smaller than its ids in a shuffle, so it is put in order first and encoded after.
     order = [F.col("doc_id"), F.xxhash64("text")]
