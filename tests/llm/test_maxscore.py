@@ -1,11 +1,14 @@
 import math
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tests.llm import plain
 from tests.llm.corpus import bag
@@ -48,6 +51,11 @@ def test_the_long_list_of_a_weak_term_is_only_probed(monkeypatch):
     assert traversed == [20]
 
 
+def test_the_index_reaches_an_executor_that_lacks_the_package():
+    load = "import pickle, sys; sys.modules['tickframe'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(InvertedIndex), check=True)
+
+
 @pytest.mark.parametrize("sizes", [{}, {"postings_per_shard": 40, "queries_per_block": 4}])
 def test_shards_and_blocks_merge_to_the_exact_result(spark, sizes):
     draw = random.Random(0)

@@ -112,7 +112,7 @@ class Postings:
         return (self.documents[at] == candidates) * self.weights[at]
 
 
-type Query = list[tuple[Postings, int]]
+Query = list[tuple[Postings, int]]
 
 
 class InvertedIndex:
