@@ -29,7 +29,7 @@ from tickframe.workspace import materialize, release
 
 KINDS_PER_CORE = 1_000
 
-_STRETCH = "position int, first int, last int, core long, digest binary"
+_STRETCH = "position int, first int, last int, core long, digest binary, seen boolean"
 _STRETCHES_AT_ONCE = 2_048
 
 
@@ -66,7 +66,9 @@ def _sort_out(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stretches that recur whole, and one of each kind for cores that are still undecided."""
     kinds = materialize(
         stretches.groupBy("core", "digest").agg(
-            F.count("*").alias("uses"), F.min(F.struct(*PLACE)).alias("example")
+            F.count("*").alias("uses"),
+            F.count_if(~F.col("seen")).alias("shards"),
+            F.min(F.struct(*PLACE)).alias("example"),
         ),
         "stretch-kinds",
     )
@@ -79,9 +81,11 @@ def _sort_out(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
     differing = join_spreading_hot_keys(kinds, cores, ["core"], "kinds", "digest")
     differing = materialize(differing.select("core", "kinds", "example.*"), "differing-stretches")
     release(cores)
-    recurring = kinds.where("uses > 1").select("digest", "uses")
-    whole = join_spreading_hot_keys(stretches, recurring, ["digest"], "uses", "shard ^ first")
-    return whole, differing
+    # A stretch seen before in its own shard needs no lookup, so periodic text makes no hot key.
+    recurring = kinds.where("uses > 1").select("digest", "shards")
+    unseen = stretches.where("NOT seen")
+    looked_up = join_spreading_hot_keys(unseen, recurring, ["digest"], "shards", "shard")
+    return looked_up.select(PLACE).union(stretches.where("seen").select(PLACE)), differing
 
 
 def _cut(window: int, width: int, documents: pa.RecordBatch, ties: pa.Table) -> list:
@@ -105,7 +109,9 @@ def _cut(window: int, width: int, documents: pa.RecordBatch, ties: pa.Table) ->
         cores += xxhash.xxh3_64_digest(data[core : core + window - width + 1])
         digests += xxhash.xxh3_128_digest(data[start:end], core - start)
     digest_column = cut_bytes(np.frombuffer(digests, np.uint8), 16 * np.arange(len(parent) + 1))
-    return [position, first, last, np.frombuffer(cores, np.int64), digest_column]
+    seen = np.ones(len(parent), bool)
+    seen[np.unique(np.frombuffer(digests, "S16"), return_index=True)[1]] = False
+    return [position, first, last, np.frombuffer(cores, np.int64), digest_column, seen]
 
 
 def _fetch(window: int, documents: pa.RecordBatch, wanted: pa.Table) -> list:
