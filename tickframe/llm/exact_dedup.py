@@ -38,30 +38,33 @@ def find_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     id, and just one of them if that row is repeated. A null id wins only where all ids are null.
     Other columns are ignored, and an empty table gives no rows.
     """
-    judged = _judge(docs.select("doc_id", "text"), keep)
+    judged = _judge(docs.select("doc_id", "text"), keep, passes_text=False)
     return judged.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     """The rows that ``find_copies`` keeps, unchanged and with all their columns."""
-    judged = _judge(set_aside(docs, "doc_id", "text"), keep)
+    judged = _judge(set_aside(docs, "doc_id", "text"), keep, passes_text=True)
     return take_back(judged.where("kept"), docs, "doc_id", "text")
 
 
-def _judge(rows: DataFrame, keep: Keep) -> DataFrame:
+def _judge(rows: DataFrame, keep: Keep, passes_text: bool) -> DataFrame:
     if keep not in _SURVIVORS:
         raise ValueError(f"keep must be one of {sorted(_SURVIVORS)}, not {keep!r}")
     best, best_first = _SURVIVORS[keep]
     rows = rows.withColumn("content", _normalised(text_or_empty()))
     splitters = _sample_splitters(rows)
+    ranged = rows.withColumn("range", _range_of(_sort_key(), splitters))
+    ranged = ranged.repartitionById(len(splitters) + 1, "range")
+    if passes_text:
+        # Normalising again costs processor time, but keeps a second text out of the shuffle.
+        ranged = ranged.withColumn("content", _normalised(text_or_empty()))
 
     in_order = Window.partitionBy("range").orderBy("content", best_first("doc_id"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     run = Window.partitionBy("range", "run")
     runs = (
-        rows.withColumn("range", _range_of(_sort_key(), splitters))
-        .repartitionById(len(splitters) + 1, "range")
-        .withColumn("leads", ~F.lag("content").over(in_order).eqNullSafe(F.col("content")))
+        ranged.withColumn("leads", ~F.lag("content").over(in_order).eqNullSafe(F.col("content")))
         .withColumn("run", F.count_if("leads").over(so_far))
         .withColumn("text_sha256", F.sha2("content", 256))
         .withColumns({"keep_id": best("doc_id").over(run), "group_size": F.count("*").over(run)})
