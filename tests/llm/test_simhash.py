@@ -5,9 +5,10 @@ import pytest
 
 from tests.llm import plain
 from tests.llm.corpus import bag
-from tests.support import frame
+from tests.support import frame, physical_plan
 from tickframe.llm.components import connected_components
 from tickframe.llm.hamming_trie import link_fingerprints
+from tickframe.llm.numbered import store_numbered, without_rows
 from tickframe.llm.simhash import drop_near_duplicates, find_near_duplicates
 
 
@@ -43,6 +44,13 @@ def test_one_row_of_each_component_stays_with_all_its_columns(docs, rows):
     assert bag(kept.select("doc_id")) == bag(group[:1] for group in expected_groups(rows))
 
 
+def test_rows_are_dropped_across_blocks_without_shuffling_the_table(spark):
+    stored = store_numbered(spark.range(80_000, numPartitions=2), "numbers")
+    left = without_rows(stored, stored.where("id % 7 != 0 AND id < 75000"))
+    assert physical_plan(left).count("Exchange") == 1
+    assert bag(left.select("id")) == bag((i,) for i in range(80_000) if i % 7 == 0 or i >= 75_000)
+
+
 @pytest.mark.parametrize("distance, per_task", [(0, 10_000), (2, 10_000), (3, 10_000), (2, 60)])
 def test_the_trie_connects_what_all_pairs_would(spark, distance, per_task):
     draw, prints = random.Random(distance), {0, -1, 2**63 - 1, -(2**63)}

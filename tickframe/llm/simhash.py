@@ -17,6 +17,7 @@ from tickframe.llm.arrays import text_slices
 from tickframe.llm.columns import set_aside, take_back, text_or_empty
 from tickframe.llm.components import connected_components
 from tickframe.llm.hamming_trie import BITS, link_fingerprints
+from tickframe.llm.numbered import store_numbered, without_rows
 from tickframe.operators.skew import join_spreading_hot_keys
 from tickframe.workspace import materialize, release
 
@@ -41,7 +42,7 @@ def find_near_duplicates(
     columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint"))
-    return _with_components(rows, max_distance).selectExpr(
+    return _with_components(store_numbered(rows, "fingerprints"), max_distance).selectExpr(
         "doc_id", "fingerprint", "leader.doc_id AS component_id", "component_size"
     )
 
@@ -51,7 +52,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each component, with all its columns: the smallest id, even if that repeats."""
     rows = set_aside(docs, "doc_id", "text").withColumn("fingerprint", fingerprint(shingle_words))
-    leaders = _with_components(rows, max_distance).where("row = leader.row")
+    stored = store_numbered(rows, "fingerprinted")
+    judged = _with_components(stored.select("doc_id", "fingerprint", "row"), max_distance)
+    leaders = without_rows(stored, judged.where("row != leader.row"))
     return take_back(leaders, docs, "doc_id", "text")
 
 
@@ -82,10 +85,9 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
 
 
 def _with_components(rows: DataFrame, max_distance: int) -> DataFrame:
-    """Add a unique ``row``, the component's ``leader`` and ``component_size``."""
+    """Add the component's ``leader`` and ``component_size`` to stored, numbered rows."""
     if max_distance < 0:
         raise ValueError("max_distance must not be negative")
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "fingerprints")
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint", "row")
     prints = materialize(
         rows.groupBy("fingerprint").agg(
