@@ -14,6 +14,8 @@ from tickframe.llm.arrays import bytes_and_offsets, cut_bytes, offsets_of
 
 REMEMBERED_PIECES = 1_500_000
 
+_BYTES_PER_PIECE = 40
+_MOST_CHUNKS = 512
 _PIECES_PER_CALL = 128
 _BYTES_PER_LOOKUP = 1 << 15
 # The last UTF-8 byte of every white-space character.
@@ -34,7 +36,7 @@ class PieceEncoder:
         self._cuts = _certain_cuts(self._tokenizer) if _is_plain(self._tokenizer) else None
         self._token_bytes = _token_bytes(self._tokenizer)
         self._end_id = end_id
-        self._pieces = self._piece_ids = pa.array([], pa.binary())
+        self._memory = PieceMemory()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the non-null ``texts``."""
@@ -53,26 +55,19 @@ class PieceEncoder:
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         pieces = cut_bytes(data, edges).dictionary_encode()
-        slots = self._learn(pieces.dictionary)[pieces.indices]
-        packed, piece_offsets = bytes_and_offsets(self._piece_ids.take(slots))
+        packed, piece_offsets = bytes_and_offsets(self._ids_of(pieces))
         return packed.view(np.int32), piece_offsets[np.searchsorted(edges, offsets)] // 4
 
-    def _learn(self, pieces: pa.Array) -> np.ndarray:
-        """Where each of the distinct ``pieces`` is remembered, once the new ones are encoded."""
-        if len(self._pieces) > REMEMBERED_PIECES or self._pieces.nbytes > 32 * REMEMBERED_PIECES:
-            # The pieces met first include the frequent ones.
-            half = len(self._pieces) // 2
-            self._pieces, self._piece_ids = self._pieces[:half], self._piece_ids[:half]
-        places = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
-        slots = np.full(len(pieces), -1)
-        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = pieces.filter(slots < 0)
-        slots[slots < 0] = len(self._pieces) + np.arange(len(new))
-        self._pieces, self._piece_ids = (
-            pa.concat_arrays([self._pieces, new]),
-            pa.concat_arrays([self._piece_ids, self._packed_ids(new)]),
-        )
-        return slots
+    def _ids_of(self, pieces: pa.DictionaryArray) -> pa.Array:
+        """The packed ids of each piece. Those that are not remembered are encoded, once each."""
+        places, known_ids = self._memory.recall(pieces.dictionary)
+        slots = np.full(len(pieces.dictionary), -1, np.int32)
+        slots[places] = np.arange(len(places))
+        new = pieces.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(places) + np.arange(len(new))
+        new_ids = self._packed_ids(new)
+        self._memory.add(new, new_ids)
+        return pa.concat_arrays([*known_ids, new_ids]).take(slots[pieces.indices])
 
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
         """Pieces with a certain cut between them share a call; token lengths part them again."""
@@ -92,6 +87,40 @@ class PieceEncoder:
         return np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(list(map(len, lists)))
 
 
+class PieceMemory:
+    """A bounded number of pieces with their packed ids.
+
+    They stay in the chunks in which they were added, so the memory grows without being copied.
+    """
+
+    def __init__(self):
+        self._pieces: list[pa.Array] = []
+        self._ids: list[pa.Array] = []
+
+    def recall(self, pieces: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+        """The positions in the distinct ``pieces`` of those remembered, and their ids in chunks."""
+        places = pc.index_in(pa.chunked_array(self._pieces, pa.binary()), pieces)
+        ids = pa.chunked_array(self._ids, pa.binary()).filter(places.is_valid())
+        return places.drop_null().to_numpy(), ids.chunks
+
+    def add(self, pieces: pa.Array, ids: pa.Array) -> None:
+        """Remember new pieces. The latest go first, as the earliest include the frequent ones."""
+        if len(pieces):
+            self._pieces.append(pieces)
+            self._ids.append(ids)
+        while self._overflows():
+            half = len(self._pieces) // 2
+            del self._pieces[half:], self._ids[half:]
+
+    def _overflows(self) -> bool:
+        size = sum(chunk.nbytes for chunk in chain(self._pieces, self._ids))
+        return (
+            sum(map(len, self._pieces)) > REMEMBERED_PIECES
+            or size > _BYTES_PER_PIECE * REMEMBERED_PIECES
+            or len(self._pieces) > _MOST_CHUNKS
+        )
+
+
 def _is_plain(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer splits by the usual byte-level pattern and spells out every byte."""
     model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
