@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm import plain
-from tests.llm.corpus import bag
+from tests.llm.corpus import bag, documents, prose
 from tests.support import assert_same_rows
 from tickframe.llm import queries, queries_sql, settings
 from tickframe.workspace import materialize
@@ -58,6 +58,16 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
     assert len(judged) > 150 and np.mean(judged) > 0.95
 
 
+def test_labels_of_held_out_rows_and_null_ids_are_never_learned(spark, tmp_path):
+    held_out = {i: zlib.crc32(b"%d" % i) % 5 == 0 for i in range(30)} | {None: None}
+    labels = {i: "aa" if held is False else "bb" for i, held in held_out.items()}
+    rows = [{"doc_id": i, "text": prose(40, 0, lang), "lang": lang} for i, lang in labels.items()]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.language_predictions(spark, str(tmp_path)).drop("score")
+    assert any(held_out.values())
+    assert bag(found) == bag((i, held, "aa") for i, held in held_out.items())
+
+
 def test_the_mix_takes_half_as_much_again(spark, sample_dir):
     taken, size = queries.source_mix(spark, sample_dir).groupBy().sum("taken", "size").first()
     assert taken == pytest.approx(1.5 * size, rel=0.03)

@@ -23,7 +23,10 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language, by a model that has not seen the ``held_out`` fifth."""
+    """Every document's language, by a model that has not seen the ``held_out`` fifth.
+
+    A null id is in no fold: its text is predicted but not learned from, and ``held_out`` is null.
+    """
     docs = documents(spark, data_dir)
     fold = F.crc32(F.col("doc_id").cast("string")) % settings.LANGUAGE_FOLDS
     model = train_language_model(docs.where(fold != 0))
