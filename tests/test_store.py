@@ -6,6 +6,7 @@ from tests.support import as_deliveries, bar_rows, column, frame, physical_plan,
 from tickframe import workspace
 from tickframe.operators.bars import ticker_universe
 from tickframe.schema import DELIVERY, LONG, record
+from tickframe.session import run_together
 from tickframe.sources.cache import FolderCache, TableCache
 from tickframe.sources.history import bar_history, changes_since, upsert_bars
 from tickframe.sources.store import StoredTable
@@ -146,6 +147,12 @@ def test_only_scratch_tables_are_released_and_a_scope_releases_its_own(spark, ta
     assert not exists(outer)
 
 
+def test_a_scope_releases_what_actions_run_together_have_made(spark):
+    with workspace.scratch_scope():
+        folders = run_together(spark, [lambda: workspace.scratch_folder(spark, "side")] * 2)
+    assert [workspace.path_exists(spark, folder) for folder in folders] == [False, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master.invalid:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

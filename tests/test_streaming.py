@@ -106,6 +106,23 @@ def test_a_batch_that_died_between_its_two_tables_is_repeated(spark, landing, st
     assert job.history.read().count() == len(FIRST)
 
 
+def test_a_batch_whose_history_was_not_stored_is_repeated(spark, landing, store):
+    def crash(partitions, rows):
+        raise RuntimeError("power cut")
+
+    land(landing, FIRST)
+    broken = bars.trend_refresh(spark, str(store))
+    broken.history.overwrite = crash
+    with pytest.raises(Exception, match="power cut"):
+        broken.catch_up(arriving_bars(spark, str(landing)))
+    assert (broken.history.read().count(), broken.result().count()) == (0, 3)
+
+    land(landing, SECOND)
+    stored = bars.trend_refresh(spark, str(store)).catch_up(arriving_bars(spark, str(landing)))
+    received = normalize_bars(frame(spark, FIRST + SECOND, DELIVERY))
+    assert_same_rows(stored, analyze_trends(engineer_features(received)).select(stored.columns))
+
+
 def test_a_new_day_for_all_tickers_leaves_older_history_untouched(spark, store):
     everything = STEADY + REVISED + SPOILED
     last_day = [bar for bar in everything if bar["date"] == STEADY[-1]["date"]]

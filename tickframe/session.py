@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -43,7 +44,11 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at once, so that one's last tasks leave no cores idle."""
+    """Submit independent Spark actions at once, so that one's last tasks leave no cores idle.
+
+    Each belongs to the caller's job group and scratch scope. All end before a failure is raised.
+    """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [action.result() for action in running]

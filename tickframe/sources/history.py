@@ -27,14 +27,15 @@ def bar_history(spark: SparkSession, path: str, buckets: int = 1) -> StoredTable
     return StoredTable(spark, path, STORED_BAR, partition_by)
 
 
-def read_buckets_of(history: StoredTable, partitions: Collection[int]) -> DataFrame:
-    """All months of the ticker buckets that these partitions lie in."""
+def read_other_months(history: StoredTable, partitions: Collection[int]) -> DataFrame:
+    """The rest of the ticker buckets that these partitions lie in."""
     buckets = {partition // _BUCKET_STEP for partition in partitions}
-    return history.read([part for part in history.partitions if part // _BUCKET_STEP in buckets])
+    others = set(history.partitions) - set(partitions)
+    return history.read([part for part in others if part // _BUCKET_STEP in buckets])
 
 
-def upsert_bars(history: StoredTable, deliveries: DataFrame) -> Collection[int]:
-    """Merge deliveries into the history and return the partitions that they touched.
+def merge_bars(history: StoredTable, deliveries: DataFrame) -> tuple[list[int], DataFrame]:
+    """The partitions that the deliveries touch, and all their bars with the deliveries merged in.
 
     The higher ``bar_id`` wins whole, whichever side it is on, so batches may come in any order
     and any number of times.
@@ -43,14 +44,17 @@ def upsert_bars(history: StoredTable, deliveries: DataFrame) -> Collection[int]:
     partitions, version = history.partitions_of(incoming), history.version + 1
     candidates = history.read(partitions).unionByName(incoming, allowMissingColumns=True)
     stored_wins = "max(bar_id) = max(bar_id) FILTER (WHERE updated_in IS NOT NULL)"
-    merged = candidates.groupBy("ticker", "date").agg(
+    return partitions, candidates.groupBy("ticker", "date").agg(
         *winning_values("bar_id"),
         F.max("bar_id").alias("bar_id"),
         F.expr(f"coalesce(max(created_in), {version}) AS created_in"),
         F.expr(f"if({stored_wins}, max(updated_in), {version}) AS updated_in"),
     )
-    history.overwrite(partitions, merged)
-    return partitions
+
+
+def upsert_bars(history: StoredTable, deliveries: DataFrame) -> None:
+    """Merge deliveries into the history, rewriting only the partitions that they touch."""
+    history.overwrite(*merge_bars(history, deliveries))
 
 
 def changes_since(history: StoredTable, version: int) -> DataFrame:

@@ -11,7 +11,8 @@ from tickframe.operators.features import series_features, trend_features
 from tickframe.operators.reports import crossover_alerts
 from tickframe.operators.trends import analyze_trends
 from tickframe.schema import BAR, DATE, DOUBLE, PROCESSED, TICKER, TREND, record
-from tickframe.sources.history import bar_history, read_buckets_of, upsert_bars
+from tickframe.session import run_together
+from tickframe.sources.history import bar_history, merge_bars, read_other_months, upsert_bars
 from tickframe.sources.store import DEFAULT_BUCKETS, StoredTable, hash_buckets
 from tickframe.streaming.job import StreamJob
 
@@ -41,6 +42,9 @@ class TickerRefresh(StreamJob):
     rows. Each batch therefore recomputes the tickers that it touches, and only those. It reads
     their buckets of the history, but writes only the months that it has bars for. ``buckets`` and
     ``history_buckets`` are fixed when the tables are first written.
+
+    Both tables are written at the same time, each from the batch and the history before it. If
+    only one of them commits, the repeated batch brings the other level with it.
     """
 
     def __init__(
@@ -59,10 +63,18 @@ class TickerRefresh(StreamJob):
         self.results = StoredTable(spark, f"{folder}/results", schema, by_ticker)
 
     def apply(self, batch: DataFrame) -> None:
-        partitions = upsert_bars(self.history, batch)
-        touched = dated(batch).select("ticker").distinct()
-        bars = read_buckets_of(self.history, partitions).join(touched, "ticker", "left_semi")
-        self.results.replace(touched, self.derive(bars.select(*BAR.names)))
+        partitions, merged = merge_bars(self.history, batch)
+
+        def store_history() -> None:
+            self.history.overwrite(partitions, merged)
+
+        def store_results() -> None:
+            touched = dated(batch).select("ticker").distinct()
+            current = read_other_months(self.history, partitions).unionByName(merged)
+            bars = current.join(touched, "ticker", "left_semi").select(*BAR.names)
+            self.results.replace(touched, self.derive(bars))
+
+        run_together(batch.sparkSession, [store_history, store_results])
 
     def result(self) -> DataFrame:
         return self.results.read()
