@@ -44,6 +44,18 @@ def test_a_huge_group_and_texts_that_start_alike_are_spread_over_tasks(spark):
     assert max(bag(found.select(F.spark_partition_id(), F.col("kept").isNull())).values()) < 1_300
 
 
+@pytest.mark.parametrize("doc_id, text", [(None, None), (9_999, "TEXT 7")])
+def test_a_much_repeated_row_is_spread_over_tasks(spark, doc_id, text):
+    rows = numbered([f"text {i}" for i in range(1_000)])
+    rows += [{"doc_id": doc_id, "text": text}] * 3_000
+    docs = documents(spark, rows)
+    found = find_copies(docs, "largest").withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in found) == bag(expected_copies(rows, max))
+    assert max(bag(row[-1:] for row in found).values()) < 1_100
+    survivors = drop_copies(docs, "largest").select("doc_id")
+    assert bag(survivors) == bag(row[:1] for row in found if row.kept)
+
+
 def test_equal_hashes_do_not_make_texts_equal(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_hash_digits", lambda column: F.lit("0" * 16))
     rows = numbered([f"{prose(30, 0)} {i % 5}" for i in range(12)])

@@ -6,7 +6,8 @@ each group starts. The corpus is shuffled once.
 
 Splitters hold only a text's first bytes, then a checksum that separates texts which start alike,
 then a hash of the id. They therefore stay small, and they can cut through a group of copies that
-is too large for one range. The totals of such groups are aggregated before any shuffle.
+is too large for one range. The totals of such groups are aggregated before any shuffle. No
+splitter can part rows that share their id too, so of a much repeated row only one copy is sorted.
 """
 
 from bisect import bisect_left
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.columns import ascii_lower, set_aside, take_back, text_or_empty
 from tickframe.session import shuffle_width
+from tickframe.workspace import materialize
 
 SAMPLES_PER_RANGE = 200
 MAX_SAMPLES = 500_000
@@ -53,8 +55,15 @@ def _judge(rows: DataFrame, keep: Keep, passes_text: bool) -> DataFrame:
         raise ValueError(f"keep must be one of {sorted(_SURVIVORS)}, not {keep!r}")
     best, best_first = _SURVIVORS[keep]
     rows = rows.withColumn("content", _normalised(text_or_empty()))
-    splitters = _sample_splitters(rows)
-    ranged = rows.withColumn("range", _range_of(_sort_key(), splitters))
+    ranges = shuffle_width(rows.sparkSession)
+    sample_size = min(ranges * SAMPLES_PER_RANGE, MAX_SAMPLES)
+    sample = _sample_keys(rows, sample_size)
+    splitters = _splitters(sample, ranges)
+    drawn = Counter(key for key, _ in sample)
+    repeated = {key for key in drawn if drawn[key] > max(sample_size // ranges, 1)}
+    to_sort, further_copies = _hold_back_copies(rows, repeated) if repeated else (rows, None)
+
+    ranged = to_sort.withColumn("range", _range_of(_sort_key(), splitters))
     ranged = ranged.repartitionById(len(splitters) + 1, "range")
     if passes_text:
         # Normalising again costs processor time, but keeps a second text out of the shuffle.
@@ -63,14 +72,19 @@ def _judge(rows: DataFrame, keep: Keep, passes_text: bool) -> DataFrame:
     in_order = Window.partitionBy("range").orderBy("content", best_first("doc_id"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     run = Window.partitionBy("range", "run")
+    digest = F.sha2("content", 256)
     runs = (
         ranged.withColumn("leads", ~F.lag("content").over(in_order).eqNullSafe(F.col("content")))
         .withColumn("run", F.count_if("leads").over(so_far))
-        .withColumn("text_sha256", F.sha2("content", 256))
+        .withColumn("text_sha256", digest)
         .withColumns({"keep_id": best("doc_id").over(run), "group_size": F.count("*").over(run)})
     )
-    if cut := {key[:_CONTENT_DIGITS] for key in splitters if len(key) > _CONTENT_DIGITS}:
-        # At most one group per splitter is cut, which bounds the broadcast.
+    if repeated:
+        followers = further_copies.withColumns({"leads": F.lit(False), "text_sha256": digest})
+        runs = runs.unionByName(followers, allowMissingColumns=True)
+    within_groups = repeated | {key for key in splitters if len(key) > _CONTENT_DIGITS}
+    if cut := {key[:_CONTENT_DIGITS] for key in within_groups}:
+        # A group is cut only if it fills a range, so the number of ranges bounds the broadcast.
         totals = F.broadcast(_totals_of(rows, cut, best("doc_id")))
         runs = runs.join(totals, "text_sha256", "left").withColumns(
             {
@@ -81,12 +95,14 @@ def _judge(rows: DataFrame, keep: Keep, passes_text: bool) -> DataFrame:
     return runs.withColumn("kept", F.expr("leads AND doc_id <=> keep_id"))
 
 
-def _sample_splitters(rows: DataFrame) -> list[str]:
-    """Ascending sort keys that divide the rows into ranges with about equally many bytes."""
-    ranges = shuffle_width(rows.sparkSession)
-    wanted = min(ranges * SAMPLES_PER_RANGE, MAX_SAMPLES)
+def _sample_keys(rows: DataFrame, wanted: int) -> list[tuple[str, int]]:
+    """The sort keys of about ``wanted`` rows, ascending, each with the size of its text."""
     drawn = rows.sample(wanted / max(rows.count(), wanted), seed=0)
-    sample = sorted(drawn.select(_sort_key(), F.octet_length("content")).collect())
+    return sorted(drawn.select(_sort_key(), F.octet_length("content")).collect())
+
+
+def _splitters(sample: list[tuple[str, int]], ranges: int) -> list[str]:
+    """Ascending sort keys that divide the rows into ranges with about equally many bytes."""
     if not sample:
         return []
     reached = list(accumulate(size + len(key) for key, size in sample))
@@ -98,6 +114,17 @@ def _sample_splitters(rows: DataFrame) -> list[str]:
     )
 
 
+def _hold_back_copies(rows: DataFrame, keys: set[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with one copy of each that has one of these sort keys, and the other copies."""
+    listed = _sort_key().isin(keys)
+    numbered = rows.where(listed).withColumn("copy", F.monotonically_increasing_id())
+    copies = materialize(numbered, "repeated-rows")
+    # There is one number per key, and each key stands for a range's worth of the sample.
+    firsts = copies.groupBy("doc_id", "content").agg(F.min("copy").alias("copy")).select("copy")
+    once, again = (copies.join(F.broadcast(firsts), "copy", how) for how in ("semi", "anti"))
+    return rows.where(~listed).unionByName(once.drop("copy")), again.drop("copy")
+
+
 def _range_of(key: Column, splitters: list[str]) -> Column:
     """How many splitters are at or below ``key``, by binary search."""
     table = F.split(F.lit(",".join(splitters)), ",")
