@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm import plain
 from tests.llm.corpus import bag, documents
 from tests.support import frame
+from tickframe.llm import mixing
 from tickframe.llm.mixing import cyclic_weights, mix_sources, plan_mix
 
 CYCLE = (5, 2, 1)
@@ -66,6 +67,19 @@ def test_the_plan_depends_on_the_seed_and_not_on_the_partitioning(spark, setting
     assert bag(plan_mix(docs, weights, 1.5, 2, seed=1)) != bag(plan)
 
 
+def test_a_much_repeated_row_is_spread_over_tasks_with_the_same_plan(spark, setting, monkeypatch):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = skewed_rows()[:600] + [{"doc_id": None, "text": "w " * 7, "source": "hot"}] * 3_000
+    docs = documents(spark, rows).repartition(12)
+    weights = cyclic_weights(docs, CYCLE)
+    unsplit = plan_mix(docs, weights, 1.5, 2).collect()
+    check_plan(unsplit, rows)
+    monkeypatch.setattr(mixing, "ROWS_PER_SLICE", 1)
+    mixed = mix_sources(docs, weights, 1.5, 2).select("doc_id", F.spark_partition_id()).collect()
+    assert bag(row[:1] for row in mixed) == bag(r[:1] for r in unsplit for _ in range(r.copies))
+    assert max(bag(row[1:] for row in mixed).values()) < len(mixed) / 2
+
+
 def test_a_source_without_weight_gives_nothing_even_if_the_others_are_used_up(spark):
     docs = documents(spark, [{"doc_id": i, "text": "a b", "source": "xy"[i % 2]} for i in range(6)])
     weights = frame(spark, [{"source": "x", "weight": 1.0}], "source string, weight double")

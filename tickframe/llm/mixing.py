@@ -6,7 +6,8 @@ the sum crosses at it. The order is by size, so the words taken differ from the
 the source's longest document.
 
 The prefix sum has three levels (documents in a slice, slices of one size, sizes of a source), so
-neither a large source nor a large group of equally long documents ends up in one task.
+neither a large source nor a large group of equally long documents ends up in one task. Rows with
+the same id and text share a slice; where they crowd it, they are counted partition by partition.
 """
 
 from collections.abc import Sequence
@@ -15,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.columns import WORD_PATTERN, partition_start, set_aside, take_back, text_or_empty
+from tickframe.operators.skew import MAX_HOT_KEYS
 from tickframe.workspace import materialize
 
 SLICES_PER_SIZE = 512
+ROWS_PER_SLICE = 100_000
 
 _BLOCK = ["source_key", "size", "slice"]
 # Decimal sums are exact, so no integer is crossed twice or skipped where two blocks meet.
@@ -88,9 +91,32 @@ def _sample(
         }
     )
     starts = materialize(_block_starts(blocks, materialize(sources, "targets")), "block-starts")
-    before = F.col("block_start") + _sum_before("expected", _BLOCK, "draw")
+    total, largest = starts.agg(F.sum("documents"), F.max("documents")).first()
+    # No more than MAX_HOT_KEYS blocks can be above this limit, which bounds their broadcast.
+    limit = max(ROWS_PER_SLICE, (total or 0) // MAX_HOT_KEYS)
+    if (largest or 0) <= limit:
+        return _with_copies(rows, starts, _BLOCK)
+    crowded = starts.where(F.col("documents") > limit)
+    in_crowd, others = (rows.join(F.broadcast(crowded), _BLOCK, how) for how in ("semi", "anti"))
+    return _with_copies(others, starts, _BLOCK).unionByName(_sample_in_pieces(in_crowd, crowded))
+
+
+def _with_copies(rows: DataFrame, starts: DataFrame, block: list[str]) -> DataFrame:
+    """Add how many integers the running sum crosses at each row."""
+    before = F.col("block_start") + _sum_before("expected", block, "draw")
     copies = F.floor(before + F.col("expected")) - F.floor(before)
-    return rows.join(starts, _BLOCK).withColumn("copies", copies.cast("int"))
+    return rows.join(starts, block).withColumn("copies", copies.cast("int"))
+
+
+def _sample_in_pieces(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """The same in the same order, with the rows of one draw in one partition as a block."""
+    piece = [*_BLOCK, "draw", "part"]
+    rows = materialize(rows.withColumn("part", F.spark_partition_id()), "crowded-rows")
+    pieces = rows.groupBy(piece).agg(F.count("*").alias("documents"))
+    start = _advanced("block_start", _sum_before("documents", _BLOCK, "draw", "part"))
+    piece_starts = pieces.join(starts.drop("documents"), _BLOCK).withColumn("block_start", start)
+    # Equal rows compress so well that Spark would take them for a small table and broadcast them.
+    return _with_copies(rows, piece_starts.hint("merge"), piece).drop("part")
 
 
 def _set_targets(
@@ -130,14 +156,18 @@ def _block_starts(blocks: DataFrame, sources: DataFrame) -> DataFrame:
         .join(sources, "source_key")
     )
     earlier = F.col("shorter") + _sum_before("documents", ["source_key", "size"], "slice")
-    start = F.col("offset") + earlier.cast("decimal(15, 0)") * F.col("expected")
+    start = _advanced("offset", earlier).alias("block_start")
     return blocks.join(sizes, ["source_key", "size"]).select(
-        *_BLOCK, "source_size", "target", "expected", start.alias("block_start")
+        *_BLOCK, "documents", "source_size", "target", "expected", start
     )
 
 
-def _sum_before(value: str, within: Sequence[str], order: str) -> Column:
-    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _advanced(start: str, documents: Column) -> Column:
+    return F.col(start) + documents.cast("decimal(15, 0)") * F.col("expected")
+
+
+def _sum_before(value: str, within: Sequence[str], *order: str) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
