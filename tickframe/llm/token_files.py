@@ -85,13 +85,14 @@ def write_token_files(
         "parquet.size.statistics.enabled": False,
     }
     # Text is smaller than its ids in a shuffle, so it is put in order first and encoded after.
-    order = [F.col("doc_id"), F.xxhash64("text")]
+    # Equal rows are parted by where they came from, so that no number of them makes a huge file.
+    order = [F.col("doc_id"), F.xxhash64("text"), F.col("origin")]
     schema = f"{id_field(docs)}, part int, offset long, n_tokens long, token_ids array<int>"
     (
-        docs.select("doc_id", "text")
+        docs.select("doc_id", "text", F.spark_partition_id().alias("origin"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("text", valid_text())
+        .select("doc_id", valid_text().alias("text"))
         .mapInArrow(encode, schema)
         .write.options(**layout, **_ENCODINGS[encoding])
         .parquet(path, compression="zstd")
