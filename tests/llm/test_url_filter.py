@@ -1,6 +1,8 @@
 import re
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag
 from tests.support import frame, physical_plan
@@ -43,6 +45,18 @@ def test_the_longest_fitting_rule_decides_for_null_and_repeated_ids_too(spark):
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", physical_plan(judged))
 
 
+def test_a_much_repeated_page_is_spread_over_tasks(spark, setting, monkeypatch):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    in_small_tasks = partial(url_filter.join_spreading_hot_keys, rows_per_task=10)
+    monkeypatch.setattr(url_filter, "join_spreading_hot_keys", in_small_tasks)
+    rows = [*enumerate(JUDGED), *[(None, "ftp://net/fr/")] * 2_000]
+    judged = judge_urls(pages(spark, rows).repartition(20), rule_table(spark, URL_RULES))
+    judged = judged.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in judged) == bag((page, *JUDGED[url]) for page, url in rows)
+    assert max(bag(row[-1:] for row in judged).values()) < 1_000
+
+
 def test_wildcards_open_ends_and_ties(spark):
     rules = [
         ("block", "ads*.test", "/"),

@@ -2,7 +2,8 @@
 
 Every rule is filed under one literal token that all of its URLs must contain: the one that is
 rarest among the URLs being judged. A URL's tokens fetch the few rules filed under them, and only
-those run their regular expressions. Rules are a table, so there may be millions.
+those run their regular expressions. Rules are a table, so there may be millions. Each distinct
+address is judged once, however many pages have it.
 """
 
 from collections.abc import Iterable
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.columns import ascii_lower
 from tickframe.operators.skew import join_spreading_hot_keys
-from tickframe.workspace import materialize
+from tickframe.workspace import materialize, release
 
 VERDICTS = ("allow", "block")
 
@@ -52,20 +53,26 @@ def judge_urls(
         "page_id",
         ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-    ).withColumn("page", F.struct("page_id", F.concat("host", "path").alias("address")))
-    words = F.array_union(F.split("page.address", "[^A-Za-z0-9]+"), F.lit([_ANY_URL]))
-    tokens = urls.select("page", F.explode(words).alias("token"))
+    ).withColumn("address", F.concat("host", "path"))
+    addresses = materialize(urls.groupBy("address").agg(F.count("*").alias("pages")), "addresses")
+    words = F.array_union(F.split("address", "[^A-Za-z0-9]+"), F.lit([_ANY_URL]))
+    tokens = addresses.select("address", F.explode(words).alias("token"))
 
     index = materialize(_index_rules(_compile(rules), tokens), "url-rules")
     winners = (
-        join_spreading_hot_keys(tokens, index, ["token"], "urls", "page")
-        .where(F.regexp_instr("page.address", "entry.pattern") > 0)
-        .groupBy("page")
+        join_spreading_hot_keys(tokens, index, ["token"], "urls", "address")
+        .where(F.regexp_instr("address", "entry.pattern") > 0)
+        .groupBy("address")
         .agg(F.max("entry").alias("entry"))
     )
-    verdict = F.coalesce("entry.verdict", F.lit(default))
-    return urls.join(winners, "page", "left").select(
-        "page_id", "host", "path", "entry.rule", verdict.alias("verdict")
+    verdict = F.coalesce("entry.verdict", F.lit(default)).alias("verdict")
+    judged = addresses.join(winners, "address", "left")
+    verdicts = materialize(judged.select("address", "pages", "entry.rule", verdict), "verdicts")
+    release(addresses, index)
+    # Where they were read parts even the rows that have the same id.
+    spread_by = "page_id, spark_partition_id()"
+    return join_spreading_hot_keys(urls, verdicts, ["address"], "pages", spread_by).select(
+        "page_id", "host", "path", "rule", "verdict"
     )
 
 
