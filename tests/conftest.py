@@ -2,9 +2,10 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_tables import write_odd_tables
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 from tickframe.plans import anomalies
 from tickframe.session import build_session
 
@@ -87,3 +88,16 @@ def setting(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Collects the physical plan of every table that is written during one test."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def recording(writer, rows) -> None:
+        plans.append(physical_plan(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans

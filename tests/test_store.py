@@ -158,3 +158,9 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_unshuffled_rows_replace_and_remove_like_any_others(spark, table):
+    rows = spark.range(3, 9, numPartitions=3).selectExpr("id AS key", "2L AS value")
+    table.replace(spark.range(1, 9).toDF("key"), rows.where("key % 3 < 2"), shuffle=False)
+    assert content(table) == [(0, 1), (3, 2), (4, 2), (6, 2), (7, 2)]

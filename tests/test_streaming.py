@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import re
 import uuid
 from pathlib import Path
 
@@ -198,3 +199,28 @@ def test_raw_files_are_analysed_once_as_they_land(spark, landing, store):
     before = data_files(store)
     assert restart().count() == 4
     assert data_files(store) == before
+
+
+def results_plan(spark, store, make_job, written_plans) -> str:
+    make_job(spark, str(store)).apply(frame(spark, FIRST, DELIVERY))
+    (plan,) = (plan for plan in written_plans if "MapInArrow" in plan)
+    return plan
+
+
+def steps_above(plan: str, node: str) -> list[str]:
+    """The operators that the rows of the first ``node`` go through afterwards."""
+    lines = plan[: plan.index(node)].splitlines()
+    steps, depth = [], len(lines.pop())
+    for name in (re.search(r"\w+", line) for line in reversed(lines)):
+        if name and name.start() < depth:
+            steps.append(name[0])
+            depth = name.start()
+    return steps
+
+
+def test_processed_rows_come_from_one_merge_and_are_not_shuffled(spark, store, written_plans):
+    plan = results_plan(spark, store, bars.anomaly_refresh, written_plans)
+    steps = steps_above(plan, "MapInArrow")
+    assert "Union" in steps and "Exchange" not in steps
+    merging = [plan for plan in written_plans if "max_by" in plan]
+    assert ["InMemoryRelation" in plan.partition("max_by")[0] for plan in merging] == [True, True]

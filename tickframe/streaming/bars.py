@@ -11,10 +11,10 @@ from tickframe.operators.features import series_features, trend_features
 from tickframe.operators.reports import crossover_alerts
 from tickframe.operators.trends import analyze_trends
 from tickframe.schema import BAR, DATE, DOUBLE, PROCESSED, TICKER, TREND, record
-from tickframe.session import run_together
 from tickframe.sources.history import bar_history, merge_bars, read_other_months, upsert_bars
 from tickframe.sources.store import DEFAULT_BUCKETS, StoredTable, hash_buckets
 from tickframe.streaming.job import StreamJob
+from tickframe.workspace import cached, materialize, release
 
 ALERT = record(
     TICKER, date=DATE, macd_diff=DOUBLE, prev_macd_diff=DOUBLE, rsi=DOUBLE, ret_1d=DOUBLE
@@ -43,8 +43,9 @@ class TickerRefresh(StreamJob):
     their buckets of the history, but writes only the months that it has bars for. ``buckets`` and
     ``history_buckets`` are fixed when the tables are first written.
 
-    Both tables are written at the same time, each from the batch and the history before it. If
-    only one of them commits, the repeated batch brings the other level with it.
+    Both tables are written from one cached merge of the batch and the history before it. The
+    history comes last, since writing it drops that cache. If only one of them commits, the
+    repeated batch brings the other level with it.
     """
 
     def __init__(
@@ -64,17 +65,16 @@ class TickerRefresh(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         partitions, merged = merge_bars(self.history, batch)
-
-        def store_history() -> None:
-            self.history.overwrite(partitions, merged)
-
-        def store_results() -> None:
-            touched = dated(batch).select("ticker").distinct()
-            current = read_other_months(self.history, partitions).unionByName(merged)
-            bars = current.join(touched, "ticker", "left_semi").select(*BAR.names)
-            self.results.replace(touched, self.derive(bars))
-
-        run_together(batch.sparkSession, [store_history, store_results])
+        touched = materialize(dated(batch).select("ticker").distinct(), "touched")
+        with cached(merged):
+            try:
+                current = read_other_months(self.history, partitions).unionByName(merged)
+                # A semi-join would move below the union, where its shuffle serves no later step.
+                bars = current.join(touched, "ticker").select(*BAR.names)
+                self.results.replace(touched, self.derive(bars), shuffle=False)
+            finally:
+                release(touched)
+                self.history.overwrite(partitions, merged)
 
     def result(self) -> DataFrame:
         return self.results.read()
