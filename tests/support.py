@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 import duckdb
@@ -139,3 +140,10 @@ def assert_same_rows(
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_no_sort_by_feature(plans: Iterable[str]) -> None:
+    """The plans compute momentum, and no task holds a further sorted copy of its rows for that."""
+    text = "\n".join(plans)
+    assert "_volatility" in text
+    assert not re.findall(r"Sort \[[^\]]*(ret_5d|ret_20d|_volatility)#", text)
