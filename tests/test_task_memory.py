@@ -6,12 +6,14 @@ from tests.support import assert_no_sort_by_feature, assert_same_rows, physical_
 from tickframe.operators.features import add_momentum, mark_complete
 from tickframe.operators.ranks import add_percentile_ranks
 from tickframe.plans import (
+    exports,
     inputs,
     runs,
 )
 
 RANKING_QUERIES = [
     runs.scheduled_publish,
+    exports.dashboard_rebuild,
 ]
 
 
