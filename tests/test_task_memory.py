@@ -6,6 +6,7 @@ from tests.support import assert_no_sort_by_feature, assert_same_rows, physical_
 from tickframe.operators.features import add_momentum, mark_complete
 from tickframe.operators.ranks import add_percentile_ranks
 from tickframe.plans import (
+    anomalies,
     exports,
     inputs,
     runs,
@@ -14,6 +15,7 @@ from tickframe.plans import (
 RANKING_QUERIES = [
     runs.scheduled_publish,
     exports.dashboard_rebuild,
+    anomalies.detect_anomalies,
 ]
 
 
