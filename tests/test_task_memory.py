@@ -8,6 +8,7 @@ from tickframe.operators.ranks import add_percentile_ranks
 from tickframe.plans import (
     anomalies,
     exports,
+    indicators,
     inputs,
     runs,
 )
@@ -16,6 +17,7 @@ RANKING_QUERIES = [
     runs.scheduled_publish,
     exports.dashboard_rebuild,
     anomalies.detect_anomalies,
+    indicators.engineer_features,
 ]
 
 

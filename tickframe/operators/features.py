@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ from tickframe.operators.ranks import (
     add_latest_ranks,
     add_percentile_ranks,
     add_ranks_in_one_pass,
+    ranks_along_with,
 )
-from tickframe.operators.smoothing import add_macd
+from tickframe.operators.smoothing import add_macd, macd_lines
 from tickframe.schema import FEATURES, OHLCV
 from tickframe.series import DAILY, Series
 
@@ -99,9 +101,14 @@ def drop_warmup(marked: DataFrame) -> DataFrame:
 
 
 def engineer_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
-    """The feature table of clean bars, with one shuffle. Any other columns pass through."""
+    """The feature table of clean bars, shuffled and sorted once. Other columns pass through."""
+
+    def macd_diff(closes: np.ndarray) -> np.ndarray:
+        return macd_lines(closes[:, 0])[:, -1]
+
     bars = bars.drop(*FEATURES)
-    scored = add_macd(add_native_features(bars, series), series=series)
+    ranking = ranks_along_with(["close"], macd_diff, ["macd_diff"])
+    scored = add_momentum(mark_complete(bars, series), series, ranking=ranking)
     return drop_warmup(scored).select(*columns_of(bars), *FEATURES)
 
 
