@@ -18,6 +18,7 @@ RANKING_QUERIES = [
     exports.dashboard_rebuild,
     anomalies.detect_anomalies,
     indicators.engineer_features,
+    exports.export_processed_csv,
 ]
 
 
