@@ -20,6 +20,7 @@ RANKING_QUERIES = [
     indicators.engineer_features,
     exports.export_processed_csv,
     runs.full_history_run,
+    exports.publish_outputs,
 ]
 
 
