@@ -21,6 +21,7 @@ RANKING_QUERIES = [
     exports.export_processed_csv,
     runs.full_history_run,
     exports.publish_outputs,
+    exports.run_named_reports,
 ]
 
 
