@@ -1,12 +1,13 @@
 """Training detectors once and scoring later days with them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickframe.operators.anomalies import CONTAMINATION, DEFAULT_FOREST
 from tickframe.operators.detectors import MODEL, fit_detectors, score_with_detectors
 from tickframe.operators.forest import ForestSettings
 from tickframe.schema import TICKER, record
-from tickframe.workspace import require_path
+from tickframe.workspace import bucket_count, read_bucketed, require_path, write_bucketed
 
 
 def train_detectors(
@@ -15,14 +16,24 @@ def train_detectors(
     contamination: float = CONTAMINATION,
     forest: ForestSettings = DEFAULT_FOREST,
 ) -> None:
-    """Fit every ticker's detector and store them in ``detectors`` below ``folder``."""
-    models = fit_detectors(features, contamination, forest)
+    """Fit every ticker's detector and store them in ``detectors`` below ``folder``.
+
+    A forest is far larger than the days that it scores. The files are therefore bucketed by ticker,
+    so that scoring moves the days and never the forests.
+    """
+    path, buckets = f"{folder}/detectors", bucket_count(features.sparkSession)
+    models = fit_detectors(features, contamination, forest).withColumn("buckets", F.lit(buckets))
     # The forests are compressed already.
-    models.write.parquet(f"{folder}/detectors", mode="overwrite", compression="none")
+    write_bucketed(models, path, "ticker", buckets, mode="overwrite", compression="none")
 
 
 def score_days(features: DataFrame, folder: str) -> DataFrame:
     """Score, flag and type feature rows with the detectors stored below ``folder``."""
     spark = features.sparkSession
     path = require_path(spark, f"{folder}/detectors", "trained detectors")
-    return score_with_detectors(features, spark.read.schema(record(TICKER, MODEL)).parquet(path))
+    schema, layout = record(TICKER, MODEL), spark.read.schema("buckets int").parquet(path).first()
+    if layout and layout.buckets:
+        models = read_bucketed(spark, path, schema, "ticker", layout.buckets)
+    else:
+        models = spark.read.schema(schema).parquet(path)
+    return score_with_detectors(features, models)

@@ -17,6 +17,9 @@ EULER_GAMMA = 0.5772156649
 # Rows scored at a time; their positions in all trees then fit in the processor's cache.
 SCORING_BLOCK = 128
 
+# How a forest starts that an earlier version stored, with all its nodes.
+ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
+
 
 class ForestSettings(NamedTuple):
     """The number of trees, the most rows that each draws, and the seed of all draws."""
@@ -60,15 +63,43 @@ class Forest(NamedTuple):
         return node.reshape(-1, trees) - len(self.path_length)
 
     def to_bytes(self) -> bytes:
-        """The forest as a zstd-compressed NumPy archive."""
-        archive, packed = io.BytesIO(), pa.BufferOutputStream()
-        np.savez(archive, **self._replace(feature=self.feature.astype(np.int16))._asdict())
-        with pa.CompressedOutputStream(packed, "zstd") as stream:
-            stream.write(archive.getbuffer())
-        return packed.getvalue().to_pybytes()
+        """A compressed NumPy archive of the nodes that split and the leaves that rows can reach."""
+        splits, archive = self.threshold != np.inf, io.BytesIO()
+        reached = self.path_length[_reachable_leaves(splits, self.sample_size)]
+        lengths, codes = np.unique(reached, return_inverse=True)
+        # The lower six bytes of a threshold are random, so the others compress better apart.
+        cuts = self.threshold[splits].astype("<f8").view(np.uint8).reshape(-1, 8)
+        np.savez_compressed(
+            archive,
+            splits=np.packbits(splits),
+            feature=_narrowed(self.feature[splits]),
+            low_bytes=cuts[:, :6],
+            high_bytes=np.asfortranarray(cuts[:, 6:]),
+            lengths=lengths,
+            codes=np.asfortranarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4)),
+            sizes=[len(splits), self.sample_size],
+        )
+        return archive.getvalue()
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> "Forest":
+        """A forest that scores exactly like the one that was stored."""
+        if packed.startswith(ZSTD_MAGIC):
+            return cls._from_whole_arrays(packed)
+        with np.load(io.BytesIO(packed)) as archive:
+            stored = dict(archive)
+        nodes, size = stored["sizes"].tolist()
+        splits = np.unpackbits(stored["splits"], count=nodes).view(bool)
+        forest = cls(np.zeros(nodes, np.intp), np.full(nodes, np.inf), np.zeros(nodes), size)
+        cuts = np.hstack([stored["low_bytes"], stored["high_bytes"]])
+        codes = stored["codes"].ravel().view("<u4")
+        forest.feature[splits] = stored["feature"]
+        forest.threshold[splits] = cuts.ravel().view("<f8")
+        forest.path_length[_reachable_leaves(splits, size)] = stored["lengths"][codes]
+        return forest
+
+    @classmethod
+    def _from_whole_arrays(cls, packed: bytes) -> "Forest":
         content = pa.CompressedInputStream(pa.BufferReader(packed), "zstd").read()
         with np.load(io.BytesIO(content)) as archive:
             feature, threshold, path_length, size = (archive[name] for name in cls._fields)
@@ -128,6 +159,18 @@ def _depth_limit(sample_size: int) -> int:
     return (sample_size - 1).bit_length()
 
 
+def _reachable_leaves(splits: np.ndarray, sample_size: int) -> np.ndarray:
+    """Whether a row can arrive at each node of the last level."""
+    reached = np.ones(len(splits) >> _depth_limit(sample_size), bool)
+    while (width := len(reached)) < len(splits):
+        reached = np.column_stack([reached, reached & splits[width : 2 * width]]).ravel()
+    return reached
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def _gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     # Positions are always in range, and this mode is twice as fast as checked indexing.
     return values.take(positions, mode="wrap")
