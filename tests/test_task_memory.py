@@ -22,6 +22,7 @@ RANKING_QUERIES = [
     runs.full_history_run,
     exports.publish_outputs,
     exports.run_named_reports,
+    exports.export_summary_json,
 ]
 
 
