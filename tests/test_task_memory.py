@@ -10,6 +10,7 @@ from tickframe.plans import (
     exports,
     indicators,
     inputs,
+    reports,
     runs,
 )
 
@@ -23,6 +24,7 @@ RANKING_QUERIES = [
     exports.publish_outputs,
     exports.run_named_reports,
     exports.export_summary_json,
+    reports.run_digest,
 ]
 
 
