@@ -25,6 +25,7 @@ RANKING_QUERIES = [
     exports.run_named_reports,
     exports.export_summary_json,
     reports.run_digest,
+    reports.ticker_summary,
 ]
 
 
