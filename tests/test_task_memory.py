@@ -26,6 +26,7 @@ RANKING_QUERIES = [
     exports.export_summary_json,
     reports.run_digest,
     reports.ticker_summary,
+    reports.recent_momentum_days,
 ]
 
 

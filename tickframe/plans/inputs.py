@@ -31,6 +31,11 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_features(bars(spark, data_dir, *OHLCV))
 
 
+def momentum_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table for steps that read every row's momentum, ranked a series at a time."""
+    return engineer_features(bars(spark, data_dir, *OHLCV))
+
+
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table's rows without MACD and momentum, which spares a shuffle and all Python."""
     return drop_warmup(mark_complete(bars(spark, data_dir)))

@@ -55,7 +55,7 @@ def macd_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_momentum_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's strong momentum days among its last 60, ranked."""
-    return reports.recent_momentum_days(inputs.features(spark, data_dir))
+    return reports.recent_momentum_days(inputs.momentum_features(spark, data_dir))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
