@@ -224,3 +224,9 @@ def test_processed_rows_come_from_one_merge_and_are_not_shuffled(spark, store, w
     assert "Union" in steps and "Exchange" not in steps
     merging = [plan for plan in written_plans if "max_by" in plan]
     assert ["InMemoryRelation" in plan.partition("max_by")[0] for plan in merging] == [True, True]
+
+
+def test_alerts_carry_no_unread_prices_between_shuffles(spark, store, written_plans):
+    plan = results_plan(spark, store, bars.crossover_refresh, written_plans)
+    assert re.search(r"isnotnull\(open#\d+\)[^,]* AS open#", plan.partition("MapInArrow")[2])
+    assert "dividends" not in re.search("MapInArrow.*", plan)[0]

@@ -75,6 +75,15 @@ def mark_complete(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return windowed.withColumn("complete", F.expr(f"complete AND {has_values}"))
 
 
+def closes_and_volumes(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+    """Bars that give the same features and shuffle fewer bytes, for results that show no bar.
+
+    Features only ask whether there is an open, a high and a low, so those become true or null.
+    """
+    present = [f"nvl2({name}, true, NULL) AS {name}" for name in ("open", "high", "low")]
+    return bars.selectExpr(*series.keys, series.time, *present, "close", "volume")
+
+
 def add_native_features(
     bars: DataFrame, series: Series = DAILY, ranking: Ranking = add_percentile_ranks
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tickframe.operators.anomalies import process_bars
 from tickframe.operators.bars import dated
-from tickframe.operators.features import series_features, trend_features
+from tickframe.operators.features import closes_and_volumes, series_features, trend_features
 from tickframe.operators.reports import crossover_alerts
 from tickframe.operators.trends import analyze_trends
 from tickframe.schema import BAR, DATE, DOUBLE, PROCESSED, TICKER, TREND, record
@@ -98,6 +98,6 @@ def crossover_refresh(spark: SparkSession, folder: str, **layout: int) -> Ticker
     """The job that raises MACD buy alerts and withdraws those that a correction undoes."""
 
     def alerts(bars: DataFrame) -> DataFrame:
-        return crossover_alerts(series_features(bars))
+        return crossover_alerts(series_features(closes_and_volumes(bars)))
 
     return TickerRefresh(spark, folder, alerts, ALERT, **layout)
