@@ -27,6 +27,7 @@ RANKING_QUERIES = [
     reports.run_digest,
     reports.ticker_summary,
     reports.recent_momentum_days,
+    reports.momentum_leaders,
 ]
 
 

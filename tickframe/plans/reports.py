@@ -40,7 +40,7 @@ def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def momentum_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 latest ticker days with strong momentum."""
-    return reports.momentum_leaders(inputs.features(spark, data_dir))
+    return reports.momentum_leaders(inputs.momentum_features(spark, data_dir))
 
 
 def support_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
