@@ -230,3 +230,16 @@ def test_alerts_carry_no_unread_prices_between_shuffles(spark, store, written_pl
     plan = results_plan(spark, store, bars.crossover_refresh, written_plans)
     assert re.search(r"isnotnull\(open#\d+\)[^,]* AS open#", plan.partition("MapInArrow")[2])
     assert "dividends" not in re.search("MapInArrow.*", plan)[0]
+
+
+def test_trends_carry_no_unread_prices_between_shuffles(spark, store, written_plans):
+    plan = results_plan(spark, store, bars.trend_refresh, written_plans)
+    assert re.search(r"isnotnull\(open#\d+\)[^,]* AS open#", plan.partition("MapInArrow")[2])
+
+
+def test_a_bar_without_an_open_a_high_or_a_low_still_gives_no_trend(spark, store):
+    gaps = [bar | {name: None} for bar, name in zip(STEADY[-3:], ("open", "high", "low"))]
+    batch = frame(spark, STEADY[:-3] + gaps, DELIVERY)
+    job = bars.trend_refresh(spark, str(store))
+    job.apply(batch)
+    assert job.result().first().current_price == round(STEADY[-4]["close"], 2)

@@ -84,7 +84,7 @@ def trend_refresh(spark: SparkSession, folder: str, **layout: int) -> TickerRefr
     """The job that keeps every ticker's trend and signal current."""
 
     def trends(bars: DataFrame) -> DataFrame:
-        return analyze_trends(trend_features(bars))
+        return analyze_trends(trend_features(closes_and_volumes(bars)))
 
     return TickerRefresh(spark, folder, trends, record(TICKER, TREND), **layout)
 
