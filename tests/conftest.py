@@ -90,6 +90,14 @@ def setting(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def wide_shuffle(monkeypatch, odd_dir):
+    """Lets the odd deliveries fill more tasks than the session's shuffles have; gives how many."""
+    tasks, size = 11, os.path.getsize(f"{odd_dir}/daily_bars.parquet")
+    monkeypatch.setattr("tickframe.session.SOURCE_BYTES_PER_TASK", -(-size // tasks))
+    return tasks
+
+
 @pytest.fixture
 def written_plans(monkeypatch):
     """Collects the physical plan of every table that is written during one test."""

@@ -147,3 +147,14 @@ def assert_no_sort_by_feature(plans: Iterable[str]) -> None:
     text = "\n".join(plans)
     assert "_volatility" in text
     assert not re.findall(r"Sort \[[^\]]*(ret_5d|ret_20d|_volatility)#", text)
+
+
+def assert_tasks_follow_the_input(plans: Iterable[str], tasks: int) -> None:
+    """No task holds a whole split of deliveries, and series are sorted in ``tasks`` or more."""
+    text = "\n".join(plans)
+    *before_scans, _ = text.split("FileScan parquet [bar_id")
+    assert before_scans
+    assert not any("Aggregate" in before.split("Exchange ")[-1] for before in before_scans)
+    widths = re.findall(r"hashpartitioning\(ticker#.*, (\d+)\), REPARTITION_BY_NUM", text)
+    assert min(map(int, widths)) == tasks
+    assert not re.findall(r"Sort \[ticker#.* date#.*\n.*Exchange .*ENSURE_REQUIREMENTS", text)

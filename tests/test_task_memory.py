@@ -1,8 +1,14 @@
-"""Momentum is ranked a series at a time, so that a task's memory holds its rows only once."""
+"""A task holds its rows only once, and no more of them as the input grows."""
 
 import pytest
 
-from tests.support import assert_no_sort_by_feature, assert_same_rows, physical_plan
+from tests.support import (
+    assert_no_sort_by_feature,
+    assert_same_rows,
+    assert_tasks_follow_the_input,
+    physical_plan,
+)
+from tickframe.operators.bars import LANES_PER_DAY, _latest_per_lane, dated, normalize_bars
 from tickframe.operators.features import add_momentum, mark_complete
 from tickframe.operators.ranks import add_percentile_ranks
 from tickframe.plans import (
@@ -13,6 +19,8 @@ from tickframe.plans import (
     reports,
     runs,
 )
+from tickframe.schema import BAR_VALUES
+from tickframe.session import sized_width
 
 RANKING_QUERIES = [
     runs.scheduled_publish,
@@ -30,6 +38,10 @@ RANKING_QUERIES = [
     reports.momentum_leaders,
 ]
 
+SIZED_QUERIES = [
+    exports.dashboard_rebuild,
+]
+
 
 @pytest.mark.parametrize("query", RANKING_QUERIES)
 def test_no_task_sorts_its_rows_by_a_feature(spark, odd_dir, setting, written_plans, query):
@@ -42,3 +54,32 @@ def test_momentum_has_the_same_bits_as_with_window_ranks(spark, odd_dir):
     marked = mark_complete(inputs.bars(spark, odd_dir))
     by_windows = add_momentum(marked, ranking=add_percentile_ranks)
     assert_same_rows(add_momentum(marked), by_windows, tolerance=0)
+
+
+@pytest.mark.parametrize("query", SIZED_QUERIES)
+def test_more_deliveries_make_more_tasks(spark, odd_dir, wide_shuffle, written_plans, query):
+    result = query(spark, odd_dir)
+    assert_tasks_follow_the_input([*written_plans, physical_plan(result)], wide_shuffle)
+
+
+def test_bars_are_the_same_when_spread_by_ticker(spark, odd_dir):
+    assert_same_rows(inputs.series_bars(spark, odd_dir), inputs.bars(spark, odd_dir), tolerance=0)
+
+
+def test_one_much_revised_bar_is_shared_among_lanes_and_the_latest_wins(spark):
+    revisions = spark.range(5000).selectExpr(
+        "id AS bar_id",
+        "'BUSY' AS ticker",
+        "'2025-03-03' AS bar_time",
+        *(f"{field.dataType.simpleString()}(id) AS {field.name}" for field in BAR_VALUES),
+    )
+    assert _latest_per_lane(dated(revisions)).count() == LANES_PER_DAY
+    (bar,) = normalize_bars(revisions, by_ticker=True).collect()
+    assert {bar[name] for name in BAR_VALUES.names} == {4999}
+
+
+def test_a_source_of_unknown_size_gets_the_width_of_the_session(spark, setting):
+    setting("spark.sql.shuffle.partitions", "300")
+    unmeasured = spark.createDataFrame(spark.sparkContext.parallelize([("A",)]), "ticker string")
+    assert sized_width(unmeasured) == 300
+    assert sized_width(spark.range(1)) == spark.sparkContext.defaultParallelism
