@@ -71,7 +71,7 @@ def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete bar with its eleven features."""
-    return features.engineer_features(inputs.bars(spark, data_dir))
+    return features.engineer_features(inputs.series_bars(spark, data_dir))
 
 
 def drop_warmup_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def momentum_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same table for steps that read every row's momentum, ranked a series at a time."""
-    return engineer_features(bars(spark, data_dir, *OHLCV))
+    return engineer_features(series_bars(spark, data_dir).select("ticker", "date", *OHLCV))
 
 
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def flagged(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
 
 def processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table with all its columns."""
-    return process_bars(bars(spark, data_dir))
+    return process_bars(series_bars(spark, data_dir))
 
 
 def trends(spark: SparkSession, data_dir: str) -> DataFrame:
