@@ -45,6 +45,7 @@ SIZED_QUERIES = [
     reports.momentum_leaders,
     exports.export_processed_csv,
     runs.full_history_run,
+    exports.publish_outputs,
 ]
 
 
@@ -88,3 +89,9 @@ def test_a_source_of_unknown_size_gets_the_width_of_the_session(spark, setting):
     unmeasured = spark.createDataFrame(spark.sparkContext.parallelize([("A",)]), "ticker string")
     assert sized_width(unmeasured) == 300
     assert sized_width(spark.range(1)) == spark.sparkContext.defaultParallelism
+
+
+def test_raw_bars_are_published_by_the_tasks_that_combine_them(spark, odd_dir, written_plans):
+    exports.publish_outputs(spark, odd_dir)
+    (raw,) = (plan for plan in written_plans if "MapInArrow" not in plan)
+    assert raw.count("Exchange ") == 2
