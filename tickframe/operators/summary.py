@@ -79,7 +79,7 @@ def ticker_summary(processed: DataFrame, series: Series = DAILY) -> DataFrame:
         "by_type": _type_counts(),
         "recent_anomaly_dates": f"reverse(slice({newest_first}, 1, {RECENT_ANOMALIES}))",
     }
-    return analyze_trends(processed, series, extra=statistics).selectExpr(
+    return analyze_trends(series.spread(processed), series, extra=statistics).selectExpr(
         *series.keys,
         f"struct({', '.join(TREND.names)}) AS trend",
         "struct(anomaly_total AS total, pct_of_days, by_type, recent_anomaly_dates) AS anomalies",

@@ -53,7 +53,7 @@ def detector_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     """The anomaly columns with the detector's features and those named."""
-    return process_bars(bars(spark, data_dir), only=also)
+    return process_bars(series_bars(spark, data_dir), only=also)
 
 
 def processed(spark: SparkSession, data_dir: str) -> DataFrame:
