@@ -49,6 +49,7 @@ SIZED_QUERIES = [
     exports.run_named_reports,
     exports.export_summary_json,
     reports.ticker_summary,
+    reports.run_digest,
 ]
 
 
