@@ -93,6 +93,17 @@ def test_repeated_bytes_by_brute_force(spark, small_dir, texts):
     )
 
 
+def test_repeated_bytes_go_by_their_length_and_not_by_their_words(spark, tmp_path):
+    # Made-up passages of over 50 words, one of them a byte too short to be removed.
+    short, long = prose(200, 1)[:399], prose(200, 2)[:400]
+    assert min(len(short.split()), len(long.split())) > 50
+    rows = list(enumerate([f"({short})", f"[{short}]", f"({long})", f"[{long}]"]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_bytes(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed")
+    assert bag(found) == bag([(0, 401, 0), (1, 401, 0), (2, 402, 400), (3, 402, 400)])
+
+
 def test_stored_tokens_by_the_library(spark, small_dir, texts):
     library = Tokenizer.from_file(settings.tokenizer_file(settings.BYTE_TOKENIZER))
     expected, start = [], 0
