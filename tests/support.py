@@ -150,7 +150,7 @@ def assert_no_sort_by_feature(plans: Iterable[str]) -> None:
 
 
 def assert_tasks_follow_the_input(plans: Iterable[str], tasks: int) -> None:
-    """No task holds a whole split of deliveries, and series are sorted in ``tasks`` or more."""
+    """No task combines a whole split of deliveries, and series are sorted in ``tasks`` or more."""
     text = "\n".join(plans)
     *before_scans, _ = text.split("FileScan parquet [bar_id")
     assert before_scans
