@@ -1,14 +1,18 @@
 """A task holds its rows only once, and no more of them as the input grows."""
 
+from collections import Counter
+
 import pytest
 
 from tests.support import (
     assert_no_sort_by_feature,
     assert_same_rows,
     assert_tasks_follow_the_input,
+    frame,
     physical_plan,
 )
 from tickframe.operators.bars import LANES_PER_DAY, _latest_per_lane, dated, normalize_bars
+from tickframe.operators.dashboard import dashboard_records
 from tickframe.operators.features import add_momentum, mark_complete
 from tickframe.operators.ranks import add_percentile_ranks
 from tickframe.plans import (
@@ -19,7 +23,7 @@ from tickframe.plans import (
     reports,
     runs,
 )
-from tickframe.schema import BAR_VALUES
+from tickframe.schema import BAR_VALUES, CHART, SUMMARY
 from tickframe.session import sized_width
 
 RANKING_QUERIES = [
@@ -99,3 +103,19 @@ def test_raw_bars_are_published_by_the_tasks_that_combine_them(spark, odd_dir, w
     exports.publish_outputs(spark, odd_dir)
     (raw,) = (plan for plan in written_plans if "MapInArrow" not in plan)
     assert raw.count("Exchange ") == 2
+
+
+@pytest.mark.parametrize("tickers", [500, 2000])
+def test_more_charts_are_joined_in_more_tasks(spark, monkeypatch, setting, tmp_path, tickers):
+    monkeypatch.setattr("tickframe.session.SOURCE_BYTES_PER_TASK", 3000)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [{"ticker": f"{n:04}", "points": [{"close": float(n)}]} for n in range(tickers)]
+
+    def stored(name, rows, schema):
+        frame(spark, rows, schema).write.json(str(tmp_path / name))
+        return spark.read.json(str(tmp_path / name), schema)
+
+    records = dashboard_records(stored("summary", rows, SUMMARY), stored("chart", rows[1:], CHART))
+    joined = records.selectExpr("ticker", "points.close", "spark_partition_id() AS task").collect()
+    assert [row.close for row in sorted(joined)] == [[], *([n] for n in range(1, tickers))]
+    assert max(Counter(row.task for row in joined).values()) < 100

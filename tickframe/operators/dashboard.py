@@ -8,6 +8,7 @@ from tickframe.functions.numbers import rounded
 from tickframe.operators.summary import COVERAGE_OF_SUMMARY, flatten_summary, recent_anomalies
 from tickframe.schema import CHART_POINT, COVERAGE
 from tickframe.series import DAILY, Series
+from tickframe.session import sized_width
 
 CHART_ROWS = 60
 
@@ -86,7 +87,10 @@ def dashboard_records(summary: DataFrame, charts: DataFrame) -> DataFrame:
     """Each ticker's nested summary with its chart ``points`` and ``recent_events``, newest first.
 
     An event has the type of its flagged chart point, and is unexplained if the chart has none.
+    The join takes more tasks as its tables grow, so that none has to sort more charts.
     """
+    width = sized_width(summary.join(charts, "ticker"))
+    summary, charts = (table.repartition(width, "ticker") for table in (summary, charts))
     flagged = "get(filter(points, point -> point.anomaly AND point.date = day), 0)"
     event = f"struct(day AS date, coalesce({flagged}.type, '{labels.UNEXPLAINED}') AS type)"
     newest_first = "sort_array(coalesce(anomalies.recent_anomaly_dates, array()), false)"
