Shuffle fewer and narrower bars in period_signals

Symptom: period_signals shuffled about ten times its input, because whole bars were copied for every look-back period and the copies were then shuffled twice.
Evidence: On 2.9 million deliveries (0.06 GB), 507 of 626 MB came from two shuffles of 6.6 million copies, which carried an open, a high and a low that are only tested for presence.
Fix: Bars are cut down to close, volume and presence flags and spread by ticker before they are repeated. Both shuffles are sized by the input, so narrower rows do not make larger tasks.
Effect: at 1 GB of input CPU 1389 -> 1254 s, shuffle 6.63 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6597 -> 5749 s, shuffle 40.30 -> 21.07 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.65 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 605 -> 570 MB; with hot keys, at 1 GB of input CPU 1073 -> 946 s, shuffle 5.57 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -116,10 +116,11 @@ def split_by_period(
     """Each ticker's bars once per look-back ``period``, cut to that period.
 
     ``wanted`` holds distinct ``(ticker, period)`` pairs; without it every ticker gets all periods.
+    Its bars are then spread by ticker before they are repeated, so that shuffle moves each once.
     """
     end = _period_end(bars, as_of)
     if wanted is None:
-        labelled = bars.withColumn("period", F.explode(F.lit(list(PERIOD_MONTHS))))
+        labelled = DAILY.spread(bars).withColumn("period", F.explode(F.lit(list(PERIOD_MONTHS))))
     else:
         # Spark moves a semi-join with few tickers down to the scan, which it cannot do for a join.
         relevant = bars.join(wanted.select("ticker"), "ticker", "left_semi")

@@ -92,15 +92,22 @@ def add_native_features(
 
 
 def add_features(
-    bars: DataFrame, series: Series = DAILY, ranking: Ranking = add_percentile_ranks
+    bars: DataFrame,
+    series: Series = DAILY,
+    ranking: Ranking = add_percentile_ranks,
+    spread: bool = False,
 ) -> DataFrame:
     """Add all eleven features to every bar, null where one has no value, and ``complete``.
 
     Spark forgets a partitioning at a pass through Python, so MACD comes first, while the rows are
     narrow. Further steps per series then need no shuffle, and unread features are not computed.
+
+    ``spread`` sizes the shuffle after MACD by the input. Spark would go by compressed bytes, and so
+    give a task more rows to sort the better they compress.
     """
     bars = bars.drop(*FEATURES)
-    scored = add_native_features(add_macd(bars, series=series), series, ranking)
+    smoothed = add_macd(bars, series=series)
+    scored = add_native_features(series.spread(smoothed) if spread else smoothed, series, ranking)
     return scored.select(*columns_of(bars), *FEATURES, "complete")
 
 
@@ -129,10 +136,11 @@ def series_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return drop_warmup(add_features(bars, series))
 
 
-def trend_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+def trend_features(bars: DataFrame, series: Series = DAILY, spread: bool = False) -> DataFrame:
     """A cheaper feature table for trends and signals, which need momentum on the last row only."""
     prices = bars.select(*series.keys, series.time, *OHLCV)
-    return drop_warmup(add_features(prices, series, partial(add_latest_ranks, among="complete")))
+    ranking = partial(add_latest_ranks, among="complete")
+    return drop_warmup(add_features(prices, series, ranking, spread))
 
 
 def warmup_audit(bars: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import signals, trends
 from tickframe.operators.bars import split_by_period
-from tickframe.operators.features import trend_features
+from tickframe.operators.features import closes_and_volumes, trend_features
 from tickframe.operators.resample import resample_daily_bars
 from tickframe.plans import inputs
 from tickframe.schema import OHLCV, TREND
@@ -66,7 +66,8 @@ def analyze_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's trend and signal in every look-back period, each analysed on its own."""
-    features = trend_features(split_by_period(inputs.bars(spark, data_dir, *OHLCV)), PER_PERIOD)
+    bars = closes_and_volumes(inputs.bars(spark, data_dir, *OHLCV))
+    features = trend_features(split_by_period(bars), PER_PERIOD, spread=True)
     analysed = trends.analyze_trends(features, PER_PERIOD)
     return analysed.select("ticker", "period", "row_count", *TREND.names)
 
