@@ -243,3 +243,27 @@ def test_a_bar_without_an_open_a_high_or_a_low_still_gives_no_trend(spark, store
     job = bars.trend_refresh(spark, str(store))
     job.apply(batch)
     assert job.result().first().current_price == round(STEADY[-4]["close"], 2)
+
+
+def test_a_streamed_batch_is_dated_before_it_is_cached(spark, landing, store, written_plans):
+    land(landing, FIRST)
+    bars.trend_refresh(spark, str(store)).catch_up(arriving_bars(spark, str(landing)))
+    assert len(written_plans) == 3
+    assert not any("bar_time" in plan or "loaded_at" in plan for plan in written_plans)
+
+
+def test_odd_batches_give_the_trends_of_their_usable_bars(spark, landing, store):
+    # Made up for the test: no rows, no usable label, no ticker, and rows that come twice.
+    undated = [STEADY[0] | {"bar_id": 6000, "bar_time": "2025-02-30"}, SECOND[-1]]
+    nameless = as_deliveries(bar_rows(None, random_walk(60, 4)), 7000)
+    job = bars.trend_refresh(spark, str(store))
+    for arrival in ([], undated):
+        land(landing, arrival)
+        assert job.catch_up(arriving_bars(spark, str(landing))).isEmpty()
+    assert (job.history.version, job.results.version) == (0, 0)
+
+    land(landing, STEADY + STEADY[::3] + undated + nameless)
+    stored = job.catch_up(arriving_bars(spark, str(landing)))
+    expected = analyze_trends(engineer_features(frame(spark, STEADY)))
+    assert_same_rows(stored, expected.select(stored.columns), tolerance=0)
+    assert job.history.read().count() == len(STEADY)

@@ -34,13 +34,19 @@ def read_other_months(history: StoredTable, partitions: Collection[int]) -> Data
     return history.read([part for part in others if part // _BUCKET_STEP in buckets])
 
 
+def incoming_bars(deliveries: DataFrame) -> DataFrame:
+    """Dated deliveries with only the columns that a history keeps. Such rows pass unchanged."""
+    rows = dated(deliveries) if "bar_time" in deliveries.columns else deliveries
+    return rows.select(*BAR.names, "bar_id")
+
+
 def merge_bars(history: StoredTable, deliveries: DataFrame) -> tuple[list[int], DataFrame]:
     """The partitions that the deliveries touch, and all their bars with the deliveries merged in.
 
     The higher ``bar_id`` wins whole, whichever side it is on, so batches may come in any order
     and any number of times.
     """
-    incoming = dated(deliveries).select(*BAR.names, "bar_id")
+    incoming = incoming_bars(deliveries)
     partitions, version = history.partitions_of(incoming), history.version + 1
     candidates = history.read(partitions).unionByName(incoming, allowMissingColumns=True)
     stored_wins = "max(bar_id) = max(bar_id) FILTER (WHERE updated_in IS NOT NULL)"

@@ -3,15 +3,21 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickframe.operators.anomalies import process_bars
-from tickframe.operators.bars import dated
 from tickframe.operators.features import closes_and_volumes, series_features, trend_features
 from tickframe.operators.reports import crossover_alerts
 from tickframe.operators.trends import analyze_trends
 from tickframe.schema import BAR, DATE, DOUBLE, PROCESSED, TICKER, TREND, record
-from tickframe.sources.history import bar_history, merge_bars, read_other_months, upsert_bars
+from tickframe.sources.history import (
+    bar_history,
+    incoming_bars,
+    merge_bars,
+    read_other_months,
+    upsert_bars,
+)
 from tickframe.sources.store import DEFAULT_BUCKETS, StoredTable, hash_buckets
 from tickframe.streaming.job import StreamJob
 from tickframe.workspace import cached, materialize, release
@@ -63,9 +69,14 @@ class TickerRefresh(StreamJob):
         self.history = bar_history(spark, f"{folder}/bars", history_buckets)
         self.results = StoredTable(spark, f"{folder}/results", schema, by_ticker)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A batch is cached and read several times, so its labels are parsed before that.
+        return super().start(incoming_bars(stream), every)
+
     def apply(self, batch: DataFrame) -> None:
-        partitions, merged = merge_bars(self.history, batch)
-        touched = materialize(dated(batch).select("ticker").distinct(), "touched")
+        incoming = incoming_bars(batch)
+        partitions, merged = merge_bars(self.history, incoming)
+        touched = materialize(incoming.select("ticker").distinct(), "touched")
         with cached(merged):
             try:
                 current = read_other_months(self.history, partitions).unionByName(merged)
