@@ -164,3 +164,14 @@ def test_unshuffled_rows_replace_and_remove_like_any_others(spark, table):
     rows = spark.range(3, 9, numPartitions=3).selectExpr("id AS key", "2L AS value")
     table.replace(spark.range(1, 9).toDF("key"), rows.where("key % 3 < 2"), shuffle=False)
     assert content(table) == [(0, 1), (3, 2), (4, 2), (6, 2), (7, 2)]
+
+
+@pytest.mark.parametrize(
+    ("keys", "expected"), [([], [[], []]), ([4, 4, 1, None], [[0, 1], [-1, 1, 4]])]
+)
+def test_one_pass_gives_the_partitions_of_several_tables(spark, tmp_path, keys, expected):
+    thirds = StoredTable(spark, str(tmp_path / "thirds"), PAIR, "coalesce(key % 3, 0)")
+    singles = StoredTable(spark, str(tmp_path / "singles"), PAIR, "coalesce(key, -1)")
+    rows = frame(spark, [{"key": key} for key in keys], PAIR)
+    assert thirds.partitions_of(rows, singles) == expected
+    assert [thirds.partitions_of(rows), singles.partitions_of(rows)] == expected

@@ -267,3 +267,14 @@ def test_odd_batches_give_the_trends_of_their_usable_bars(spark, landing, store)
     expected = analyze_trends(engineer_features(frame(spark, STEADY)))
     assert_same_rows(stored, expected.select(stored.columns), tolerance=0)
     assert job.history.read().count() == len(STEADY)
+
+
+def test_one_pass_finds_the_partitions_of_both_tables(spark, store, monkeypatch):
+    job, batch = bars.crossover_refresh(spark, str(store)), frame(spark, FIRST, DELIVERY)
+    collected, collect = [], type(batch).collect
+    with monkeypatch.context() as patch:
+        patch.setattr(type(batch), "collect", lambda rows: collected.append(rows) or collect(rows))
+        job.apply(batch)
+    assert len(collected) == 1
+    assert job.results.partitions == job.results.partitions_of(batch)
+    assert job.history.partitions == job.history.partitions_of(normalize_bars(batch))

@@ -40,14 +40,18 @@ def incoming_bars(deliveries: DataFrame) -> DataFrame:
     return rows.select(*BAR.names, "bar_id")
 
 
-def merge_bars(history: StoredTable, deliveries: DataFrame) -> tuple[list[int], DataFrame]:
+def merge_bars(
+    history: StoredTable, deliveries: DataFrame, partitions: list[int] | None = None
+) -> tuple[list[int], DataFrame]:
     """The partitions that the deliveries touch, and all their bars with the deliveries merged in.
 
     The higher ``bar_id`` wins whole, whichever side it is on, so batches may come in any order
-    and any number of times.
+    and any number of times. A caller that already knows the ``partitions`` spares a pass.
     """
     incoming = incoming_bars(deliveries)
-    partitions, version = history.partitions_of(incoming), history.version + 1
+    if partitions is None:
+        partitions = history.partitions_of(incoming)
+    version = history.version + 1
     candidates = history.read(partitions).unionByName(incoming, allowMissingColumns=True)
     stored_wins = "max(bar_id) = max(bar_id) FILTER (WHERE updated_in IS NOT NULL)"
     return partitions, candidates.groupBy("ticker", "date").agg(

@@ -75,14 +75,15 @@ class TickerRefresh(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         incoming = incoming_bars(batch)
-        partitions, merged = merge_bars(self.history, incoming)
+        partitions, buckets = self.history.partitions_of(incoming, self.results)
+        _, merged = merge_bars(self.history, incoming, partitions)
         touched = materialize(incoming.select("ticker").distinct(), "touched")
         with cached(merged):
             try:
                 current = read_other_months(self.history, partitions).unionByName(merged)
                 # A semi-join would move below the union, where its shuffle serves no later step.
                 bars = current.join(touched, "ticker").select(*BAR.names)
-                self.results.replace(touched, self.derive(bars), shuffle=False)
+                self.results.replace(touched, self.derive(bars), buckets, shuffle=False)
             finally:
                 release(touched)
                 self.history.overwrite(partitions, merged)
